@@ -1,0 +1,47 @@
+"""Per-customer first-row state for the streaming customer series.
+
+This module only depends on pandas and is shipped to the Python workers by
+value, so executors need no installed copy of the package.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+
+FIRST_ROW_STATE = "log_id long, month_key int"
+MONTH_DELTAS = "month_key int, kept long, new long"
+
+
+def first_row_changes(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Keep the lowest log id seen for one customer; emit month moves when it changes.
+
+    Chunks of the group are scanned one at a time, so a customer with very
+    many rows never sits in memory at once.  A move is -1 in the old month
+    and +1 in the new one; ``new`` counts only real customer ids.
+    """
+    best = None
+    for chunk in chunks:
+        if chunk.empty:
+            continue
+        row = chunk.loc[chunk["log_id"].idxmin()]
+        if best is None or row["log_id"] < best[0]:
+            best = (int(row["log_id"]), int(row["month_key"]))
+    if best is None:
+        return
+    is_customer = 0 if key[0] is None or pd.isna(key[0]) else 1
+    moves = []
+    if state.exists:
+        old_log, old_month = state.get
+        if old_log <= best[0]:
+            return
+        moves.append((old_month, -1, -is_customer))
+    moves.append((best[1], 1, is_customer))
+    state.update(best)
+    yield pd.DataFrame(moves, columns=["month_key", "kept", "new"])
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1 +1,107 @@
-"""Placeholder replaced below."""
+"""Incremental jobs taking ``(spark, folder)``: streams over the input tables and the dimension refresh.
+
+Each job keeps its checkpoint and output under a run folder in the shared
+folder, runs until the available input is consumed, and returns the output
+table.  A deployment that restarts a job passes the same ``output`` and
+``checkpoint`` to the ``run_*`` functions of :mod:`roastline.streaming.incremental`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roastline.config import DEFAULT, Settings
+from roastline.operators.skus import SKU_DIMENSION_COLUMNS
+from roastline.plans.model import SalesModel
+from roastline.sources import tables
+from roastline.sources.storage import Workspace
+from roastline.sources.versioned import VersionedTable
+from roastline.streaming import incremental
+
+
+def sales_fact_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales fact maintained from a stream of transaction lines; returns the sink's committed rows."""
+    m = SalesModel(spark, folder, job="sales_fact_stream")
+    lines = incremental.read_table_stream(spark, folder, "transaction_lines", tables.TRANSACTION_SCHEMA)
+    output, checkpoint = m.workspace.path("fact"), m.workspace.path("checkpoint")
+    incremental.run_sales_fact_stream(lines, m.dimension_detail, m.dimension_rows, output, checkpoint, m.settings)
+    return spark.read.parquet(output)
+
+
+def b2b_rollup_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Wholesale monthly rollup kept current from a stream of transaction lines."""
+    m = SalesModel(spark, folder, job="b2b_rollup_stream")
+    lines = incremental.read_table_stream(spark, folder, "transaction_lines", tables.TRANSACTION_SCHEMA)
+    output, checkpoint = m.workspace.path("rollup"), m.workspace.path("checkpoint")
+    incremental.run_b2b_rollup_stream(lines, m.dimension_detail, m.dimension_rows, output, checkpoint, m.settings)
+    return incremental.read_b2b_rollup(spark, output)
+
+
+def new_customers_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly new-customer series kept current from a stream of customer-log rows."""
+    ws = Workspace(spark, "new_customers_stream")
+    log = incremental.read_table_stream(spark, folder, "customer_log", tables.CUSTOMER_LOG_SCHEMA)
+    output, checkpoint = ws.path("months"), ws.path("checkpoint")
+    incremental.run_new_customers_stream(log, output, checkpoint)
+    return incremental.read_new_customers(spark, output)
+
+
+def refresh_sku_dimension(
+    spark: SparkSession, folder: str, store: str, settings: Settings = DEFAULT
+) -> tuple[DataFrame, DataFrame]:
+    """Merge the SKU dimension of the current inputs into the stored dimension at ``store``.
+
+    Rows are matched by observed ``row_ord``: new ones are inserted, changed
+    ones (a catalog edit, a new first row of an undocumented family) updated,
+    vanished ones deleted; unchanged rows are carried over from the stored
+    version.  The merged table becomes visible only when its version is
+    committed, so a run stopped midway leaves the previous version in place
+    and a rerun starts again from it.  Returns the stored table and the counts
+    of inserted, updated, deleted and unchanged rows.
+    """
+    m = SalesModel(spark, folder, settings, job="sku_dimension_refresh")
+    current = m.dimension.select(*SKU_DIMENSION_COLUMNS)
+    table = VersionedTable(spark, store)
+    latest = table.latest_version()
+    stored = None if latest is None else table.read(latest)
+    version = 0 if latest is None else latest + 1
+    if stored is None:
+        merged = current
+        changes = current.select(F.lit("insert").alias("change"))
+    else:
+        attrs = [c for c in SKU_DIMENSION_COLUMNS if c != "row_ord"]
+        s, c = stored.alias("s"), current.alias("c")
+        same = F.lit(True)
+        for a in attrs:
+            same = same & F.col(f"s.{a}").eqNullSafe(F.col(f"c.{a}"))
+        paired = s.join(c, F.col("s.row_ord") == F.col("c.row_ord"), "full_outer")
+        change = (
+            F.when(F.col("s.row_ord").isNull(), F.lit("insert"))
+            .when(F.col("c.row_ord").isNull(), F.lit("delete"))
+            .when(same, F.lit("same"))
+            .otherwise(F.lit("update"))
+        )
+        classified = m.workspace.stage(
+            paired.select(
+                change.alias("change"),
+                *[F.when(change == "same", F.col(f"s.{x}")).otherwise(F.col(f"c.{x}")).alias(x) for x in SKU_DIMENSION_COLUMNS],
+            ),
+            "changes",
+        )
+        merged = classified.where(F.col("change") != "delete").select(*SKU_DIMENSION_COLUMNS)
+        changes = classified.select("change")
+    counts = changes.groupBy("change").count()
+    result = table.commit(merged, version)
+    return result, counts
+
+
+def sku_dimension_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a stored SKU dimension from the inputs in ``folder`` and return it.
+
+    The store lives in this run's folder under the shared folder; a scheduled
+    deployment calls :func:`refresh_sku_dimension` with a fixed store path.
+    """
+    store = Workspace(spark, "sku_dimension_store").path("dimension")
+    result, _ = refresh_sku_dimension(spark, folder, store)
+    return result
