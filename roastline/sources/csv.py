@@ -30,12 +30,17 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
+# On read, an unquoted empty field is handed over as ``nullValue`` and a quoted
+# empty one as ``emptyValue``; a marker that never occurs in text keeps the two
+# apart, so only the unquoted empty field becomes null.
+NULL_MARKER = "\u0000"
+
 READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "multiLine": "true",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
