@@ -10,11 +10,12 @@ from roastline.functions.sku import (
     is_multipack,
     resolve_lb_or_oz,
 )
-from roastline.functions.channel import channel_of, relabel_source
+from roastline.functions.channel import channel_of, in_channel, relabel_source
 
 __all__ = [
     "apply_multipack",
     "channel_of",
+    "in_channel",
     "decode_unit_weight",
     "extract_size_code",
     "first_word",

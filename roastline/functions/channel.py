@@ -27,6 +27,18 @@ def channel_of(source: Column, unit_type: Column) -> Column:
     )
 
 
+def in_channel(channel: str, source: Column, unit_type: Column) -> Column:
+    """True for sales of ``channel``, as plain comparisons a Parquet scan can use to skip data."""
+    internal = unit_type.eqNullSafe("Internal")
+    if channel == "b2c":
+        return source.isin("DTC", "Retail")
+    if channel == "b2b":
+        return (source == "Wholesale") & ~internal
+    if channel == "retail":
+        return (source == "Wholesale") & internal
+    raise ValueError(f"unknown channel {channel!r}; expected b2c, b2b or retail")
+
+
 def relabel_source(source: Column, labels: dict) -> Column:
     """Dashboard label of a consumer source (``DTC`` -> ``Online``); null for others."""
     return map_lookup(labels, source)

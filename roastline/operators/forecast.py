@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastline.functions import channel_of, month_end
+from roastline.functions import in_channel, month_end
 from roastline.operators.regression import expanding_fit, fit_ols, ols_aggregates, ols_results
 
 CUSTOMERS_ON_MONTH = "customers_on_month"
@@ -144,7 +144,7 @@ def origin_trend_fits(fact: DataFrame, b2b_monthly: DataFrame) -> DataFrame:
     """
     first = b2b_monthly.agg(F.min("month_end")).scalar()
     last = b2b_monthly.agg(F.max("month_end")).scalar()
-    b2b = fact.where((channel_of(F.col("source"), F.col("unit_type")) == "b2b") & F.col("origin").isNotNull())
+    b2b = fact.where(in_channel("b2b", F.col("source"), F.col("unit_type")) & F.col("origin").isNotNull())
     monthly = b2b.groupBy("origin", month_end(F.col("created_at")).alias("month_end")).agg(F.sum("lbs").alias("__lbs"))
     origins = monthly.select("origin").distinct()
     calendar = origins.select(

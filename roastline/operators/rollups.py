@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastline.config import CHANNELS, DEFAULT, Settings
-from roastline.functions import channel_of, relabel_source
+from roastline.functions import in_channel, relabel_source
 from roastline.operators.transactions import with_channel
 
 ROLLUP_REQUIRED = ["created_at", "source", "origin", "blend", "roast_level", "type", "unit_price", "lbs"]
@@ -37,13 +37,13 @@ def _rollup(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 def monthly_rollup(fact: DataFrame, channel: str) -> DataFrame:
     """Pounds (``sales``) and the plain mean price per pound by month and coffee attributes."""
-    rows = _complete_rows(fact.where(channel_of(F.col("source"), F.col("unit_type")) == channel))
+    rows = _complete_rows(fact.where(in_channel(channel, F.col("source"), F.col("unit_type"))))
     return _rollup(rows, ROLLUP_KEYS).select(*ROLLUP_KEYS, "sales", "unit_price")
 
 
 def monthly_rollup_by_source(fact: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """The consumer rollup, split by ``Online`` and ``In Store``."""
-    rows = _complete_rows(fact.where(channel_of(F.col("source"), F.col("unit_type")) == "b2c"))
+    rows = _complete_rows(fact.where(in_channel("b2c", F.col("source"), F.col("unit_type"))))
     rows = rows.withColumn("source", relabel_source(F.col("source"), settings.source_labels)).where(
         F.col("source").isNotNull()
     )
@@ -145,7 +145,7 @@ def b2b_active_customers_approx(fact: DataFrame, settings: Settings = DEFAULT) -
     from roastline.functions import month_end
 
     return (
-        fact.where((channel_of(F.col("source"), F.col("unit_type")) == "b2b") & F.col("customer_id").isNotNull())
+        fact.where(in_channel("b2b", F.col("source"), F.col("unit_type")) & F.col("customer_id").isNotNull())
         .groupBy(month_end(F.col("created_at")).alias("month_end"))
         .agg(
             F.approx_count_distinct("customer_id", settings.approx_distinct_rsd).alias("customers"),

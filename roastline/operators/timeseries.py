@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastline.config import DEFAULT, Settings
-from roastline.functions import in_window, month_end, parse_timestamp
+from roastline.functions import in_channel, in_window, month_end, parse_timestamp
 from roastline.operators.transactions import with_channel
 from roastline.operators.windows import previous_in_order
 
@@ -46,7 +46,7 @@ def gap_filled_monthly_sum(rows: DataFrame, ts: str, value: str, keys: list[str]
 
 def monthly_b2b_lbs(fact: DataFrame) -> DataFrame:
     """Wholesale pounds per month, empty months as zero (rows without roast or type included)."""
-    b2b = with_channel(fact).where(F.col("channel") == "b2b")
+    b2b = fact.where(in_channel("b2b", F.col("source"), F.col("unit_type")))
     return gap_filled_monthly_sum(b2b, "created_at", "lbs").select("month_end", "lbs")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roastline.config import DEFAULT, Settings
-from roastline.functions import channel_of, in_window, parse_timestamp
+from roastline.functions import in_channel, in_window, parse_timestamp
 from roastline.operators import rollups, timeseries, transactions
 from roastline.sources import tables
 from roastline.sources.versioned import VersionedTable
@@ -100,7 +100,7 @@ def run_b2b_rollup_stream(
     """
     stream = tables.normalize_transactions(lines)
     fact = transactions.sales_fact(transactions.sales_fact_detail(stream, dimension, dimension_rows, settings))
-    rows = fact.where(channel_of(F.col("source"), F.col("unit_type")) == "b2b").dropna(subset=rollups.ROLLUP_REQUIRED)
+    rows = fact.where(in_channel("b2b", F.col("source"), F.col("unit_type"))).dropna(subset=rollups.ROLLUP_REQUIRED)
     keys = rollups.ROLLUP_KEYS
     sums = rows.withColumns({"year": F.year("created_at"), "month": F.month("created_at")}).groupBy(*keys).agg(
         F.sum("lbs").alias("sales"), F.sum("unit_price").alias("price_sum"), F.count("unit_price").alias("price_rows")
