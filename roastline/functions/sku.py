@@ -30,12 +30,16 @@ def resolve_lb_or_oz(item_name: Column) -> Column:
     )
 
 
-def decode_unit_weight(size_code: Column, item_name: Column, pounds: dict | None = None) -> Column:
-    """Pounds per unit from the size code; unknown codes give null."""
+def decode_unit_weight(size_code: Column, item_name: Column, pounds: dict | None = None, strict: bool = False) -> Column:
+    """Pounds per unit from the size code; unknown codes give null, or fail the job when ``strict``."""
     table = config.SIZE_CODE_POUNDS if pounds is None else pounds
-    return F.when(size_code == config.AMBIGUOUS_SIZE_CODE, resolve_lb_or_oz(item_name)).otherwise(
+    weight = F.when(size_code == config.AMBIGUOUS_SIZE_CODE, resolve_lb_or_oz(item_name)).otherwise(
         map_lookup(table, size_code)
     )
+    if strict:
+        message = F.concat(F.lit("unknown size code: "), F.coalesce(size_code, F.lit("null")))
+        weight = F.when(weight.isNull(), F.raise_error(message).cast("double")).otherwise(weight)
+    return weight
 
 
 def is_multipack(sku_index: Column) -> Column:

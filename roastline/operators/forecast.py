@@ -136,14 +136,12 @@ def channel_trend_forecast(fits: DataFrame, year: int) -> DataFrame:
     )
 
 
-def origin_trend_fits(fact: DataFrame, b2b_monthly: DataFrame) -> DataFrame:
-    """Linear trend of monthly wholesale pounds per origin over the shared wholesale months.
+def origin_monthly_b2b(fact: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Wholesale pounds per origin for every month from ``first`` to ``last`` (zero where none).
 
-    Every origin is measured on all months of the wholesale series (zero where
-    it sold nothing), numbered from the first wholesale month.
+    ``x`` numbers the months from ``first``.  The calendar is generated per
+    origin (origins x months rows), not joined from a cross product.
     """
-    first = b2b_monthly.agg(F.min("month_end")).scalar()
-    last = b2b_monthly.agg(F.max("month_end")).scalar()
     b2b = fact.where(in_channel("b2b", F.col("source"), F.col("unit_type")) & F.col("origin").isNotNull())
     monthly = b2b.groupBy("origin", month_end(F.col("created_at")).alias("month_end")).agg(F.sum("lbs").alias("__lbs"))
     origins = monthly.select("origin").distinct()
@@ -151,13 +149,49 @@ def origin_trend_fits(fact: DataFrame, b2b_monthly: DataFrame) -> DataFrame:
         "origin",
         F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))).alias("__m"),
     ).select("origin", F.last_day("__m").alias("month_end"))
-    filled = calendar.join(monthly, ["origin", "month_end"], "left").select(
+    return calendar.join(monthly, ["origin", "month_end"], "left").select(
         "origin",
-        ((F.year("month_end") - F.year(first)) * 12 + F.month("month_end") - F.month(first) + 1).alias("__x"),
-        F.coalesce(F.col("__lbs"), F.lit(0.0)).alias("__y"),
+        "month_end",
+        ((F.year("month_end") - F.year(first)) * 12 + F.month("month_end") - F.month(first) + 1).alias("x"),
+        F.coalesce(F.col("__lbs"), F.lit(0.0)).alias("lbs"),
     )
+
+
+def origin_trend_fits(fact: DataFrame, b2b_months: DataFrame) -> DataFrame:
+    """Linear trend of monthly wholesale pounds per origin over the shared wholesale months.
+
+    Every origin is measured on all months of the wholesale series (zero where
+    it sold nothing), numbered from the first wholesale month.
+    """
+    first = b2b_months.agg(F.min("month_end")).scalar()
+    last = b2b_months.agg(F.max("month_end")).scalar()
+    filled = origin_monthly_b2b(fact, first, last)
     stats = filled.groupBy("origin").agg(
-        F.sum("__y").alias("lbs"),
-        *ols_aggregates(F.col("__x").cast("double"), F.col("__y")),
+        F.sum("lbs").alias("lbs"),
+        *ols_aggregates(F.col("x").cast("double"), F.col("lbs")),
     )
     return stats.select("origin", "lbs", *ols_results())
+
+
+def channel_trend_backtest(channel_monthly: DataFrame, min_train: int = 12) -> DataFrame:
+    """Refit each channel's trend on its first k months and predict month k + 1.
+
+    One row per channel and k from ``min_train`` to the channel's month count
+    minus one: the month forecast, the actual pounds and the error.
+    """
+    per_channel = Window.partitionBy("channel").orderBy("month_end")
+    series = channel_monthly.withColumn("__x", F.row_number().over(per_channel))
+    fitted = expanding_fit(series, "__x", "__x", "lbs", "t", "t_", ["channel"])
+    nxt = fitted.select(
+        "*", F.lead("month_end").over(per_channel).alias("__next"), F.lead("lbs").over(per_channel).alias("__next_lbs")
+    )
+    k = F.col("__x")
+    forecast = F.col("t_intercept") + F.col("t_slope") * (k + 1)
+    return nxt.where((k >= min_train) & F.col("__next").isNotNull()).select(
+        "channel",
+        F.col("__next").alias("month_end"),
+        k.cast("bigint").alias("train_months"),
+        F.col("__next_lbs").alias("actual_lbs"),
+        forecast.alias("forecast_lbs"),
+        (F.col("__next_lbs") - forecast).alias("error"),
+    )

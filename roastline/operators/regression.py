@@ -79,12 +79,14 @@ def predict_linear(slope: Column, intercept: Column, x: Column) -> Column:
     return intercept + slope * x
 
 
-def expanding_fit(series: DataFrame, order: str, x: str, y: str, tag: str, prefix: str) -> DataFrame:
-    """Adds, on each row, the fit over all rows up to and including it in ``order``.
+def expanding_fit(
+    series: DataFrame, order: str, x: str, y: str, tag: str, prefix: str, keys: list[str] | None = None
+) -> DataFrame:
+    """Adds, on each row, the fit over all rows of its group up to and including it in ``order``.
 
-    Only for short series (monthly rows): the running window has no partition key.
+    Only for short series (monthly rows per group): each group is one window partition.
     """
-    upto = Window.orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = Window.partitionBy(*(keys or [])).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     moments = ols_moments(F.col(x).cast("double"), F.col(y).cast("double"), tag)
     running = series.select("*", *[e.over(upto).alias(n) for n, e in moments.items()])
     return running.select("*", *ols_results(tag, prefix)).drop(*ols_work_columns(tag))

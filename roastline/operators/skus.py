@@ -130,7 +130,7 @@ def sku_dimension_detail(
     picked["blend"] = F.when(documented, F.col("__cat_blend")).otherwise(F.col("__family_blend"))
     weight_name = F.when(documented, F.coalesce(F.col("item_name"), F.lit("Unknown"))).otherwise(F.col("__family_name"))
     size_code = extract_size_code(F.col("sku"))
-    base = decode_unit_weight(size_code, weight_name, settings.size_code_pounds)
+    base = decode_unit_weight(size_code, weight_name, settings.size_code_pounds, settings.strict_size_codes)
     return rows.select(
         "row_ord", "sku", "item_name", "sku_index", "sku_index_length", "documented",
         *[picked[c].alias(c) for c in ATTRIBUTES],

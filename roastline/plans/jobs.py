@@ -289,4 +289,22 @@ def channel_trend_forecast(spark: SparkSession, folder: str, year: int = DEFAULT
 def origin_trend_fits(spark: SparkSession, folder: str) -> DataFrame:
     """Linear trend of monthly wholesale pounds per origin."""
     m = _model(spark, folder, "origin_trend_fits")
-    return forecast.origin_trend_fits(m.fact, m.b2b_monthly)
+    return forecast.origin_trend_fits(m.fact, m.series)
+
+
+def origin_seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean monthly wholesale pounds per origin and month of year, with a 95% interval.
+
+    Every origin is measured on all wholesale months (zero where it sold
+    nothing), so a coffee that sells only in winter shows zero summers.
+    """
+    m = _model(spark, folder, "origin_seasonal_profile")
+    first = m.series.agg(F.min("month_end")).scalar()
+    last = m.series.agg(F.max("month_end")).scalar()
+    monthly = forecast.origin_monthly_b2b(m.fact, first, last)
+    return timeseries.seasonal_profile(monthly, "lbs", ["origin"])
+
+
+def channel_trend_backtest(spark: SparkSession, folder: str, min_train: int = 12) -> DataFrame:
+    """Out-of-sample check of each channel's linear trend, one month ahead."""
+    return forecast.channel_trend_backtest(_model(spark, folder, "channel_trend_backtest").channel_monthly, min_train)

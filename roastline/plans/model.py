@@ -110,8 +110,8 @@ class SalesModel:
     # Series ------------------------------------------------------------------
     @cached_property
     def b2b_monthly(self) -> DataFrame:
-        """Gap-filled monthly wholesale pounds, staged (one row per month)."""
-        return self.workspace.stage(timeseries.monthly_b2b_lbs(self.fact), "monthly_b2b_lbs")
+        """Gap-filled monthly wholesale pounds (one row per month)."""
+        return timeseries.monthly_b2b_lbs(self.fact)
 
     @cached_property
     def channel_monthly(self) -> DataFrame:
@@ -120,9 +120,7 @@ class SalesModel:
 
     @cached_property
     def new_customers(self) -> DataFrame:
-        return self.workspace.stage(
-            timeseries.monthly_new_customers(self.customer_log, self.settings), "monthly_new_customers"
-        )
+        return timeseries.monthly_new_customers(self.customer_log, self.settings)
 
     @cached_property
     def series(self) -> DataFrame:

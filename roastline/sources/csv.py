@@ -78,18 +78,33 @@ def normalize_column_names(df: DataFrame, renames: dict | None = None) -> DataFr
     return df.toDF(*[renames.get(c, c).lower() for c in df.columns])
 
 
-def read_export(spark: SparkSession, path: str, first_columns: int | None = None) -> DataFrame:
+# Cell texts that spreadsheet exports use for a missing value.
+MISSING_TOKENS = [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
+]
+
+
+def null_missing_tokens(df: DataFrame, tokens: list[str] | None = None) -> DataFrame:
+    """Turn cells that hold exactly a missing-value token into null; other text is untouched."""
+    tokens = MISSING_TOKENS if tokens is None else tokens
+    return df.select(*[F.when(~F.col(c).isin(*tokens), F.col(c)).alias(c) for c in df.columns])
+
+
+def read_export(spark: SparkSession, path: str, first_columns: int | None = None, missing: list[str] | None = None) -> DataFrame:
     """Read a spreadsheet or database export with a header; every column as text.
 
     Adds ``row_ord``, the line's position in file order, since the first of
     several rows with the same key is the one the analytics keeps.  Files are
     ordered by path and lines by their place in the file.  ``first_columns``
-    keeps only that many leading columns.
+    keeps only that many leading columns.  Cells holding only a missing-value
+    token (``NA``, ``#N/A``, ``null``, ...) become null; pass ``missing=[]``
+    to keep them as text.
     """
     raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
     if first_columns is not None:
         raw = raw.select(*raw.columns[:first_columns])
-    raw = normalize_column_names(raw)
+    raw = null_missing_tokens(normalize_column_names(raw), missing)
     key = F.struct(
         F.col("_metadata.file_path").alias("f"),
         F.col("_metadata.file_block_start").alias("b"),
