@@ -73,6 +73,8 @@ class Settings:
     # Number of salt values spread over each SKU in the shuffle join, so one hot
     # SKU is split over this many tasks.
     join_salt_buckets: int = 32
+    # A join key with more rows than this is joined by broadcast instead of by shuffle.
+    hot_key_rows: int = 1_000_000
     # Rows per bucket of the bucketed log-order lag.
     lag_bucket_rows: int = 1 << 20
     # Relative standard error of the approximate distinct counts.

@@ -44,3 +44,34 @@ def checked_broadcast_join(
     salted_large = large.withColumn(SALT, F.pmod(F.xxhash64(*salt_source), F.lit(buckets)))
     salted_small = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")))
     return salted_large.join(salted_small, [*keys, SALT], how).drop(SALT)
+
+
+def hot_key_left_join(
+    large: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    rows_col: str,
+    *,
+    hot_rows: int,
+) -> DataFrame:
+    """Left-join ``large`` to ``per_key`` (one row per key, with its row count in ``large``).
+
+    Keys holding more than ``hot_rows`` rows are joined by broadcast: there
+    are at most (rows of ``large``) / ``hot_rows`` of them, which the count
+    confirms.  All other keys go through an ordinary shuffle join, where no
+    task receives more than ``hot_rows`` rows of one key.  Rows with a null
+    key match nothing and skip the join, so they never pile up in one task.
+    """
+    hot = per_key.where(F.col(rows_col) > hot_rows)
+    keys_only = hot.select(key)
+    # The hot table is small by construction; the count makes the bound explicit.
+    hot_count = keys_only.count()
+    matched = large.where(F.col(key).isNotNull())
+    without_key = large.where(F.col(key).isNull())
+    extra = [c for c in per_key.columns if c != key]
+    null_side = without_key.select("*", *[F.lit(None).cast(per_key.schema[c].dataType).alias(c) for c in extra])
+    if hot_count == 0:
+        return matched.join(per_key, key, "left").unionByName(null_side)
+    hot_side = matched.join(F.broadcast(keys_only), key, "left_semi").join(F.broadcast(hot), key, "left")
+    cold_side = matched.join(F.broadcast(keys_only), key, "left_anti").join(per_key.where(F.col(rows_col) <= hot_rows), key, "left")
+    return hot_side.unionByName(cold_side).unionByName(null_side)

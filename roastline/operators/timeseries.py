@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roastline.config import DEFAULT, Settings
 from roastline.functions import in_channel, in_window, month_end, parse_timestamp
 from roastline.operators.transactions import with_channel
+from roastline.operators.joins import hot_key_left_join
 from roastline.operators.windows import previous_in_order
 
 
@@ -125,6 +126,9 @@ CUSTOMER_CHECKS = ["total", "bad_date", "outside_window", "null_customer", "repe
 def customer_log_quality_report(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Customer-log rows by each defect that shapes the customer series; one row per check.
 
+    Rows meet their customer's first row through a join that broadcasts the
+    few customers with very many rows, so a hot customer is not one task.
+
     * ``repeat_customer``: a customer already seen at a lower log id;
     * ``earlier_repeat``: a repeat dated before the customer's first row;
     * ``late_row``: dated before the row just before it in log order.
@@ -132,9 +136,10 @@ def customer_log_quality_report(log: DataFrame, settings: Settings = DEFAULT) ->
     ts = parse_timestamp(F.col("created_at"))
     rows = log.withColumn("created_ts", ts)
     firsts = rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.min_by(F.struct("log_id", "created_ts"), F.col("log_id")).alias("__first")
+        F.min_by(F.struct("log_id", "created_ts"), F.col("log_id")).alias("__first"),
+        F.count(F.lit(1)).alias("__rows"),
     )
-    with_first = rows.join(firsts, "customer_id", "left")
+    with_first = hot_key_left_join(rows, firsts, "customer_id", "__rows", hot_rows=settings.hot_key_rows)
     repeat = F.col("customer_id").isNotNull() & (F.col("log_id") > F.col("__first.log_id"))
     earlier = repeat & (F.col("created_ts") < F.col("__first.created_ts"))
     per_row = with_first.agg(

@@ -223,3 +223,14 @@ def test_no_python_in_batch_plans(spark):
     for name in ["sales_fact", "b2b_monthly_rollup", "transaction_quality_report", "b2b_forecast"]:
         plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().executedPlan().toString()
         assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_hot_key_join_matches_plain_join(spark):
+    from roastline.operators.joins import hot_key_left_join
+
+    rows = [(i, 1 if i % 3 == 0 else (None if i % 7 == 0 else i % 5)) for i in range(200)]
+    large = spark.createDataFrame(rows, "id long, k long")
+    per_key = large.where("k IS NOT NULL").groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+    plain = large.join(per_key, "k", "left")
+    split = hot_key_left_join(large, per_key, "k", "n", hot_rows=10)
+    assert sorted(map(tuple, split.select(*plain.columns).collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
