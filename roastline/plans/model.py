@@ -1,7 +1,7 @@
 """One run of the sales analytics over a folder of input tables.
 
 :class:`SalesModel` wires the operators together in the order the analytics
-needs them and stages the small intermediate tables (cleaned catalog, SKU
+needs them and stages the intermediate tables that grow with the data (SKU
 families, SKU dimension, monthly series) under the shared folder.  Staging
 cuts the lineage, so a lost executor recomputes from the staged copy, gives
 the broadcast decisions a measured row count, and lets several reports reuse
@@ -59,10 +59,13 @@ class SalesModel:
     # Catalog and SKU dimension ---------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:
-        """Cleaned catalog with lineage columns, staged."""
-        return self.workspace.stage(
-            cat.catalog_with_lineage(self.inputs.header, self.inputs.detail, self.settings), "catalog"
-        )
+        """Cleaned catalog with lineage columns.
+
+        Built from the two catalog spreadsheets, which do not grow with sales,
+        so it is recomputed where used rather than staged; its row count is
+        still measured before it is broadcast.
+        """
+        return cat.catalog_with_lineage(self.inputs.header, self.inputs.detail, self.settings)
 
     @cached_property
     def catalog_rows(self) -> int:
