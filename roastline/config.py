@@ -70,9 +70,11 @@ class Settings:
     # Dimension tables up to this many rows are broadcast to the fact scan;
     # larger ones go through a salted shuffle join.
     broadcast_row_limit: int = 500_000
-    # Number of salt values spread over each SKU in the shuffle join, so one hot
-    # SKU is split over this many tasks.
+    # Number of salt values spread over each hot SKU in the shuffle join, so one
+    # hot SKU is split over this many tasks.
     join_salt_buckets: int = 32
+    # Fraction of key values sampled to find hot join keys.
+    hot_key_sample_fraction: float = 0.01
     # A join key with more rows than this is joined by broadcast instead of by shuffle.
     hot_key_rows: int = 1_000_000
     # Rows per bucket of the bucketed log-order lag.

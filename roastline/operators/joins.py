@@ -3,9 +3,9 @@
 Sales are heavily skewed: one house-blend SKU can carry a large share of all
 lines.  A plain shuffle join would send that SKU to one task.  The dimension
 side is therefore broadcast when its row count, checked on the written copy,
-is under a limit; beyond the limit both sides are salted so that each SKU's
-lines spread over several tasks while every dimension row is copied to each
-salt value.
+is under a limit; beyond the limit the hot keys, found from a sample of the
+key column, are salted so their lines spread over several tasks, and only
+their dimension rows are copied to each salt value.
 """
 
 from __future__ import annotations
@@ -31,9 +31,11 @@ def checked_broadcast_join(
     """Join ``large`` to ``small`` on ``keys``, broadcasting ``small`` only when it is small.
 
     ``small_rows`` is the measured row count of ``small``.  When it exceeds the
-    broadcast limit the join is a shuffle join on the keys plus a salt drawn
-    from ``spread`` (columns that vary between rows of ``large`` with the same
-    key), with ``small`` repeated once per salt value.
+    broadcast limit the join is a shuffle join, with hot keys salted: keys
+    found in a sample of ``large``'s key columns to hold more than
+    ``hot_key_rows`` rows get a salt drawn from ``spread`` (columns that vary
+    between rows with the same key), and only their rows of ``small`` are
+    repeated once per salt value.  Cold keys keep salt 0.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
@@ -41,11 +43,46 @@ def checked_broadcast_join(
         return large.join(F.broadcast(small), keys, how)
     buckets = settings.join_salt_buckets
     salt_source = spread if spread else [F.monotonically_increasing_id()]
-    salted_large = large.withColumn(SALT, F.pmod(F.xxhash64(*salt_source), F.lit(buckets)))
-    salted_small = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")))
+    if large.isStreaming:
+        # A micro-batch cannot be sampled ahead of time: salt every key.
+        salted_large = large.withColumn(SALT, F.pmod(F.xxhash64(*salt_source), F.lit(buckets)))
+        salted_small = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")))
+        return salted_large.join(salted_small, [*keys, SALT], how).drop(SALT)
+    hot = hot_keys(large, keys, settings)
+    flagged_large = large.join(F.broadcast(hot), keys, "left")
+    salted_large = flagged_large.withColumn(
+        SALT, F.when(F.col(HOT).isNotNull(), F.pmod(F.xxhash64(*salt_source), F.lit(buckets))).otherwise(F.lit(0))
+    ).drop(HOT)
+    flagged_small = small.join(F.broadcast(hot), keys, "left")
+    all_salts = F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")
+    salted_small = flagged_small.withColumn(
+        SALT, F.explode(F.when(F.col(HOT).isNotNull(), all_salts).otherwise(F.array(F.lit(0).cast("bigint"))))
+    ).drop(HOT)
     return salted_large.join(salted_small, [*keys, SALT], how).drop(SALT)
 
 
+HOT = "__hot"
+
+
+def hot_keys(large: DataFrame, keys: list[str], settings: Settings = DEFAULT) -> DataFrame:
+    """Keys estimated, from a sample of the key columns only, to hold more than ``hot_key_rows`` rows.
+
+    At most (rows of ``large``) / ``hot_key_rows`` keys can qualify, and the
+    broadcast set is bounded by the broadcast limit.  A key the sample misses
+    is still joined correctly and split at run time by adaptive execution's
+    skew-join handling.
+    """
+    fraction = settings.hot_key_sample_fraction
+    sampled = large.select(*keys)
+    if fraction < 1.0:
+        sampled = sampled.sample(fraction=fraction, seed=17)
+    estimate = F.count(F.lit(1)) / F.lit(fraction)
+    hot = sampled.groupBy(*keys).agg(estimate.alias("__rows")).where(F.col("__rows") > settings.hot_key_rows)
+    # Only which keys get salted is bounded here; every row is still joined.
+    hot = hot.orderBy(F.col("__rows").desc()).limit(settings.broadcast_row_limit)
+    return hot.select(*keys, F.lit(True).alias(HOT))
+
+
 def hot_key_left_join(
     large: DataFrame,
     per_key: DataFrame,

@@ -143,3 +143,17 @@ def test_export_reader_numbers_lines_in_file_order(spark, tmp_path):
     got = sorted((r["row_ord"], r["sku"]) for r in df.collect())
     assert got == [(i + 1, f"S{i:04d}") for i in range(500)]
     assert df.columns == ["sku", "item_name", "row_ord"]
+
+
+def test_sales_fact_stream_with_salted_dimension_join(spark, small, tmp_path):
+    from roastline.config import Settings
+
+    # A zero broadcast limit forces the salted shuffle join on the stream side.
+    salted = Settings(broadcast_row_limit=0, join_salt_buckets=3)
+    model = SalesModel(spark, small, salted, job="test")
+    lines = incremental.read_table_stream(spark, small, "transaction_lines", tables.TRANSACTION_SCHEMA)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    incremental.run_sales_fact_stream(lines, model.dimension_detail, model.dimension_rows, out, ck, salted)
+    got = spark.read.parquet(out)
+    expect = SalesModel(spark, small, job="test").fact
+    assert_same_rows(got.columns, rows_of(got), expect.columns, rows_of(expect), "salted stream")

@@ -120,7 +120,8 @@ def test_salted_join_equals_broadcast_join(spark):
 
     folder = data_folder("sf0.001")
     broadcast = SalesModel(spark, folder, Settings(), job="test").fact
-    salted_settings = Settings(broadcast_row_limit=0, join_salt_buckets=4)
+    # Everything above 50 lines counts as hot, so both the salted and the plain shuffle path run.
+    salted_settings = Settings(broadcast_row_limit=0, join_salt_buckets=4, hot_key_rows=50, hot_key_sample_fraction=1.0)
     salted = SalesModel(spark, folder, salted_settings, job="test").fact
     assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
 
