@@ -29,31 +29,40 @@ class SalesModel:
     def __init__(
         self,
         spark: SparkSession,
-        folder: str,
+        folder: str | None,
         settings: Settings = DEFAULT,
         job: str = "sales",
         workspace: Workspace | None = None,
         transaction_lines: DataFrame | None = None,
+        frames: dict[str, DataFrame] | None = None,
     ):
+        """``frames`` may supply any input table by name instead of reading it from ``folder``."""
         self.spark = spark
         self.folder = folder
         self.settings = settings
         self.workspace = workspace or Workspace(spark, job)
-        self._lines = transaction_lines
+        self._frames = dict(frames or {})
+        if transaction_lines is not None:
+            self._frames["transaction_lines"] = transaction_lines
 
     # Raw inputs -----------------------------------------------------------
     @cached_property
     def inputs(self) -> tables.Catalog:
+        f = self._frames
+        if {"sku_header", "sku_detail", "observed_skus"} <= set(f):
+            return tables.Catalog(f["sku_header"], f["sku_detail"], f["observed_skus"])
         return tables.read_catalog(self.spark, self.folder)
 
     @property
     def lines(self) -> DataFrame:
-        if self._lines is not None:
-            return self._lines
+        if "transaction_lines" in self._frames:
+            return tables.normalize_transactions(self._frames["transaction_lines"])
         return tables.read_transactions(self.spark, self.folder)
 
     @property
     def customer_log(self) -> DataFrame:
+        if "customer_log" in self._frames:
+            return self._frames["customer_log"].select(*tables.CUSTOMER_LOG_COLUMNS)
         return tables.read_customer_log(self.spark, self.folder)
 
     # Catalog and SKU dimension ---------------------------------------------

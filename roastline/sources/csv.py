@@ -128,3 +128,47 @@ def read_export(spark: SparkSession, path: str, first_columns: int | None = None
 
 def snake_case(name: str) -> str:
     return re.sub(r"[^0-9a-zA-Z]+", "_", name).strip("_").lower()
+
+
+def read_csv_inputs(
+    spark: SparkSession,
+    observed_skus: str,
+    sku_header: str,
+    sku_detail: str,
+    transactions: str | None = None,
+    customers: str | None = None,
+) -> dict[str, DataFrame]:
+    """The analytics inputs from CSV exports, shaped like the Parquet tables.
+
+    Catalog spreadsheets keep their headers (``Subclass Name``,
+    ``Origin (if not described)``, ``Roast Level `` ...); the SKU export's
+    first two columns are SKU and item name.  Line order becomes ``row_ord``
+    (``line_id`` and ``log_id`` for sales and customers); numbers that do not
+    read as numbers become null.
+    """
+    out = {
+        "observed_skus": read_export(spark, observed_skus, first_columns=2).select("row_ord", "sku", "item_name"),
+        "sku_header": read_export(spark, sku_header).select("row_ord", "category", "class", "subclass", "sub_name"),
+        "sku_detail": read_export(spark, sku_detail).select(
+            "row_ord", "subclass", "origin", "roast_level", "type", "blend", "cost"
+        ),
+    }
+    if transactions is not None:
+        lines = read_export(spark, transactions)
+        out["transaction_lines"] = lines.select(
+            F.col("row_ord").alias("line_id"),
+            "created_at",
+            "sku",
+            *[F.col(c).try_cast("double").alias(c) for c in ("quantity", "price", "line_item_net_sales")],
+            "source",
+            "unit_type",
+            (F.col("customer_id").try_cast("bigint") if "customer_id" in lines.columns else F.lit(None).cast("bigint")).alias(
+                "customer_id"
+            ),
+        )
+    if customers is not None:
+        log = read_export(spark, customers)
+        out["customer_log"] = log.select(
+            F.col("row_ord").alias("log_id"), F.col("customer_id").try_cast("bigint").alias("customer_id"), "created_at"
+        )
+    return out

@@ -117,3 +117,43 @@ def test_quality_report(spark, folder):
     assert checks["total"] == 9 and checks["bad_date"] == 1 and checks["zero_quantity"] == 1
     assert checks["price_filled"] == 1 and checks["unknown_sku"] == 1 and checks["repeated_row"] == 0
     assert checks["outside_window"] == 1 and checks["negative_quantity"] == 1
+
+
+def test_golden_from_spreadsheet_csv_exports(spark, tmp_path):
+    """The same tables as CSV exports with the spreadsheet headers, read end to end."""
+    import csv as pycsv
+
+    from golden import CUSTOMERS, DETAIL, HEADER, OBSERVED, TRANSACTIONS
+    from roastline.operators import rollups
+    from roastline.plans.model import SalesModel
+    from roastline.sources.csv import read_csv_inputs
+
+    def write(name, header, rows):
+        path = tmp_path / f"{name}.csv"
+        with open(path, "w", newline="", encoding="utf-8") as f:
+            w = pycsv.writer(f)
+            w.writerow(header)
+            w.writerows([["" if v is None else v for v in r] for r in rows])
+        return str(path)
+
+    skus = write("skus", ["sku", "item_name", "first_seen"], [(s, n, "x") for s, n, _ in OBSERVED])
+    header = write("header", ["Category", "Class", "Subclass", "Subclass Name"], [r[1:] for r in HEADER])
+    detail = write(
+        "detail",
+        ["Subclass", "Origin (if not described)", "Roast Level ", "Type", "Blend vs. Single", "Green Cost/lb"],
+        [r[1:] for r in DETAIL],
+    )
+    sales = write(
+        "sales",
+        ["created_at", "sku", "quantity", "price", "line_item_net_sales", "source", "unit_type", "customer_id"],
+        [r[1:] for r in TRANSACTIONS],
+    )
+    customers = write("customers", ["customer_id", "created_at"], [r[1:] for r in CUSTOMERS])
+    frames = read_csv_inputs(spark, skus, header, detail, sales, customers)
+    model = SalesModel(spark, None, job="test", frames=frames)
+    b2b = [tuple(r) for r in rollups.monthly_rollup(model.fact, "b2b").collect()]
+    assert b2b == [(2015, 1, "Kenya", "Single", "light", "Seasonal", 9.0, 18.0)]
+    weights = {r["sku"]: r["unit_lbs"] for r in model.dimension.collect()}
+    assert weights["CBHSEP4.08.WB"] == 2.0 and weights["CBCRI.25.GR"] == 2.5
+    series = [r["customers"] for r in model.series.orderBy("month_end").collect()]
+    assert series == [1, 1, 3]

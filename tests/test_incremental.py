@@ -29,7 +29,7 @@ def split_into_files(df, folder: str, parts: int, seed: int):
 
 
 def feed(spark, paths, inbox: str):
-    """Move batches of written files into the folder a stream watches (test-made files only)."""
+    """Link batches of files this test wrote into the folder a stream watches."""
     for path in paths:
         for name in os.listdir(path):
             if name.endswith(".parquet"):
