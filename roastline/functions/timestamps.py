@@ -26,6 +26,35 @@ def in_window(ts: Column, start: dt.datetime, end: dt.datetime) -> Column:
     return (ts >= F.lit(start).cast("timestamp_ntz")) & (ts < F.lit(end).cast("timestamp_ntz"))
 
 
+def _date_text(value: dt.datetime, round_up: bool) -> str:
+    day = value.date()
+    if round_up and value != dt.datetime.combine(day, dt.time()):
+        day += dt.timedelta(days=1)
+    return day.isoformat()
+
+
+def text_in_window(text: Column, start: dt.datetime, end: dt.datetime) -> Column:
+    """True for sale-time text that parses (see :func:`parse_timestamp`) and lies in ``[start, end)``.
+
+    ISO text sorts like the time it names, so a comparison of the text with
+    the window's dates comes first: it is cheap, holds for every parsable
+    text in the window, and a Parquet scan can use it to skip row groups.
+    The full parse check then runs once per remaining row.
+    """
+    ts = text.try_cast("timestamp_ntz")
+    return (
+        (text >= F.lit(_date_text(start, round_up=False)))
+        & (text < F.lit(_date_text(end, round_up=True)))
+        & text.rlike(ISO_TIMESTAMP)
+        & in_window(ts, start, end)
+    )
+
+
+def parsed_in_window(text: Column) -> Column:
+    """The timestamp of text already accepted by :func:`text_in_window` (no second pattern check)."""
+    return text.try_cast("timestamp_ntz")
+
+
 def month_end(ts: Column) -> Column:
     """Last day of the calendar month of a timestamp."""
     return F.last_day(ts.cast("date"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roastline.config import DEFAULT, Settings
 from roastline.functions import in_channel, in_window, month_end, parse_timestamp
+from roastline.functions.timestamps import parsed_in_window, text_in_window
 from roastline.operators.transactions import with_channel
 from roastline.operators.joins import hot_key_left_join
 from roastline.operators.windows import previous_in_order
@@ -58,8 +59,10 @@ def monthly_lbs_by_channel(fact: DataFrame) -> DataFrame:
 
 
 def in_window_customer_rows(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
-    ts = parse_timestamp(F.col("created_at"))
-    return log.withColumn("created_ts", ts).where(in_window(ts, settings.window_start, settings.window_end))
+    """Customer-log rows whose time parses and lies in the window, with ``created_ts``."""
+    text = F.col("created_at")
+    kept = log.where(text_in_window(text, settings.window_start, settings.window_end))
+    return kept.withColumn("created_ts", parsed_in_window(text))
 
 
 def customer_first_seen(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from roastline.config import DEFAULT, Settings
 from roastline.functions import channel_of, in_window, parse_timestamp
+from roastline.functions.timestamps import parsed_in_window, text_in_window
 from roastline.operators.joins import checked_broadcast_join
 
 TRANSACTION_COLUMNS = [
@@ -55,10 +56,9 @@ def parse_created_at(lines: DataFrame, settings: Settings = DEFAULT) -> DataFram
 
 def dated_in_window(cleaned: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Cleaned lines whose sale time parses and lies in the window, with ``created_at`` as a timestamp."""
-    ts = parse_timestamp(F.col("created_at"))
-    return cleaned.withColumn("created_at", ts).where(
-        in_window(F.col("created_at"), settings.window_start, settings.window_end)
-    )
+    text = F.col("created_at")
+    kept = cleaned.where(text_in_window(text, settings.window_start, settings.window_end))
+    return kept.withColumn("created_at", parsed_in_window(text))
 
 
 def sales_fact_detail(

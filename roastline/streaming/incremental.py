@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roastline.config import DEFAULT, Settings
-from roastline.functions import in_channel, in_window, parse_timestamp
+from roastline.functions import in_channel
 from roastline.operators import rollups, timeseries, transactions
 from roastline.sources import tables
 from roastline.sources.versioned import VersionedTable
@@ -149,8 +149,7 @@ def run_new_customers_stream(
     customer's first row and moves the customer to the other month.  Rows
     without a customer id form one group that shapes the calendar only.
     """
-    ts = parse_timestamp(F.col("created_at"))
-    rows = log.withColumn("created_ts", ts).where(in_window(ts, settings.window_start, settings.window_end)).select(
+    rows = timeseries.in_window_customer_rows(log, settings).select(
         "customer_id", "log_id", (F.year("created_ts") * 12 + F.month("created_ts") - 1).cast("int").alias("month_key")
     )
     changes = rows.groupBy("customer_id").applyInPandasWithState(

@@ -235,3 +235,29 @@ def test_hot_key_join_matches_plain_join(spark):
     plain = large.join(per_key, "k", "left")
     split = hot_key_left_join(large, per_key, "k", "n", hot_rows=10)
     assert sorted(map(tuple, split.select(*plain.columns).collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+
+
+def test_text_window_filter_equals_parse_then_compare(spark):
+    from roastline.config import WINDOW_END, WINDOW_START
+    from roastline.functions import in_window
+    from roastline.functions.timestamps import parsed_in_window, text_in_window
+
+    texts = [
+        "2014-12-31 23:59:59", "2014-12-31T23:59:59.999999", "2015-01-01", "2015-01-01 00:00:00",
+        "2015-01-01T00:00:00.5", "2016-02-29", "2017-02-29", "2017-08-31T23:59:59", "2017-08-31 23:59:59.999999",
+        "2017-09-01", "2017-09-01 00:00:00", "2017-09-01T00:00:01", "2016-13-45 10:00:00", " 2016-01-01",
+        "2016-01-01 ", "2016-1-1", "12/31/2016", "", None, "2016-06-15 24:00:00", "2016-06-15T12:00:00.1234567",
+    ]
+    df = one_column(spark, texts)
+    ts = parse_timestamp(F.col("v"))
+    rows = df.select(
+        "v",
+        F.coalesce(in_window(ts, WINDOW_START, WINDOW_END), F.lit(False)).alias("expected"),
+        F.coalesce(text_in_window(F.col("v"), WINDOW_START, WINDOW_END), F.lit(False)).alias("got"),
+        ts.alias("ts"),
+        parsed_in_window(F.col("v")).alias("parsed"),
+    ).collect()
+    for r in rows:
+        assert r["got"] == r["expected"], r["v"]
+        if r["got"]:
+            assert r["parsed"] == r["ts"], r["v"]
