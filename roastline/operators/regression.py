@@ -22,9 +22,6 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-FIT_COLUMNS = ["n", "slope", "intercept", "mse", "r2"]
-
-
 def ols_moments(x: Column, y: Column, tag: str = "f") -> dict[str, Column]:
     """The moments of one fit by column name ``__<tag>_*``, as plain aggregate expressions."""
     pair = x.isNotNull() & y.isNotNull()

@@ -166,11 +166,14 @@ def transaction_quality_report(
     lines beyond the first with the same ``line_id``, since lines sharing an
     id are exact copies of each other.
     """
-    ts = parse_timestamp(F.col("created_at"))
+    # Parse once per line; the checks below read the parsed column.
+    parsed = lines.select("sku", "quantity", "price", "line_item_net_sales", "source", "unit_type",
+                          parse_timestamp(F.col("created_at")).alias("__ts"))
+    ts = F.col("__ts")
     q = F.col("quantity")
     price_null = F.col("price").isNull()
     fill = F.try_divide(F.col("line_item_net_sales"), q)
-    per_sku = lines.groupBy("sku").agg(
+    per_sku = parsed.groupBy("sku").agg(
         F.count(F.lit(1)).alias("total"),
         F.count_if(ts.isNull()).alias("bad_date"),
         F.count_if(~in_window(ts, settings.window_start, settings.window_end)).alias("outside_window"),

@@ -16,7 +16,7 @@ from roastline.operators import catalog as cat
 from roastline.operators import forecast, regression, rollups, skus, timeseries, transactions
 from roastline.plans.model import SalesModel
 from roastline.sources import csv, tables
-from roastline.sources.storage import Workspace, write_table
+from roastline.sources.storage import write_table
 
 
 def _model(spark: SparkSession, folder: str, job: str, settings: Settings = DEFAULT) -> SalesModel:

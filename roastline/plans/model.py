@@ -14,7 +14,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roastline.config import DEFAULT, Settings
 from roastline.operators import catalog as cat
@@ -146,7 +145,3 @@ class SalesModel:
 
     def dashboards(self) -> DataFrame:
         return rollups.channel_dashboards(self.fact, self.settings)
-
-
-def first_month(series: DataFrame) -> DataFrame:
-    return series.agg(F.min("month_end").alias("first_month"))

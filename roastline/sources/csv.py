@@ -9,8 +9,6 @@ is an empty unquoted field and an empty string is a quoted empty field.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -126,10 +124,6 @@ def read_export(spark: SparkSession, path: str, first_columns: int | None = None
     return numbered.select(*names, (F.col("__offset") + F.col("__local")).cast("bigint").alias("row_ord"))
 
 
-def snake_case(name: str) -> str:
-    return re.sub(r"[^0-9a-zA-Z]+", "_", name).strip("_").lower()
-
-
 def read_csv_inputs(
     spark: SparkSession,
     observed_skus: str,

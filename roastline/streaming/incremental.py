@@ -64,9 +64,6 @@ def run_sales_fact_stream(
 
 # Wholesale rollup --------------------------------------------------------------
 
-ROLLUP_STATE = ["sales", "price_sum", "price_rows"]
-
-
 def _merge_rollup(table: VersionedTable, keys: list[str]):
     def merge(batch: DataFrame, batch_id: int) -> None:
         base = table.latest_version(below=batch_id)

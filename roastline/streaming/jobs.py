@@ -8,6 +8,8 @@ table.  A deployment that restarts a job passes the same ``output`` and
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from roastline.config import DEFAULT, Settings
 from roastline.operators.skus import SKU_DIMENSION_COLUMNS
 from roastline.plans.model import SalesModel
 from roastline.sources import tables
-from roastline.sources.storage import Workspace
+from roastline.sources.storage import Workspace, shared_folder
 from roastline.sources.versioned import VersionedTable
 from roastline.streaming import incremental
 
@@ -97,11 +99,13 @@ def refresh_sku_dimension(
 
 
 def sku_dimension_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh a stored SKU dimension from the inputs in ``folder`` and return it.
+    """Merge the SKU dimension of the inputs in ``folder`` into its stored copy and return it.
 
-    The store lives in this run's folder under the shared folder; a scheduled
-    deployment calls :func:`refresh_sku_dimension` with a fixed store path.
+    The store is kept under the shared folder, one per input folder, so each
+    run merges into what the previous run left.  A deployment may instead call
+    :func:`refresh_sku_dimension` with a store path of its own.
     """
-    store = Workspace(spark, "sku_dimension_store").path("dimension")
+    key = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    store = f"{shared_folder(spark)}/roastline/sku_dimension_store/{key}"
     result, _ = refresh_sku_dimension(spark, folder, store)
     return result
