@@ -13,7 +13,7 @@ same checked strategy.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roastline import config
@@ -168,6 +168,5 @@ def sku_documentation_summary(detail: DataFrame) -> DataFrame:
         "status",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["skus", "families", "no_weight", "four_pack"]],
     )
-    # Three rows only, so the grand total is a window over one tiny partition.
-    grand = F.sum("skus").over(Window.partitionBy())
-    return filled.withColumn("share", F.try_divide(F.col("skus").cast("double"), grand.cast("double")))
+    total = detail.agg(F.count(F.lit(1)).cast("double")).scalar()
+    return filled.withColumn("share", F.try_divide(F.col("skus").cast("double"), total))
