@@ -65,6 +65,8 @@ class Settings:
     size_code_pounds: dict = field(default_factory=lambda: dict(SIZE_CODE_POUNDS))
     source_labels: dict = field(default_factory=lambda: dict(SOURCE_LABELS))
     forecast_year: int = FORECAST_YEAR
+    # Spark datetime patterns accepted for sale times besides ISO text, e.g. ("M/d/yyyy",).
+    timestamp_formats: tuple = ()
     # Fail instead of leaving the weight null when a SKU has an unknown size code.
     strict_size_codes: bool = False
     # Dimension tables up to this many rows are broadcast to the fact scan;

@@ -16,9 +16,18 @@ from pyspark.sql import functions as F
 ISO_TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](\.[0-9]{1,6})?)?$"
 
 
-def parse_timestamp(col: Column) -> Column:
-    """Parse text into a wall-clock ``timestamp_ntz``; impossible dates and other forms give null."""
-    return F.when(col.rlike(ISO_TIMESTAMP), col.try_cast("timestamp_ntz"))
+def parse_timestamp(col: Column, extra_formats: tuple[str, ...] = ()) -> Column:
+    """Parse text into a wall-clock ``timestamp_ntz``; impossible dates and other forms give null.
+
+    ``extra_formats`` are Spark datetime patterns (such as ``M/d/yyyy``)
+    tried, in order, for text that is not ISO; they are read through the
+    session time zone, which should be UTC for exact wall-clock values.
+    """
+    iso = F.when(col.rlike(ISO_TIMESTAMP), col.try_cast("timestamp_ntz"))
+    if not extra_formats:
+        return iso
+    others = [F.try_to_timestamp(col, F.lit(fmt)).cast("timestamp_ntz") for fmt in extra_formats]
+    return F.coalesce(iso, *others)
 
 
 def in_window(ts: Column, start: dt.datetime, end: dt.datetime) -> Column:
@@ -33,14 +42,18 @@ def _date_text(value: dt.datetime, round_up: bool) -> str:
     return day.isoformat()
 
 
-def text_in_window(text: Column, start: dt.datetime, end: dt.datetime) -> Column:
+def text_in_window(text: Column, start: dt.datetime, end: dt.datetime, extra_formats: tuple[str, ...] = ()) -> Column:
     """True for sale-time text that parses (see :func:`parse_timestamp`) and lies in ``[start, end)``.
 
     ISO text sorts like the time it names, so a comparison of the text with
     the window's dates comes first: it is cheap, holds for every parsable
     text in the window, and a Parquet scan can use it to skip row groups.
-    The full parse check then runs once per remaining row.
+    The full parse check then runs once per remaining row.  With extra
+    formats the text order no longer follows time, so the parsed value is
+    compared instead.
     """
+    if extra_formats:
+        return in_window(parse_timestamp(text, extra_formats), start, end)
     ts = text.try_cast("timestamp_ntz")
     return (
         (text >= F.lit(_date_text(start, round_up=False)))
@@ -50,8 +63,10 @@ def text_in_window(text: Column, start: dt.datetime, end: dt.datetime) -> Column
     )
 
 
-def parsed_in_window(text: Column) -> Column:
+def parsed_in_window(text: Column, extra_formats: tuple[str, ...] = ()) -> Column:
     """The timestamp of text already accepted by :func:`text_in_window` (no second pattern check)."""
+    if extra_formats:
+        return parse_timestamp(text, extra_formats)
     return text.try_cast("timestamp_ntz")
 
 

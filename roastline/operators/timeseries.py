@@ -61,8 +61,9 @@ def monthly_lbs_by_channel(fact: DataFrame) -> DataFrame:
 def in_window_customer_rows(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Customer-log rows whose time parses and lies in the window, with ``created_ts``."""
     text = F.col("created_at")
-    kept = log.where(text_in_window(text, settings.window_start, settings.window_end))
-    return kept.withColumn("created_ts", parsed_in_window(text))
+    formats = settings.timestamp_formats
+    kept = log.where(text_in_window(text, settings.window_start, settings.window_end, formats))
+    return kept.withColumn("created_ts", parsed_in_window(text, formats))
 
 
 def customer_first_seen(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
@@ -136,7 +137,7 @@ def customer_log_quality_report(log: DataFrame, settings: Settings = DEFAULT) ->
     * ``earlier_repeat``: a repeat dated before the customer's first row;
     * ``late_row``: dated before the row just before it in log order.
     """
-    ts = parse_timestamp(F.col("created_at"))
+    ts = parse_timestamp(F.col("created_at"), settings.timestamp_formats)
     rows = log.withColumn("created_ts", ts)
     firsts = rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.min_by(F.struct("log_id", "created_ts"), F.col("log_id")).alias("__first"),

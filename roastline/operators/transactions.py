@@ -47,7 +47,7 @@ def clean_transactions(lines: DataFrame) -> DataFrame:
 
 def parse_created_at(lines: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Each line's sale time parsed from text, and whether it lies in the analysis window."""
-    ts = parse_timestamp(F.col("created_at"))
+    ts = parse_timestamp(F.col("created_at"), settings.timestamp_formats)
     return lines.select(
         "line_id", "created_at", ts.alias("created_ts"),
         in_window(ts, settings.window_start, settings.window_end).alias("in_window"),
@@ -57,8 +57,9 @@ def parse_created_at(lines: DataFrame, settings: Settings = DEFAULT) -> DataFram
 def dated_in_window(cleaned: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
     """Cleaned lines whose sale time parses and lies in the window, with ``created_at`` as a timestamp."""
     text = F.col("created_at")
-    kept = cleaned.where(text_in_window(text, settings.window_start, settings.window_end))
-    return kept.withColumn("created_at", parsed_in_window(text))
+    formats = settings.timestamp_formats
+    kept = cleaned.where(text_in_window(text, settings.window_start, settings.window_end, formats))
+    return kept.withColumn("created_at", parsed_in_window(text, formats))
 
 
 def sales_fact_detail(
@@ -168,7 +169,7 @@ def transaction_quality_report(
     """
     # Parse once per line; the checks below read the parsed column.
     parsed = lines.select("sku", "quantity", "price", "line_item_net_sales", "source", "unit_type",
-                          parse_timestamp(F.col("created_at")).alias("__ts"))
+                          parse_timestamp(F.col("created_at"), settings.timestamp_formats).alias("__ts"))
     ts = F.col("__ts")
     q = F.col("quantity")
     price_null = F.col("price").isNull()

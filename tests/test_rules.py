@@ -261,3 +261,16 @@ def test_text_window_filter_equals_parse_then_compare(spark):
         assert r["got"] == r["expected"], r["v"]
         if r["got"]:
             assert r["parsed"] == r["ts"], r["v"]
+
+
+def test_extra_timestamp_formats_are_opt_in(spark):
+    from roastline.config import Settings
+    from roastline.operators.transactions import dated_in_window
+
+    rows = [(1, "12/31/2016"), (2, "2016-12-31"), (3, "1/5/2015"), (4, "13/45/2016"), (5, "1/5/2014")]
+    df = spark.createDataFrame(rows, "line_id long, created_at string")
+    plain = {r["line_id"] for r in dated_in_window(df).collect()}
+    assert plain == {2}
+    us = Settings(timestamp_formats=("M/d/yyyy",))
+    got = {r["line_id"]: r["created_at"] for r in dated_in_window(df, us).collect()}
+    assert got == {1: dt.datetime(2016, 12, 31), 2: dt.datetime(2016, 12, 31), 3: dt.datetime(2015, 1, 5)}
