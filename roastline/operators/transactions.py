@@ -126,7 +126,51 @@ def join_coverage(lines: DataFrame, dimension: DataFrame, settings: Settings = D
     A line matching k weighted dimension rows counts k times, so a SKU listed
     twice can push the match rate past 100%.
     """
-    per_sku = _window_lines_per_sku(lines, settings)
+    return _coverage(_window_lines_per_sku(lines, settings), dimension)
+
+
+def fact_with_misses(
+    lines: DataFrame, dimension: DataFrame, dimension_rows: int, settings: Settings = DEFAULT
+) -> DataFrame:
+    """Cleaned in-window lines left-joined to the weighted dimension, flagged ``matched``.
+
+    Matched rows are exactly the sales fact; each unmatched line appears once
+    with null dimension columns.  Written once, partitioned by ``matched``,
+    it yields both the fact and its join coverage from a single scan of the
+    lines.
+    """
+    dated = dated_in_window(clean_transactions(lines), settings)
+    weighted = dimension.where(F.col("unit_lbs").isNotNull()).select(
+        "sku", "sub_name", "origin", "roast_level", "type", "blend", "cost", "geisha", "microlot", "unit_lbs",
+    )
+    joined = checked_broadcast_join(
+        dated, weighted, ["sku"], "left", small_rows=dimension_rows,
+        spread=[F.col("line_id"), F.col("created_at")], settings=settings,
+    )
+    return joined.select(
+        *TRANSACTION_COLUMNS,
+        "sub_name", "origin", "roast_level", "type", "blend", "cost", "geisha", "microlot", "unit_lbs",
+        (F.col("unit_lbs") * F.col("quantity")).alias("lbs"),
+        F.try_divide(F.col("price"), F.col("unit_lbs")).alias("unit_price"),
+        F.col("unit_lbs").isNotNull().alias("matched"),
+    )
+
+
+def coverage_from_fact_with_misses(published: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Join coverage from the output of :func:`fact_with_misses`, without rereading the lines.
+
+    A SKU's matched rows are its lines times its weighted dimension rows, so
+    the line count per SKU is recovered exactly from the per-SKU row counts.
+    """
+    weights = dimension_weights_per_sku(dimension)
+    per_sku = published.groupBy("sku").agg(
+        F.count_if(F.col("matched")).alias("__matched"), F.count_if(~F.col("matched")).alias("__missed")
+    ).join(weights.select("sku", F.col("weighted_rows").alias("__w")), "sku", "left")
+    lines = F.col("__missed") + F.when(F.col("__w") > 0, F.col("__matched") / F.col("__w")).otherwise(F.lit(0))
+    return _coverage(per_sku.select("sku", lines.cast("bigint").alias("lines")), dimension)
+
+
+def _coverage(per_sku: DataFrame, dimension: DataFrame) -> DataFrame:
     weights = dimension_weights_per_sku(dimension)
     joined = per_sku.join(weights, "sku", "left")
     matched = F.col("lines") * F.coalesce(F.col("weighted_rows"), F.lit(0))

@@ -16,7 +16,6 @@ from roastline.operators import catalog as cat
 from roastline.operators import forecast, regression, rollups, skus, timeseries, transactions
 from roastline.plans.model import SalesModel
 from roastline.sources import csv, tables
-from roastline.sources.storage import write_table
 
 
 def _model(spark: SparkSession, folder: str, job: str, settings: Settings = DEFAULT) -> SalesModel:
@@ -95,10 +94,19 @@ def parse_created_at(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the sales fact, publish it as a table with its join coverage, and return it."""
+    """Build the sales fact, publish it as a table with its join coverage, and return it.
+
+    The lines are scanned once: matched and unmatched lines are written
+    together, partitioned by ``matched``; the fact is the matched partition
+    and the coverage is counted from the written table.
+    """
     m = _model(spark, folder, "sales_fact")
-    m.workspace.stage(m.coverage(), "join_coverage")
-    return write_table(m.fact, m.workspace.path("sales_fact"))
+    path = m.workspace.path("sales_fact")
+    published = transactions.fact_with_misses(m.lines, m.dimension_detail, m.dimension_rows, m.settings)
+    published.write.mode("overwrite").partitionBy("matched").parquet(path)
+    written = spark.read.schema(published.schema).parquet(path)
+    m.workspace.stage(transactions.coverage_from_fact_with_misses(written, m.dimension_detail), "join_coverage")
+    return written.where(F.col("matched")).select(*transactions.SALES_FACT_COLUMNS)
 
 
 def join_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -274,3 +274,20 @@ def test_extra_timestamp_formats_are_opt_in(spark):
     us = Settings(timestamp_formats=("M/d/yyyy",))
     got = {r["line_id"]: r["created_at"] for r in dated_in_window(df, us).collect()}
     assert got == {1: dt.datetime(2016, 12, 31), 2: dt.datetime(2016, 12, 31), 3: dt.datetime(2015, 1, 5)}
+
+
+def test_coverage_from_published_fact_equals_direct_coverage(spark, tmp_path):
+    from conftest import data_folder
+    from roastline.operators import transactions
+
+    for name in ("odd", "sf0.001"):
+        m = SalesModel(spark, data_folder(name), job="test")
+        path = str(tmp_path / name)
+        published = transactions.fact_with_misses(m.lines, m.dimension_detail, m.dimension_rows)
+        published.write.partitionBy("matched").parquet(path)
+        written = spark.read.schema(published.schema).parquet(path)
+        got = transactions.coverage_from_fact_with_misses(written, m.dimension_detail).collect()[0]
+        expect = m.coverage().collect()[0]
+        assert tuple(got) == pytest.approx(tuple(expect)), name
+        fact = written.where(F.col("matched")).select(*transactions.SALES_FACT_COLUMNS)
+        assert fact.count() == m.fact.count()
