@@ -166,3 +166,30 @@ def unit_price_percentiles_approx(fact: DataFrame, settings: Settings = DEFAULT)
         )
         .select("channel", "origin", "n", F.col("__p")[0].alias("p50"), F.col("__p")[1].alias("p90"))
     )
+
+
+def unit_weight_outliers(fact_detail: DataFrame, factor: float = 4.0, settings: Settings = DEFAULT) -> DataFrame:
+    """SKUs whose typical price per pound is far from their family's, a sign of a misread weight.
+
+    A unit weight decoded wrongly (2.5 oz read as 2.5 lb, a missed four-pack)
+    moves a SKU's price per pound by the same factor.  For every SKU with
+    priced sales, the approximate median price per pound is compared with the
+    approximate median of its whole family (same prefix); ``suspect`` marks a
+    ratio of at least ``factor`` either way.  Medians are approximate
+    (bounded memory per group, merged across tasks).
+    """
+    priced = fact_detail.where(F.col("unit_price").isNotNull())
+    accuracy = settings.percentile_accuracy
+    per_sku = priced.groupBy("sku", "sku_index", "documented", "unit_lbs").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.percentile_approx("unit_price", 0.5, accuracy).alias("sku_price"),
+    )
+    per_family = priced.groupBy("sku_index").agg(
+        F.percentile_approx("unit_price", 0.5, accuracy).alias("family_price")
+    )
+    ratio = F.try_divide(F.col("sku_price"), F.col("family_price"))
+    suspect = (ratio >= factor) | (ratio <= 1.0 / factor)
+    return per_sku.join(per_family, "sku_index").select(
+        "sku", "sku_index", "documented", "unit_lbs", "lines", "sku_price", "family_price",
+        ratio.alias("ratio"), F.coalesce(suspect, F.lit(False)).alias("suspect"),
+    )

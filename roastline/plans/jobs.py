@@ -152,6 +152,11 @@ def undocumented_family_sales(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.undocumented_family_sales(m.fact_detail, m.dimension_detail, m.families)
 
 
+def unit_weight_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs whose price per pound is far from their family's: likely misread unit weights."""
+    return rollups.unit_weight_outliers(_model(spark, folder, "unit_weight_outliers").fact_detail)
+
+
 # Dashboards -------------------------------------------------------------------
 
 

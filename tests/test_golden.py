@@ -157,3 +157,21 @@ def test_golden_from_spreadsheet_csv_exports(spark, tmp_path):
     assert weights["CBHSEP4.08.WB"] == 2.0 and weights["CBCRI.25.GR"] == 2.5
     series = [r["customers"] for r in model.series.orderBy("month_end").collect()]
     assert series == [1, 1, 3]
+
+
+def test_unit_weight_outliers_flags_a_misread_size(spark, tmp_path):
+    from golden import TRANSACTIONS
+
+    # The 2.5 oz grind of the Costa Rica family is weighed as 2.5 lb (its family's first name says lb),
+    # so priced like an ounce bag it shows a price per pound far below the family's.
+    extra = [
+        (20, "2015-02-01", "CBCRI.25.WB", 1.0, 30.0, 30.0, "Wholesale", "Cafe", 10),
+        (21, "2015-02-02", "CBCRI.25.WB", 1.0, 30.0, 30.0, "Wholesale", "Cafe", 10),
+        (22, "2015-02-03", "CBCRI.25.GR", 1.0, 2.0, 2.0, "DTC", None, None),
+    ]
+    folder = write_tables(spark, str(tmp_path), {"transaction_lines": TRANSACTIONS + extra})
+    rows = {r["sku"]: r for r in jobs.unit_weight_outliers(spark, folder).collect()}
+    assert rows["CBCRI.25.GR"]["suspect"] is True
+    assert rows["CBCRI.25.GR"]["ratio"] == pytest.approx(0.8 / 12)
+    assert rows["CBCRI.25.WB"]["suspect"] is False
+    assert rows["CBKEN.12.WB"]["suspect"] is False
