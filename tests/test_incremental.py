@@ -157,3 +157,29 @@ def test_sales_fact_stream_with_salted_dimension_join(spark, small, tmp_path):
     got = spark.read.parquet(out)
     expect = SalesModel(spark, small, job="test").fact
     assert_same_rows(got.columns, rows_of(got), expect.columns, rows_of(expect), "salted stream")
+
+
+def test_export_reader_orders_several_files_by_path_then_line(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "b.csv").write_text("sku,item_name\nB1,x\nB2,y\n", encoding="utf-8")
+    (folder / "a.csv").write_text("sku,item_name\nA1,x\nA2,NA\nA3,z\n", encoding="utf-8")
+    rows = sorted((r["row_ord"], r["sku"], r["item_name"]) for r in csv.read_export(spark, str(folder)).collect())
+    assert [r[1] for r in rows] == ["A1", "A2", "A3", "B1", "B2"]
+    assert [r[0] for r in rows] == [1, 2, 3, 4, 5]
+    assert rows[1][2] is None  # a missing-value token becomes null
+
+
+def test_versioned_table_ignores_a_version_left_uncommitted(spark, tmp_path):
+    from roastline.sources.versioned import VersionedTable
+
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    assert table.latest_version() is None and table.read() is None
+    table.commit(spark.createDataFrame([(1,)], "x int"), 0)
+    # A run that stopped after writing version 1 but before committing it.
+    spark.createDataFrame([(99,)], "x int").write.parquet(table.version_path(1))
+    assert table.latest_version() == 0
+    assert [r["x"] for r in table.read().collect()] == [1]
+    table.commit(spark.createDataFrame([(2,)], "x int"), 1)
+    assert table.latest_version() == 1
+    assert [r["x"] for r in table.read().collect()] == [2]
