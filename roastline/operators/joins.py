@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roastline.config import DEFAULT, Settings
 
 SALT = "__salt"
+HOT = "__hot"
 
 
 def checked_broadcast_join(
@@ -61,9 +62,6 @@ def checked_broadcast_join(
     return salted_large.join(salted_small, [*keys, SALT], how).drop(SALT)
 
 
-HOT = "__hot"
-
-
 def hot_keys(large: DataFrame, keys: list[str], settings: Settings = DEFAULT) -> DataFrame:
     """Keys estimated, from a sample of the key columns only, to hold more than ``hot_key_rows`` rows.
 
