@@ -93,22 +93,26 @@ def parse_created_at(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.parse_created_at(tables.read_transactions(spark, folder))
 
 
-def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the sales fact, publish it as a table with its join coverage, and return it.
+def _publish_fact(m: SalesModel) -> DataFrame:
+    """Write the sales fact and its join coverage under the run folder; return the written fact.
 
     The lines are scanned once: matched and unmatched lines are written
     together, partitioned by ``matched``; the fact is the matched partition
     and the coverage is counted from the written table.
     """
-    m = _model(spark, folder, "sales_fact")
     path = m.workspace.path("sales_fact")
     published = transactions.fact_with_misses(m.lines, m.dimension_detail, m.dimension_rows, m.settings)
     published.write.mode("overwrite").partitionBy("matched").parquet(path)
-    written = spark.read.schema(published.schema).parquet(path)
+    written = m.spark.read.schema(published.schema).parquet(path)
     m.workspace.stage(transactions.coverage_from_fact_with_misses(written, m.dimension_detail), "join_coverage")
     return written.where(F.col("matched")).select(*transactions.SALES_FACT_COLUMNS)
 
 
+def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the sales fact, publish it as a table with its join coverage, and return it."""
+    return _publish_fact(_model(spark, folder, "sales_fact"))
+
+
 def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned in-window lines that found a weighted SKU in the dimension."""
     return _model(spark, folder, "join_coverage").coverage()
@@ -182,6 +186,8 @@ def channel_dashboards(spark: SparkSession, folder: str) -> DataFrame:
     file is then written from the staged rows (only b2c carries ``source``).
     """
     m = _model(spark, folder, "channel_dashboards")
+    # Coverage reads only the SKU, quantity and time columns, which is cheaper
+    # than writing the whole fact just to count from it.
     m.workspace.stage(m.coverage(), "join_coverage")
     rolled = m.workspace.stage(m.dashboards(), "rollups")
     for channel in ("b2c", "b2b", "retail"):
