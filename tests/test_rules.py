@@ -291,3 +291,21 @@ def test_coverage_from_published_fact_equals_direct_coverage(spark, tmp_path):
         assert tuple(got) == pytest.approx(tuple(expect)), name
         fact = written.where(F.col("matched")).select(*transactions.SALES_FACT_COLUMNS)
         assert fact.count() == m.fact.count()
+
+
+def test_strict_size_codes_fail_on_unknown_codes(spark):
+    from roastline.functions import decode_unit_weight
+
+    df = spark.createDataFrame([("12", "x"), ("99", "y")], "code string, name string")
+    lenient = [r["w"] for r in df.select(decode_unit_weight(F.col("code"), F.col("name")).alias("w")).collect()]
+    assert lenient == [0.75, None]
+    strict = df.select(decode_unit_weight(F.col("code"), F.col("name"), strict=True).alias("w"))
+    with pytest.raises(Exception, match="unknown size code: 99"):
+        strict.collect()
+
+
+def test_unknown_channel_name_is_rejected():
+    from roastline.functions import in_channel
+
+    with pytest.raises(ValueError):
+        in_channel("wholesale", F.col("source"), F.col("unit_type"))
