@@ -107,13 +107,21 @@ def decide(gram: np.ndarray, whole: np.ndarray, doc: np.ndarray, twice: np.ndarr
 
 
 def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
-    """How many bytes, up to ``length``, the suffixes at ``a`` and ``b`` share, by binary search over prefix hashes."""
-    low, high = np.zeros(len(a), np.int64), np.full(len(a), length, np.int64)
+    """How many bytes, up to ``length``, the suffixes at ``a`` and ``b`` share.
+
+    The whole length is tried first, and where it differs a binary search over
+    prefix hashes finds the place.
+    """
+    shared = np.full(len(a), length, np.int64)
+    live = np.flatnonzero(hashes.of(a, a + length) != hashes.of(b, b + length))
+    a, b = a[live], b[live]
+    low, high = np.zeros(len(a), np.int64), np.full(len(a), length - 1, np.int64)
     while (low < high).any():
         middle = (low + high + 1) // 2
         same = hashes.of(a, a + middle) == hashes.of(b, b + middle)
         low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
-    return low
+    shared[live] = low
+    return shared
 
 
 def sort_suffixes(text: np.ndarray, starts: np.ndarray, group: np.ndarray, length: int) -> np.ndarray:
@@ -161,10 +169,8 @@ def repeated_starts(texts: list[bytes], gram: np.ndarray, length: int) -> np.nda
     windows = sizes - length + 1
     base = np.cumsum(sizes) - sizes
     starts = np.repeat(base - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
-    # Windows of one gram that begin with other bytes can't be equal; telling them apart first keeps the groups small.
-    head = np.zeros(len(starts), np.uint64)
-    for i in range(8):
-        head = head << np.uint64(8) | text[starts + i]
+    # Windows whose first halves differ can't be equal; telling them apart by hash keeps the groups small.
+    head = PrefixHashes(text).of(starts, starts + length // 2)
     _, group = np.unique((np.repeat(gram.view(np.uint64), windows) * _MIX ^ head) * _MIX, return_inverse=True)
     order = sort_suffixes(text, starts, group, length)
     a, b = starts[order[:-1]], starts[order[1:]]
