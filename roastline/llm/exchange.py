@@ -22,7 +22,7 @@ from roastline.sources.storage import Workspace
 
 SLICE_BYTES = 2 << 20
 #: Text bytes per bucket of keys.
-BUCKET_BYTES = 32 << 20
+BUCKET_BYTES = 8 << 20
 
 
 def store_slices(docs: DataFrame, text: str, doc_id: str, space: Workspace, slice_bytes: int = SLICE_BYTES) -> tuple[DataFrame, int]:
@@ -43,7 +43,7 @@ def store_slices(docs: DataFrame, text: str, doc_id: str, space: Workspace, slic
     name = f"slices_{uuid.uuid4().hex}"
     parts = int(session.conf.get("spark.sql.shuffle.partitions"))
     numbered = given.mapInArrow(number, "slice long, doc_id long, text binary")
-    numbered.write.bucketBy(parts, "slice").option("path", space.path("slices")).saveAsTable(name)
+    numbered.write.bucketBy(parts, "slice").option("compression", "zstd").option("path", space.path("slices")).saveAsTable(name)
     stored = session.table(name)
     size = stored.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     return stored, size // BUCKET_BYTES + 1

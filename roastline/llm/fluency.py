@@ -38,6 +38,17 @@ def n_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, pairs, sizes
 
 
+def keys_and_counts(hashes: np.ndarray, buckets: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """Per bucket the distinct hashes, repeated ones first, and the counts of these; and each hash's place among all of them."""
+    keys, places, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+    bucket, ends = split_keys(keys, buckets)
+    order = bucket[np.lexsort((counts[bucket] == 1, np.repeat(np.arange(buckets), np.diff([0, *ends]))))]
+    rank = np.empty(len(keys), np.int64)
+    rank[order] = np.arange(len(keys))
+    rows = np.split(order, ends[:-1])
+    return [keys[r] for r in rows], [counts[r][counts[r] > 1] for r in rows], rank[places]
+
+
 def score_fluency(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id``, ``n_words``, ``log_score`` and ``mean_score`` of each whole text.
 
@@ -52,25 +63,23 @@ def score_fluency(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -
         words, pairs, _ = n_grams(texts_of(table)[1])
         out: dict[str, list] = {"asker": [], "kind": [], "bucket": [], "keys": [], "counts": []}
         for kind, given in enumerate((words, pairs[pairs != 0])):
-            keys, counts = np.unique(given, return_counts=True)
-            order, ends = split_keys(keys, buckets)
-            for bucket, (start, end) in enumerate(zip([0, *ends], ends)):
-                if end > start:
-                    row = order[start:end]
-                    for name, value in zip(out, (table["slice"][0].as_py(), kind, bucket, keys[row].view(np.int64), counts[row])):
+            for bucket, (keys, counts) in enumerate(zip(*keys_and_counts(given, buckets)[:2])):
+                if len(keys):
+                    for name, value in zip(out, (table["slice"][0].as_py(), kind, bucket, keys.view(np.int64), counts)):
                         out[name].append(value)
         types = (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()))
         return pa.table({name: pa.array(values, kind) for (name, values), kind in zip(out.items(), types)})
 
     def count(table: pa.Table) -> pa.Table:
         keys = table["keys"].combine_chunks().flatten().to_numpy()
-        counts = table["counts"].combine_chunks().flatten().to_numpy()
+        # Keys that a slice has once come last and without a count.
+        counts = np.concatenate([np.append(c.as_py(), np.ones(len(k) - len(c))) for k, c in zip(table["keys"], table["counts"])]).astype(np.int64)
         kinds = np.repeat(table["kind"].to_numpy(), np.diff(ends := np.cumsum([0, *map(len, table["keys"])])))
         order = np.lexsort((kinds, keys))
         new = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]) != 0) if len(keys) else order
         new = np.union1d(new, np.flatnonzero(np.diff(kinds[order], prepend=-1)))
         totals = np.zeros(len(keys), np.int64)
-        totals[order] = np.repeat(np.add.reduceat(counts[order].astype(np.int64), new), np.diff([*new, len(keys)]))
+        totals[order] = np.repeat(np.add.reduceat(counts[order], new), np.diff([*new, len(keys)]))
         words = [int(counts[a:b].sum()) if kind == 0 else 0 for a, b, kind in zip(ends, ends[1:], table["kind"].to_pylist())]
         answer = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(totals))
         return pa.table({"asker": table["asker"], "kind": table["kind"], "bucket": table["bucket"], "totals": answer, "words": pa.array(words, pa.int64())})
@@ -88,11 +97,9 @@ def score_fluency(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -
         of_word, of_pair = np.zeros(len(words)), np.zeros(len(words))
         inner, done = np.flatnonzero(pairs), 0
         for given, target, at in ((words, of_word, slice(None)), (pairs[inner], of_pair, inner)):
-            keys, places = np.unique(given, return_inverse=True)
-            found = np.zeros(len(keys))
-            found[split_keys(keys, buckets)[0]] = totals[done : done + len(keys)]
-            target[at] = found[places]
-            done += len(keys)
+            places = keys_and_counts(given, buckets)[2]
+            target[at] = totals[done + places]
+            done += places.max(initial=-1) + 1
         before = np.roll(of_word, 1)
         scores = np.log(np.where(of_pair > 1, of_pair / np.maximum(before, 1), BACKOFF * of_word / all_words))
         ends = np.cumsum(sizes)
