@@ -27,22 +27,21 @@ def gap_filled_monthly_sum(rows: DataFrame, ts: str, value: str, keys: list[str]
     sum and zero lines.
     """
     keys = keys or []
-    monthly = rows.groupBy(*keys, month_end(F.col(ts)).alias("month_end")).agg(
+    monthly = rows.groupBy(*keys, month_end(F.col(ts)).alias("__month")).agg(
         F.sum(value).alias("__sum"), F.count(F.lit(1)).alias("__lines")
     )
-    bounds = monthly.groupBy(*keys).agg(F.min("month_end").alias("__first"), F.max("month_end").alias("__last"))
-    calendar = bounds.select(
-        *keys,
-        F.explode(F.sequence(F.trunc("__first", "month"), F.trunc("__last", "month"), F.expr("interval 1 month"))).alias(
-            "__start"
-        ),
-    ).select(*keys, F.last_day("__start").alias("month_end"))
-    filled = calendar.join(monthly, [*keys, "month_end"], "left")
+    # Each month also stands for the empty months up to the next one present.
+    first = F.trunc("__month", "month")
+    following = F.lead("__month").over(Window.partitionBy(*keys).orderBy("__month"))
+    last = F.coalesce(F.add_months(F.trunc(following, "month"), -1), first)
+    filled = monthly.where(F.col("__month").isNotNull()).select("*", F.sequence(first, last, F.expr("interval 1 month")).alias("__starts"))
+    filled = filled.select("*", F.explode("__starts").alias("__start"))
+    present = F.col("__start") == first
     return filled.select(
         *keys,
-        "month_end",
-        F.coalesce(F.col("__sum"), F.lit(0.0)).alias(value),
-        F.coalesce(F.col("__lines"), F.lit(0)).cast("bigint").alias("lines"),
+        F.last_day("__start").alias("month_end"),
+        F.when(present & F.col("__sum").isNotNull(), F.col("__sum")).otherwise(0.0).alias(value),
+        F.when(present, F.col("__lines")).otherwise(0).cast("bigint").alias("lines"),
     )
 
 

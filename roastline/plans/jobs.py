@@ -97,10 +97,10 @@ def _publish_fact(m: SalesModel) -> DataFrame:
     """Write the sales fact and its join coverage under the run folder; return the written fact.
 
     The lines are scanned once: matched and unmatched lines are written
-    together, partitioned by ``matched``; the fact is the matched partition
-    and the coverage is counted from the written table.
+    together as ``sales_lines``, partitioned by ``matched``; the fact is the
+    folder ``matched=true`` and the coverage is counted from the written table.
     """
-    path = m.workspace.path("sales_fact")
+    path = m.workspace.path("sales_lines")
     published = transactions.fact_with_misses(m.lines, m.dimension_detail, m.dimension_rows, m.settings)
     published.write.mode("overwrite").partitionBy("matched").parquet(path)
     written = m.spark.read.schema(published.schema).parquet(path)
@@ -308,7 +308,7 @@ def channel_trend_forecast(spark: SparkSession, folder: str, year: int = DEFAULT
 def origin_trend_fits(spark: SparkSession, folder: str) -> DataFrame:
     """Linear trend of monthly wholesale pounds per origin."""
     m = _model(spark, folder, "origin_trend_fits")
-    return forecast.origin_trend_fits(m.fact, m.series)
+    return forecast.origin_trend_fits(m.fact, timeseries.monthly_b2b_lbs(m.fact))
 
 
 def origin_seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -318,8 +318,9 @@ def origin_seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
     nothing), so a coffee that sells only in winter shows zero summers.
     """
     m = _model(spark, folder, "origin_seasonal_profile")
-    first = m.series.agg(F.min("month_end")).scalar()
-    last = m.series.agg(F.max("month_end")).scalar()
+    months = timeseries.monthly_b2b_lbs(m.fact)
+    first = months.agg(F.min("month_end")).scalar()
+    last = months.agg(F.max("month_end")).scalar()
     monthly = forecast.origin_monthly_b2b(m.fact, first, last)
     return timeseries.seasonal_profile(monthly, "lbs", ["origin"])
 

@@ -22,11 +22,15 @@ from roastline.streaming import first_rows
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream the Parquet file ``<folder>/<name>.parquet`` (a file source watches a folder, so filter by name)."""
+    """Stream the table ``<folder>/<name>.parquet``, whether it is one file or a folder of part files.
+
+    A file source takes a plain path for a folder; written as a pattern, the
+    same path also matches a single file.
+    """
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def _run(writer, available_now: bool = True):
