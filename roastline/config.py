@@ -69,14 +69,14 @@ class Settings:
     timestamp_formats: tuple = ()
     # Fail instead of leaving the weight null when a SKU has an unknown size code.
     strict_size_codes: bool = False
-    # Dimension tables up to this many rows are broadcast to the fact scan;
+    # Dimension tables up to this many bytes are broadcast to the fact scan;
     # larger ones go through a salted shuffle join.
-    broadcast_row_limit: int = 500_000
-    # Number of salt values spread over each hot SKU in the shuffle join, so one
-    # hot SKU is split over this many tasks.
+    broadcast_byte_limit: int = 128 << 20
+    # Number of salt values per SKU in the shuffle join, so one hot SKU is split
+    # over this many tasks.
     join_salt_buckets: int = 32
-    # Fraction of key values sampled to find hot join keys.
-    hot_key_sample_fraction: float = 0.01
+    # SKU lines per block of the stored dimension; a refresh rewrites whole blocks.
+    refresh_block_rows: int = 100_000
     # A join key with more rows than this is joined by broadcast instead of by shuffle.
     hot_key_rows: int = 1_000_000
     # Rows per bucket of the bucketed log-order lag.

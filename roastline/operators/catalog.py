@@ -21,22 +21,28 @@ DOCUMENTED_CATALOG_COLUMNS = [
     "roast_level", "type", "blend", "cost", "geisha", "microlot",
 ]
 
+# Columns taken from each spreadsheet, besides the subclass that joins them.
+HEADER_COLUMNS = ["category", "class", "sub_name"]
+DETAIL_COLUMNS = ["origin", "roast_level", "type", "cost"]
+
 
 def joined_catalog_rows(header: DataFrame, detail: DataFrame) -> DataFrame:
     """Header lines left-joined to detail lines on exact subclass text, with their key.
 
     Header lines without a subclass are dropped; keys are compared with SQL
-    equality, so a null never matches a null.
+    equality, so a null never matches a null.  A column that its own
+    spreadsheet lacks is taken from the other one.
     """
-    h = header.where(F.col("subclass").isNotNull()).select(
-        F.col("row_ord").alias("header_row"), "category", "class", "subclass", "sub_name"
-    )
+    in_header = [c for c in HEADER_COLUMNS if c in header.columns]
+    in_header += [c for c in DETAIL_COLUMNS if c not in detail.columns]
+    in_detail = [c for c in [*HEADER_COLUMNS, *DETAIL_COLUMNS] if c not in in_header]
+    h = header.where(F.col("subclass").isNotNull()).select(F.col("row_ord").alias("header_row"), "subclass", *in_header)
     d = detail.where(F.col("subclass").isNotNull()).select(
-        F.col("row_ord").alias("detail_row"),
-        F.col("subclass").alias("detail_subclass"),
-        "origin", "roast_level", "type", "cost",
+        F.col("row_ord").alias("detail_row"), F.col("subclass").alias("detail_subclass"), *in_detail
+    )
+    joined = h.join(d, h.subclass == d.detail_subclass, "left").select(
+        "header_row", "subclass", *HEADER_COLUMNS, "detail_row", *DETAIL_COLUMNS
     )
-    joined = h.join(d, h.subclass == d.detail_subclass, "left").drop("detail_subclass")
     key = F.concat(strip_key(F.col("category")), strip_key(F.col("class")), strip_key(F.col("subclass")))
     return joined.withColumn("sku_index", key).where(F.col("sku_index").isNotNull())
 

@@ -136,43 +136,71 @@ def channel_trend_forecast(fits: DataFrame, year: int) -> DataFrame:
     )
 
 
-def origin_monthly_b2b(fact: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Wholesale pounds per origin for every month from ``first`` to ``last`` (zero where none).
+def b2b_lbs_by_origin(fact: DataFrame) -> DataFrame:
+    """Wholesale pounds per origin and month with sales."""
+    b2b = fact.where(in_channel("b2b", F.col("source"), F.col("unit_type")))
+    return b2b.groupBy("origin", month_end(F.col("created_at")).alias("month_end")).agg(F.sum("lbs").alias("lbs"))
 
-    ``x`` numbers the months from ``first``.  The calendar is generated per
-    origin (origins x months rows), not joined from a cross product.
+
+def origin_monthly_b2b(monthly: DataFrame) -> DataFrame:
+    """Wholesale pounds per origin for every month of the wholesale sales (zero where none).
+
+    ``monthly`` is the result of :func:`b2b_lbs_by_origin`.  ``x`` numbers the
+    months.  Each origin's few dozen months are held in a map, from which the
+    calendar is filled.
     """
-    b2b = fact.where(in_channel("b2b", F.col("source"), F.col("unit_type")) & F.col("origin").isNotNull())
-    monthly = b2b.groupBy("origin", month_end(F.col("created_at")).alias("month_end")).agg(F.sum("lbs").alias("__lbs"))
-    origins = monthly.select("origin").distinct()
-    calendar = origins.select(
-        "origin",
-        F.explode(F.sequence(F.trunc(first, "month"), F.trunc(last, "month"), F.expr("interval 1 month"))).alias("__m"),
-    ).select("origin", F.last_day("__m").alias("month_end"))
-    return calendar.join(monthly, ["origin", "month_end"], "left").select(
+    first = monthly.agg(F.trunc(F.min("month_end"), "month")).scalar()
+    last = monthly.agg(F.trunc(F.max("month_end"), "month")).scalar()
+    origins = monthly.where(F.col("origin").isNotNull()).groupBy("origin").agg(
+        F.map_from_entries(F.collect_list(F.struct("month_end", "lbs"))).alias("__sold")
+    )
+    calendar = origins.select("*", F.posexplode(F.sequence(first, last, F.expr("interval 1 month"))).alias("__i", "__start"))
+    return calendar.select(
         "origin",
-        "month_end",
-        ((F.year("month_end") - F.year(first)) * 12 + F.month("month_end") - F.month(first) + 1).alias("x"),
-        F.coalesce(F.col("__lbs"), F.lit(0.0)).alias("lbs"),
+        F.last_day("__start").alias("month_end"),
+        (F.col("__i") + 1).alias("x"),
+        F.coalesce(F.try_element_at("__sold", F.last_day("__start")), F.lit(0.0)).alias("lbs"),
     )
 
 
-def origin_trend_fits(fact: DataFrame, b2b_months: DataFrame) -> DataFrame:
+def origin_trend_fits(monthly: DataFrame) -> DataFrame:
     """Linear trend of monthly wholesale pounds per origin over the shared wholesale months.
 
     Every origin is measured on all months of the wholesale series (zero where
     it sold nothing), numbered from the first wholesale month.
     """
-    first = b2b_months.agg(F.min("month_end")).scalar()
-    last = b2b_months.agg(F.max("month_end")).scalar()
-    filled = origin_monthly_b2b(fact, first, last)
-    stats = filled.groupBy("origin").agg(
+    stats = origin_monthly_b2b(monthly).groupBy("origin").agg(
         F.sum("lbs").alias("lbs"),
         *ols_aggregates(F.col("x").cast("double"), F.col("lbs")),
     )
     return stats.select("origin", "lbs", *ols_results())
 
 
+def green_purchase_plan(monthly: DataFrame, forecast: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The wholesale forecast split over origins by their share of the season, and priced.
+
+    ``monthly`` is the result of :func:`b2b_lbs_by_origin`.  An origin's share
+    of a month of the year is its part of all pounds sold in that month, all
+    years together; its price is the mean cost of its coffees in the catalog.
+    """
+    per_month = monthly.where(F.col("origin").isNotNull()).groupBy("origin", F.month("month_end").alias("month_number")).agg(
+        F.sum("lbs").alias("lbs")
+    )
+    sold = per_month.groupBy("origin").agg(F.map_from_entries(F.collect_list(F.struct("month_number", "lbs"))).alias("sold"))
+    months = sold.select("*", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_number")).select(
+        "month_number", "origin", F.coalesce(F.try_element_at("sold", F.col("month_number")), F.lit(0.0)).alias("lbs")
+    )
+    total = F.sum("lbs").over(Window.partitionBy("month_number"))
+    shares = months.select("month_number", "origin", F.when(total > 0, F.col("lbs") / total).alias("share"))
+    costs = catalog.groupBy("origin").agg(F.avg("cost").alias("cost_per_lb"))
+    planned = shares.join(forecast.select("month_number", "monthly_sales_forecast"), "month_number", "left").join(costs, "origin", "left")
+    lbs = F.col("monthly_sales_forecast") * F.col("share")
+    return planned.select(
+        "month_number", "origin", "share", lbs.alias("planned_lbs"), "cost_per_lb",
+        (lbs * F.col("cost_per_lb")).alias("planned_cost"),
+    )
+
+
 def channel_trend_backtest(channel_monthly: DataFrame, min_train: int = 12) -> DataFrame:
     """Refit each channel's trend on its first k months and predict month k + 1.
 

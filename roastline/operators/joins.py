@@ -2,21 +2,29 @@
 
 Sales are heavily skewed: one house-blend SKU can carry a large share of all
 lines.  A plain shuffle join would send that SKU to one task.  The dimension
-side is therefore broadcast when its row count, checked on the written copy,
-is under a limit; beyond the limit the hot keys, found from a sample of the
-key column, are salted so their lines spread over several tasks, and only
-their dimension rows are copied to each salt value.
+side is therefore broadcast when its measured size is under a limit; beyond
+the limit every key is split over several salt values, so that no task gets
+all lines of one SKU.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from roastline.config import DEFAULT, Settings
 
 SALT = "__salt"
-HOT = "__hot"
+
+
+def table_bytes(df: DataFrame) -> int:
+    """Size of ``df`` in memory: its text, and eight bytes for every field."""
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    row = F.lit(8 * len(df.columns)).cast("bigint")
+    for name in texts:
+        row = row + F.coalesce(F.octet_length(name), F.lit(0))
+    return df.agg(F.coalesce(F.sum(row), F.lit(0))).first()[0]
 
 
 def checked_broadcast_join(
@@ -25,62 +33,28 @@ def checked_broadcast_join(
     keys: list[str],
     how: str = "inner",
     *,
-    small_rows: int,
+    small_bytes: int,
     spread: list[Column] | None = None,
     settings: Settings = DEFAULT,
 ) -> DataFrame:
     """Join ``large`` to ``small`` on ``keys``, broadcasting ``small`` only when it is small.
 
-    ``small_rows`` is the measured row count of ``small``.  When it exceeds the
-    broadcast limit the join is a shuffle join, with hot keys salted: keys
-    found in a sample of ``large``'s key columns to hold more than
-    ``hot_key_rows`` rows get a salt drawn from ``spread`` (columns that vary
-    between rows with the same key), and only their rows of ``small`` are
-    repeated once per salt value.  Cold keys keep salt 0.
+    ``small_bytes`` is the size of ``small`` from :func:`table_bytes`.  When it
+    exceeds the broadcast limit, each row of ``large`` gets a salt drawn from
+    ``spread`` (columns that vary between rows with the same key), and the
+    rows of ``small`` are repeated once per salt value.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
-    if small_rows <= settings.broadcast_row_limit:
+    if small_bytes <= settings.broadcast_byte_limit:
         return large.join(F.broadcast(small), keys, how)
     buckets = settings.join_salt_buckets
     salt_source = spread if spread else [F.monotonically_increasing_id()]
-    if large.isStreaming:
-        # A micro-batch cannot be sampled ahead of time: salt every key.
-        salted_large = large.withColumn(SALT, F.pmod(F.xxhash64(*salt_source), F.lit(buckets)))
-        salted_small = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")))
-        return salted_large.join(salted_small, [*keys, SALT], how).drop(SALT)
-    hot = hot_keys(large, keys, settings)
-    flagged_large = large.join(F.broadcast(hot), keys, "left")
-    salted_large = flagged_large.withColumn(
-        SALT, F.when(F.col(HOT).isNotNull(), F.pmod(F.xxhash64(*salt_source), F.lit(buckets))).otherwise(F.lit(0))
-    ).drop(HOT)
-    flagged_small = small.join(F.broadcast(hot), keys, "left")
-    all_salts = F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")
-    salted_small = flagged_small.withColumn(
-        SALT, F.explode(F.when(F.col(HOT).isNotNull(), all_salts).otherwise(F.array(F.lit(0).cast("bigint"))))
-    ).drop(HOT)
+    salted_large = large.withColumn(SALT, F.pmod(F.xxhash64(*salt_source), F.lit(buckets)))
+    salted_small = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")))
     return salted_large.join(salted_small, [*keys, SALT], how).drop(SALT)
 
 
-def hot_keys(large: DataFrame, keys: list[str], settings: Settings = DEFAULT) -> DataFrame:
-    """Keys estimated, from a sample of the key columns only, to hold more than ``hot_key_rows`` rows.
-
-    At most (rows of ``large``) / ``hot_key_rows`` keys can qualify, and the
-    broadcast set is bounded by the broadcast limit.  A key the sample misses
-    is still joined correctly and split at run time by adaptive execution's
-    skew-join handling.
-    """
-    fraction = settings.hot_key_sample_fraction
-    sampled = large.select(*keys)
-    if fraction < 1.0:
-        sampled = sampled.sample(fraction=fraction, seed=17)
-    estimate = F.count(F.lit(1)) / F.lit(fraction)
-    hot = sampled.groupBy(*keys).agg(estimate.alias("__rows")).where(F.col("__rows") > settings.hot_key_rows)
-    # Only which keys get salted is bounded here; every row is still joined.
-    hot = hot.orderBy(F.col("__rows").desc()).limit(settings.broadcast_row_limit)
-    return hot.select(*keys, F.lit(True).alias(HOT))
-
-
 def hot_key_left_join(
     large: DataFrame,
     per_key: DataFrame,
@@ -88,25 +62,26 @@ def hot_key_left_join(
     rows_col: str,
     *,
     hot_rows: int,
+    max_hot_keys: int = 100_000,
 ) -> DataFrame:
     """Left-join ``large`` to ``per_key`` (one row per key, with its row count in ``large``).
 
-    Keys holding more than ``hot_rows`` rows are joined by broadcast: there
-    are at most (rows of ``large``) / ``hot_rows`` of them, which the count
-    confirms.  All other keys go through an ordinary shuffle join, where no
-    task receives more than ``hot_rows`` rows of one key.  Rows with a null
-    key match nothing and skip the join, so they never pile up in one task.
+    Keys holding more than ``hot_rows`` rows are joined by broadcast.  The
+    threshold rises with the table, so that no more than ``max_hot_keys`` keys
+    can ever exceed it.  All other keys go through an ordinary shuffle join,
+    where each has a small share of the rows.  Rows with a null key match
+    nothing and skip the join, so they never pile up in one task.
     """
-    hot = per_key.where(F.col(rows_col) > hot_rows)
+    total = per_key.agg(F.coalesce(F.sum(rows_col), F.lit(0))).first()[0]
+    threshold = max(hot_rows, total // max_hot_keys)
+    hot = per_key.where(F.col(rows_col) > threshold)
     keys_only = hot.select(key)
-    # The hot table is small by construction; the count makes the bound explicit.
-    hot_count = keys_only.count()
     matched = large.where(F.col(key).isNotNull())
     without_key = large.where(F.col(key).isNull())
     extra = [c for c in per_key.columns if c != key]
     null_side = without_key.select("*", *[F.lit(None).cast(per_key.schema[c].dataType).alias(c) for c in extra])
-    if hot_count == 0:
+    if total <= threshold:
         return matched.join(per_key, key, "left").unionByName(null_side)
-    hot_side = matched.join(F.broadcast(keys_only), key, "left_semi").join(F.broadcast(hot), key, "left")
-    cold_side = matched.join(F.broadcast(keys_only), key, "left_anti").join(per_key.where(F.col(rows_col) <= hot_rows), key, "left")
+    hot_side = matched.join(F.broadcast(hot), key)
+    cold_side = matched.join(F.broadcast(keys_only), key, "left_anti").join(per_key.where(F.col(rows_col) <= threshold), key, "left")
     return hot_side.unionByName(cold_side).unionByName(null_side)

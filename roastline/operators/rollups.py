@@ -7,7 +7,7 @@ more shuffle than a cold one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roastline.config import CHANNELS, DEFAULT, Settings
@@ -62,6 +62,36 @@ def channel_dashboards(fact: DataFrame, settings: Settings = DEFAULT) -> DataFra
     return _rollup(rows, ["channel", *B2C_KEYS]).select(*DASHBOARD_COLUMNS)
 
 
+def dashboard_changes(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Groups whose values differ between two results of :func:`channel_dashboards`.
+
+    ``change`` is ``added`` or ``removed`` when only one result has the group,
+    and ``changed`` when pounds or price differ by more than ``tolerance``,
+    relative to the larger value or to one.
+    """
+    keys = ["channel", *B2C_KEYS]
+    values = F.struct("sales", "unit_price")
+    sides = before.select(*keys, values.alias("before")).unionByName(
+        after.select(*keys, values.alias("after")), allowMissingColumns=True
+    )
+    groups = sides.groupBy(*keys).agg(F.max("before").alias("before"), F.max("after").alias("after"))
+
+    def differs(name: str) -> Column:
+        a, b = F.col(f"before.{name}"), F.col(f"after.{name}")
+        return F.abs(a - b) > tolerance * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+
+    change = (
+        F.when(F.col("before").isNull(), "added")
+        .when(F.col("after").isNull(), "removed")
+        .when(differs("sales") | differs("unit_price"), "changed")
+    )
+    return groups.withColumn("change", change).where(F.col("change").isNotNull()).select(
+        *keys, "change",
+        F.col("before.sales").alias("sales_before"), F.col("after.sales").alias("sales_after"),
+        F.col("before.unit_price").alias("unit_price_before"), F.col("after.unit_price").alias("unit_price_after"),
+    )
+
+
 def channel_row_counts(fact: DataFrame) -> DataFrame:
     """Fact rows per channel; all three channels appear, zero when empty."""
     counts = with_channel(fact).groupBy("channel").count()
@@ -169,27 +199,21 @@ def unit_price_percentiles_approx(fact: DataFrame, settings: Settings = DEFAULT)
 
 
 def unit_weight_outliers(fact_detail: DataFrame, factor: float = 4.0, settings: Settings = DEFAULT) -> DataFrame:
-    """SKUs whose typical price per pound is far from their family's, a sign of a misread weight.
+    """SKUs whose price per pound is far from their siblings', a sign of a misread weight.
 
     A unit weight decoded wrongly (2.5 oz read as 2.5 lb, a missed four-pack)
-    moves a SKU's price per pound by the same factor.  For every SKU with
-    priced sales, the approximate median price per pound is compared with the
-    approximate median of its whole family (same prefix); ``suspect`` marks a
-    ratio of at least ``factor`` either way.  Medians are approximate
-    (bounded memory per group, merged across tasks).
+    moves a SKU's price per pound by the same factor.  The median price of
+    every SKU is compared with the median over the SKUs of its family, each
+    counted once however much it sells; SKUs at least ``factor`` off either
+    way are returned.  Medians are approximate (bounded memory per group).
     """
-    priced = fact_detail.where(F.col("unit_price").isNotNull())
     accuracy = settings.percentile_accuracy
-    per_sku = priced.groupBy("sku", "sku_index", "documented", "unit_lbs").agg(
+    per_sku = fact_detail.where(F.col("unit_price").isNotNull()).groupBy("sku", "sku_index", "documented", "unit_lbs").agg(
         F.count(F.lit(1)).alias("lines"),
         F.percentile_approx("unit_price", 0.5, accuracy).alias("sku_price"),
     )
-    per_family = priced.groupBy("sku_index").agg(
-        F.percentile_approx("unit_price", 0.5, accuracy).alias("family_price")
-    )
+    family = F.percentile_approx("sku_price", 0.5, accuracy).over(Window.partitionBy("sku_index"))
     ratio = F.try_divide(F.col("sku_price"), F.col("family_price"))
-    suspect = (ratio >= factor) | (ratio <= 1.0 / factor)
-    return per_sku.join(per_family, "sku_index").select(
-        "sku", "sku_index", "documented", "unit_lbs", "lines", "sku_price", "family_price",
-        ratio.alias("ratio"), F.coalesce(suspect, F.lit(False)).alias("suspect"),
-    )
+    return per_sku.withColumn("family_price", family).withColumn("ratio", ratio).where(
+        (F.col("ratio") >= factor) | (F.col("ratio") <= 1.0 / factor)
+    ).select("sku", "sku_index", "documented", "unit_lbs", "lines", "sku_price", "family_price", "ratio")

@@ -32,7 +32,7 @@ ATTRIBUTES = ["sub_name", "origin", "roast_level", "type", "blend", "cost", "gei
 SKU_DIMENSION_COLUMNS = ["row_ord", "sku", *ATTRIBUTES, "unit_lbs"]
 
 
-def resolve_sku_prefix(observed: DataFrame, catalog: DataFrame, catalog_rows: int, settings: Settings = DEFAULT) -> DataFrame:
+def resolve_sku_prefix(observed: DataFrame, catalog: DataFrame, catalog_bytes: int, settings: Settings = DEFAULT) -> DataFrame:
     """Catalog prefix of every observed SKU row.
 
     The prefix is the first five characters of the SKU unless a longer
@@ -51,7 +51,7 @@ def resolve_sku_prefix(observed: DataFrame, catalog: DataFrame, catalog_rows: in
         .agg(F.sort_array(F.collect_list(F.struct(-F.col("header_row"), F.col("sku_index")))).alias("__candidates"))
     )
     with_head = observed.withColumn("__head", F.substring("sku", 1, n))
-    matched = checked_broadcast_join(with_head, long_keys, ["__head"], "left", small_rows=catalog_rows, settings=settings)
+    matched = checked_broadcast_join(with_head, long_keys, ["__head"], "left", small_bytes=catalog_bytes, settings=settings)
     fitting = F.filter("__candidates", lambda c: F.startswith(F.col("sku"), c["sku_index"]))
     winner = F.try_element_at(fitting, F.lit(1))["sku_index"]
     resolved = matched.withColumn("sku_index", F.coalesce(winner, F.col("__head"))).drop("__head", "__candidates")
@@ -60,7 +60,7 @@ def resolve_sku_prefix(observed: DataFrame, catalog: DataFrame, catalog_rows: in
         F.col("sku_index_length").alias("__catalog_length"),
         F.col("origin").isNotNull().alias("documented"),
     )
-    out = checked_broadcast_join(resolved, keys, ["sku_index"], "left", small_rows=catalog_rows, settings=settings)
+    out = checked_broadcast_join(resolved, keys, ["sku_index"], "left", small_bytes=catalog_bytes, settings=settings)
     return out.withColumn("sku_index_length", F.coalesce("__catalog_length", F.lit(n))).withColumn(
         "documented", F.coalesce("documented", F.lit(False))
     ).drop("__catalog_length")
@@ -99,9 +99,9 @@ def undocumented_sku_inference(resolved: DataFrame, settings: Settings = DEFAULT
 def sku_dimension_detail(
     resolved: DataFrame,
     catalog: DataFrame,
-    catalog_rows: int,
+    catalog_bytes: int,
     families: DataFrame,
-    family_rows: int,
+    family_bytes: int,
     settings: Settings = DEFAULT,
 ) -> DataFrame:
     """Every observed SKU row with its attributes, unit weight and the facts behind them.
@@ -119,9 +119,9 @@ def sku_dimension_detail(
         F.col("origin").alias("__family_origin"),
         F.col("blend").alias("__family_blend"),
     )
-    rows = checked_broadcast_join(resolved, attrs, ["sku_index"], "left", small_rows=catalog_rows, settings=settings)
+    rows = checked_broadcast_join(resolved, attrs, ["sku_index"], "left", small_bytes=catalog_bytes, settings=settings)
     rows = checked_broadcast_join(
-        rows, fam, ["sku_index"], "left", small_rows=family_rows,
+        rows, fam, ["sku_index"], "left", small_bytes=family_bytes,
         spread=[F.col("row_ord")], settings=settings,
     )
     documented = F.col("documented")

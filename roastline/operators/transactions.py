@@ -26,6 +26,13 @@ SALES_FACT_COLUMNS = [
     *TRANSACTION_COLUMNS, "sub_name", "origin", "roast_level", "type", "blend", "cost",
     "geisha", "microlot", "unit_lbs", "lbs", "unit_price",
 ]
+FAMILY_COLUMNS = ["sku_index", "documented"]
+
+
+def other_columns(lines: DataFrame) -> list[Column]:
+    """Columns of an export that the analytics does not know; those named like a fact column are left out."""
+    known = {*SALES_FACT_COLUMNS, *FAMILY_COLUMNS}
+    return [F.col(f"`{c}`") for c in lines.columns if c not in known]
 
 
 def is_zero_quantity(quantity: Column) -> Column:
@@ -65,13 +72,14 @@ def dated_in_window(cleaned: DataFrame, settings: Settings = DEFAULT) -> DataFra
 def sales_fact_detail(
     lines: DataFrame,
     dimension: DataFrame,
-    dimension_rows: int,
+    dimension_bytes: int,
     settings: Settings = DEFAULT,
 ) -> DataFrame:
     """The sales fact with the dimension's ``sku_index`` and ``documented`` kept for reports.
 
     A line joins every dimension row with its exact SKU text and a unit weight;
-    a SKU listed twice in the dimension yields two fact rows.
+    a SKU listed twice in the dimension yields two fact rows.  Further columns
+    of the lines pass through unchanged, last.
     """
     dated = dated_in_window(clean_transactions(lines), settings)
     weighted = dimension.where(F.col("unit_lbs").isNotNull()).select(
@@ -79,7 +87,7 @@ def sales_fact_detail(
         "unit_lbs", "sku_index", "documented",
     )
     joined = checked_broadcast_join(
-        dated, weighted, ["sku"], "inner", small_rows=dimension_rows,
+        dated, weighted, ["sku"], "inner", small_bytes=dimension_bytes,
         spread=[F.col("line_id"), F.col("created_at")], settings=settings,
     )
     return joined.select(
@@ -87,12 +95,13 @@ def sales_fact_detail(
         "sub_name", "origin", "roast_level", "type", "blend", "cost", "geisha", "microlot", "unit_lbs",
         (F.col("unit_lbs") * F.col("quantity")).alias("lbs"),
         F.try_divide(F.col("price"), F.col("unit_lbs")).alias("unit_price"),
-        "sku_index", "documented",
+        *FAMILY_COLUMNS,
+        *other_columns(lines),
     )
 
 
 def sales_fact(detail: DataFrame) -> DataFrame:
-    return detail.select(*SALES_FACT_COLUMNS)
+    return detail.select(*SALES_FACT_COLUMNS, *other_columns(detail))
 
 
 def with_channel(fact: DataFrame) -> DataFrame:
@@ -129,47 +138,6 @@ def join_coverage(lines: DataFrame, dimension: DataFrame, settings: Settings = D
     return _coverage(_window_lines_per_sku(lines, settings), dimension)
 
 
-def fact_with_misses(
-    lines: DataFrame, dimension: DataFrame, dimension_rows: int, settings: Settings = DEFAULT
-) -> DataFrame:
-    """Cleaned in-window lines left-joined to the weighted dimension, flagged ``matched``.
-
-    Matched rows are exactly the sales fact; each unmatched line appears once
-    with null dimension columns.  Written once, partitioned by ``matched``,
-    it yields both the fact and its join coverage from a single scan of the
-    lines.
-    """
-    dated = dated_in_window(clean_transactions(lines), settings)
-    weighted = dimension.where(F.col("unit_lbs").isNotNull()).select(
-        "sku", "sub_name", "origin", "roast_level", "type", "blend", "cost", "geisha", "microlot", "unit_lbs",
-    )
-    joined = checked_broadcast_join(
-        dated, weighted, ["sku"], "left", small_rows=dimension_rows,
-        spread=[F.col("line_id"), F.col("created_at")], settings=settings,
-    )
-    return joined.select(
-        *TRANSACTION_COLUMNS,
-        "sub_name", "origin", "roast_level", "type", "blend", "cost", "geisha", "microlot", "unit_lbs",
-        (F.col("unit_lbs") * F.col("quantity")).alias("lbs"),
-        F.try_divide(F.col("price"), F.col("unit_lbs")).alias("unit_price"),
-        F.col("unit_lbs").isNotNull().alias("matched"),
-    )
-
-
-def coverage_from_fact_with_misses(published: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Join coverage from the output of :func:`fact_with_misses`, without rereading the lines.
-
-    A SKU's matched rows are its lines times its weighted dimension rows, so
-    the line count per SKU is recovered exactly from the per-SKU row counts.
-    """
-    weights = dimension_weights_per_sku(dimension)
-    per_sku = published.groupBy("sku").agg(
-        F.count_if(F.col("matched")).alias("__matched"), F.count_if(~F.col("matched")).alias("__missed")
-    ).join(weights.select("sku", F.col("weighted_rows").alias("__w")), "sku", "left")
-    lines = F.col("__missed") + F.when(F.col("__w") > 0, F.col("__matched") / F.col("__w")).otherwise(F.lit(0))
-    return _coverage(per_sku.select("sku", lines.cast("bigint").alias("lines")), dimension)
-
-
 def _coverage(per_sku: DataFrame, dimension: DataFrame) -> DataFrame:
     weights = dimension_weights_per_sku(dimension)
     joined = per_sku.join(weights, "sku", "left")
@@ -247,3 +215,43 @@ def transaction_quality_report(
     totals = wide.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_CHECKS])
     pairs = ", ".join(f"'{c}', `{c}`" for c in QUALITY_CHECKS)
     return totals.selectExpr(f"stack({len(QUALITY_CHECKS)}, {pairs}) as (`check`, `rows`)")
+
+
+def _loose_sku(sku: Column) -> Column:
+    """SKU text without letter case (A to Z), spaces, tabs, dots and dashes; null when nothing is left."""
+    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    return F.nullif(F.translate(sku, upper + " \t.-", upper.lower()), F.lit(""))
+
+
+def rejected_lines(lines: DataFrame, dimension: DataFrame, dimension_bytes: int, settings: Settings = DEFAULT) -> DataFrame:
+    """Lines that give no fact row, as exported, with the first reason that holds.
+
+    A line with an unknown SKU gets the one weighted SKU that differs from it
+    only in letter case, spaces, tabs, dots or dashes, if there is exactly one.
+    """
+    status = dimension.groupBy("sku").agg(F.max(F.col("unit_lbs").isNotNull()).alias("weighted"))
+    spread = [F.col("line_id"), F.col("created_at")]
+    rows = checked_broadcast_join(
+        lines.select(*TRANSACTION_COLUMNS), status, ["sku"], "left", small_bytes=dimension_bytes, spread=spread, settings=settings
+    )
+    ts = parse_timestamp(F.col("created_at"), settings.timestamp_formats)
+    reason = (
+        F.when(is_zero_quantity(F.col("quantity")), "zero_quantity")
+        .when(ts.isNull(), "bad_date")
+        .when(~in_window(ts, settings.window_start, settings.window_end), "outside_window")
+        .when(F.col("weighted").isNull(), "unknown_sku")
+        .when(~F.col("weighted"), "no_weight")
+    )
+    rejected = rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    similar = (
+        dimension.where(F.col("unit_lbs").isNotNull())
+        .groupBy(_loose_sku(F.col("sku")).alias("loose"))
+        .agg(F.min("sku").alias("suggested_sku"), F.max("sku").alias("other"))
+        .where(F.col("loose").isNotNull() & (F.col("suggested_sku") == F.col("other")))
+        .drop("other")
+    )
+    rejected = rejected.withColumn("loose", F.when(F.col("reason") == "unknown_sku", _loose_sku(F.col("sku"))))
+    suggested = checked_broadcast_join(
+        rejected, similar, ["loose"], "left", small_bytes=dimension_bytes, spread=spread, settings=settings
+    )
+    return suggested.select(*TRANSACTION_COLUMNS, "reason", "suggested_sku")

@@ -4,12 +4,15 @@ A plain ``lag`` over a window without a partition key sorts the entire table
 in one task.  :func:`previous_in_order` instead cuts the ordering column into
 fixed-width ranges, takes the lag inside each range in parallel, and hands
 each range's first row the last row of the preceding non-empty range from a
-small per-range table.
+small per-range table.  :func:`running_totals` does the same for running sums
+and line numbers, over ranges that Spark draws from the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,3 +42,26 @@ def previous_in_order(df: DataFrame, order: str, columns: list[str], bucket_widt
         for c in columns
     }
     return joined.withColumns(prev).drop("__bucket", "__has_prev", "__carried", *[f"__lag_{c}" for c in columns])
+
+
+def running_totals(
+    df: DataFrame, order: list[Column], totals: dict[str, Column], stage: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Adds running sums over the whole table in ``order``, up to and including each row.
+
+    ``totals`` names the sums and what they add up; a sum of ones numbers the
+    rows.  ``order`` must tell all rows apart.  Range partitions hold
+    consecutive rows: sums run inside each partition, and the partitions
+    before it are added from a table with one row per partition.  ``stage``
+    writes the partitioned rows, so that both passes see the same partitions.
+    """
+    parts = stage(df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()))
+    inside = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    sums = parts.groupBy("__part").agg(*[F.sum(value).alias(f"__{name}") for name, value in totals.items()])
+    offsets = sums.select(
+        "__part", *[F.coalesce(F.sum(f"__{name}").over(earlier), F.lit(0)).alias(f"__{name}") for name in totals]
+    )
+    joined = parts.join(F.broadcast(offsets), "__part")
+    running = {name: F.sum(value).over(inside) + F.col(f"__{name}") for name, value in totals.items()}
+    return joined.select("*", *[c.alias(name) for name, c in running.items()]).drop("__part", *[f"__{name}" for name in totals])

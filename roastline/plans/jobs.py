@@ -1,27 +1,35 @@
 """The analytics jobs, one function per report, each taking ``(spark, folder)``.
 
 ``folder`` holds the input tables (see :mod:`roastline.sources.tables`).
-Each job returns a DataFrame; jobs that publish a table or files write them
-under the shared folder (``spark.checkpoint.dir``) before returning the
-result read back from what they wrote.
+Each job returns a DataFrame.  Jobs that publish tables or files take the new
+folder to write as ``output``; without it they write under the shared folder
+(``spark.checkpoint.dir``).  They return the result read back from there.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.config import DEFAULT, Settings
 from roastline.operators import catalog as cat
-from roastline.operators import forecast, regression, rollups, skus, timeseries, transactions
+from roastline.operators import customers, forecast, regression, rollups, skus, timeseries, transactions
 from roastline.plans.model import SalesModel
+from roastline.plans.publish import publish_dashboards, publish_fact
 from roastline.sources import csv, tables
+from roastline.sources.storage import write_table
 
 
 def _model(spark: SparkSession, folder: str, job: str, settings: Settings = DEFAULT) -> SalesModel:
     return SalesModel(spark, folder, settings, job=job)
 
 
+def _output(m: SalesModel, output: str | None) -> str:
+    return output.rstrip("/") if output else m.workspace.path("results")
+
+
 # Catalog --------------------------------------------------------------------
 
 
@@ -70,12 +78,12 @@ def sku_documentation_summary(spark: SparkSession, folder: str) -> DataFrame:
     return skus.sku_documentation_summary(_model(spark, folder, "sku_documentation_summary").dimension_detail)
 
 
-def sku_dimension_csv(spark: SparkSession, folder: str) -> DataFrame:
+def sku_dimension_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the SKU dimension as one CSV folder and return the folder read back."""
     m = _model(spark, folder, "sku_dimension_csv")
     columns = [c for c in skus.SKU_DIMENSION_COLUMNS if c != "row_ord"]
     export = m.dimension.select(*columns)
-    path = m.workspace.path("csv")
+    path = f"{_output(m, output)}/sku_dimension"
     csv.write_csv(export, path)
     return csv.read_csv(spark, path, export.schema)
 
@@ -93,24 +101,18 @@ def parse_created_at(spark: SparkSession, folder: str) -> DataFrame:
     return transactions.parse_created_at(tables.read_transactions(spark, folder))
 
 
-def _publish_fact(m: SalesModel) -> DataFrame:
-    """Write the sales fact and its join coverage under the run folder; return the written fact.
+def sales_fact(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Build the sales fact, publish it as a table with its join coverage, and return it."""
+    m = _model(spark, folder, "sales_fact")
+    return publish_fact(m, _output(m, output))
 
-    The lines are scanned once: matched and unmatched lines are written
-    together as ``sales_lines``, partitioned by ``matched``; the fact is the
-    folder ``matched=true`` and the coverage is counted from the written table.
-    """
-    path = m.workspace.path("sales_lines")
-    published = transactions.fact_with_misses(m.lines, m.dimension_detail, m.dimension_rows, m.settings)
-    published.write.mode("overwrite").partitionBy("matched").parquet(path)
-    written = m.spark.read.schema(published.schema).parquet(path)
-    m.workspace.stage(transactions.coverage_from_fact_with_misses(written, m.dimension_detail), "join_coverage")
-    return written.where(F.col("matched")).select(*transactions.SALES_FACT_COLUMNS)
 
-
-def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the sales fact, publish it as a table with its join coverage, and return it."""
-    return _publish_fact(_model(spark, folder, "sales_fact"))
+def rejected_lines(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Lines that do not reach the sales fact, with the reason and the SKU probably meant, as a table."""
+    m = _model(spark, folder, "rejected_lines")
+    lines = spark.read.parquet(tables.table_path(folder, "transaction_lines"))
+    rejected = transactions.rejected_lines(lines, m.dimension_detail, m.dimension_bytes, m.settings)
+    return write_table(rejected, f"{_output(m, output)}/rejected_lines")
 
 
 def join_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,22 +181,28 @@ def b2c_monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.monthly_rollup_by_source(_model(spark, folder, "b2c_monthly_rollup").fact)
 
 
-def channel_dashboards(spark: SparkSession, folder: str) -> DataFrame:
+def channel_dashboards(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Whole dashboard job: dimension, fact, coverage, and one CSV output per channel.
 
-    The three rollups come from one aggregation, staged once; each channel's
-    file is then written from the staged rows (only b2c carries ``source``).
+    The three rollups come from one aggregation.
     """
     m = _model(spark, folder, "channel_dashboards")
+    output = _output(m, output)
     # Coverage reads only the SKU, quantity and time columns, which is cheaper
     # than writing the whole fact just to count from it.
-    m.workspace.stage(m.coverage(), "join_coverage")
-    rolled = m.workspace.stage(m.dashboards(), "rollups")
-    for channel in ("b2c", "b2b", "retail"):
-        keys = rollups.B2C_KEYS if channel == "b2c" else rollups.ROLLUP_KEYS
-        out = rolled.where(F.col("channel") == channel).select(*keys, "sales", "unit_price").orderBy(*keys)
-        csv.write_csv(out.coalesce(1), m.workspace.path(f"web/{channel}"))
-    return rolled
+    write_table(m.coverage(), f"{output}/join_coverage")
+    return publish_dashboards(m.dashboards(), output)
+
+
+def channel_dashboard_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Dashboard groups that the next catalog would change, to review its edits before they are used.
+
+    Nothing is published: both dashboards are only compared.
+    """
+    following = tables.read_next_catalog(spark, folder)
+    frames = {"sku_header": following.header, "sku_detail": following.detail, "observed_skus": following.observed}
+    after = SalesModel(spark, folder, job="channel_dashboard_diff", frames=frames)
+    return rollups.dashboard_changes(_model(spark, folder, "channel_dashboard_diff").dashboards(), after.dashboards())
 
 
 # Series and customers --------------------------------------------------------
@@ -241,6 +249,29 @@ def sales_vs_customers(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder, "sales_vs_customers").series
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """New buyers of each month and channel, and how many still buy in later months."""
+    return customers.customer_retention(_model(spark, folder, "customer_retention").fact)
+
+
+def wholesale_account_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Wholesale accounts by pounds bought, with running share and last sale."""
+    m = _model(spark, folder, "wholesale_account_ranking")
+    return customers.wholesale_account_ranking(m.fact, lambda rows: m.workspace.stage(rows, "accounts"))
+
+
+def coffee_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Coffee families that the same consumers buy, to recommend a further coffee."""
+    m = _model(spark, folder, "coffee_affinity")
+    return customers.coffee_affinity(m.fact_detail, lambda rows: m.workspace.stage(rows, "baskets"))
+
+
+def customer_return_scores(spark: SparkSession, folder: str, date: dt.date = dt.date(2017, 6, 1)) -> DataFrame:
+    """How likely each customer is to buy again within three months from ``date``."""
+    m = _model(spark, folder, "customer_return_scores")
+    return customers.customer_return_scores(m.fact, date, lambda rows: m.workspace.stage(rows, "customers"))
+
+
 def b2b_active_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct wholesale customers per month."""
     return rollups.b2b_active_customers_approx(_model(spark, folder, "b2b_active_customers_approx").fact)
@@ -307,8 +338,7 @@ def channel_trend_forecast(spark: SparkSession, folder: str, year: int = DEFAULT
 
 def origin_trend_fits(spark: SparkSession, folder: str) -> DataFrame:
     """Linear trend of monthly wholesale pounds per origin."""
-    m = _model(spark, folder, "origin_trend_fits")
-    return forecast.origin_trend_fits(m.fact, timeseries.monthly_b2b_lbs(m.fact))
+    return forecast.origin_trend_fits(_model(spark, folder, "origin_trend_fits").b2b_by_origin)
 
 
 def origin_seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -317,14 +347,18 @@ def origin_seasonal_profile(spark: SparkSession, folder: str) -> DataFrame:
     Every origin is measured on all wholesale months (zero where it sold
     nothing), so a coffee that sells only in winter shows zero summers.
     """
-    m = _model(spark, folder, "origin_seasonal_profile")
-    months = timeseries.monthly_b2b_lbs(m.fact)
-    first = months.agg(F.min("month_end")).scalar()
-    last = months.agg(F.max("month_end")).scalar()
-    monthly = forecast.origin_monthly_b2b(m.fact, first, last)
+    monthly = forecast.origin_monthly_b2b(_model(spark, folder, "origin_seasonal_profile").b2b_by_origin)
     return timeseries.seasonal_profile(monthly, "lbs", ["origin"])
 
 
+def green_purchase_plan(spark: SparkSession, folder: str, year: int = DEFAULT.forecast_year) -> DataFrame:
+    """Green coffee to buy for each month of ``year``: the wholesale forecast by origin, priced."""
+    m = _model(spark, folder, "green_purchase_plan")
+    pounds = timeseries.gap_filled_monthly_sum(m.b2b_by_origin, "month_end", "lbs").select("month_end", "lbs")
+    series = m.workspace.stage(timeseries.sales_vs_customers(pounds, m.new_customers), "series")
+    return forecast.green_purchase_plan(m.b2b_by_origin, forecast.b2b_forecast(series, year), m.catalog)
+
+
 def channel_trend_backtest(spark: SparkSession, folder: str, min_train: int = 12) -> DataFrame:
     """Out-of-sample check of each channel's linear trend, one month ahead."""
     return forecast.channel_trend_backtest(_model(spark, folder, "channel_trend_backtest").channel_monthly, min_train)

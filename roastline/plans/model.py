@@ -4,7 +4,7 @@
 needs them and stages the intermediate tables that grow with the data (SKU
 families, SKU dimension, monthly series) under the shared folder.  Staging
 cuts the lineage, so a lost executor recomputes from the staged copy, gives
-the broadcast decisions a measured row count, and lets several reports reuse
+the broadcast decisions a measured size, and lets several reports reuse
 one computation.  The large tables (transaction lines, customer log) are only
 scanned, never staged, except where a job is asked to publish the fact.
 """
@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roastline.config import DEFAULT, Settings
 from roastline.operators import catalog as cat
-from roastline.operators import rollups, skus, timeseries, transactions
+from roastline.operators import forecast, rollups, skus, timeseries, transactions
+from roastline.operators.joins import table_bytes
 from roastline.sources import tables
 from roastline.sources.storage import Workspace
 
@@ -70,18 +71,19 @@ class SalesModel:
         """Cleaned catalog with lineage columns.
 
         Built from the two catalog spreadsheets, which do not grow with sales,
-        so it is recomputed where used rather than staged; its row count is
-        still measured before it is broadcast.
+        so it stays small; it is staged once for the several joins that use it.
         """
-        return cat.catalog_with_lineage(self.inputs.header, self.inputs.detail, self.settings)
+        return self.workspace.stage(
+            cat.catalog_with_lineage(self.inputs.header, self.inputs.detail, self.settings).coalesce(1), "catalog"
+        )
 
     @cached_property
-    def catalog_rows(self) -> int:
-        return self.catalog.count()
+    def catalog_bytes(self) -> int:
+        return table_bytes(self.catalog)
 
     @cached_property
     def resolved(self) -> DataFrame:
-        return skus.resolve_sku_prefix(self.inputs.observed, self.catalog, self.catalog_rows, self.settings)
+        return skus.resolve_sku_prefix(self.inputs.observed, self.catalog, self.catalog_bytes, self.settings)
 
     @cached_property
     def families(self) -> DataFrame:
@@ -89,20 +91,20 @@ class SalesModel:
         return self.workspace.stage(skus.undocumented_sku_inference(self.resolved, self.settings), "families")
 
     @cached_property
-    def family_rows(self) -> int:
-        return self.families.count()
+    def family_bytes(self) -> int:
+        return table_bytes(self.families)
 
     @cached_property
     def dimension_detail(self) -> DataFrame:
         """Every observed SKU row with attributes, weight and documentation facts, staged."""
         detail = skus.sku_dimension_detail(
-            self.resolved, self.catalog, self.catalog_rows, self.families, self.family_rows, self.settings
+            self.resolved, self.catalog, self.catalog_bytes, self.families, self.family_bytes, self.settings
         )
         return self.workspace.stage(detail, "sku_dimension")
 
     @cached_property
-    def dimension_rows(self) -> int:
-        return self.dimension_detail.count()
+    def dimension_bytes(self) -> int:
+        return table_bytes(self.dimension_detail)
 
     @property
     def dimension(self) -> DataFrame:
@@ -112,7 +114,7 @@ class SalesModel:
     @property
     def fact_detail(self) -> DataFrame:
         """The sales fact, with the SKU family keys, as a lazy plan over the transaction lines."""
-        return transactions.sales_fact_detail(self.lines, self.dimension_detail, self.dimension_rows, self.settings)
+        return transactions.sales_fact_detail(self.lines, self.dimension_detail, self.dimension_bytes, self.settings)
 
     @property
     def fact(self) -> DataFrame:
@@ -124,6 +126,11 @@ class SalesModel:
         """Gap-filled monthly wholesale pounds (one row per month)."""
         return timeseries.monthly_b2b_lbs(self.fact)
 
+    @cached_property
+    def b2b_by_origin(self) -> DataFrame:
+        """Wholesale pounds per origin and month, staged."""
+        return self.workspace.stage(forecast.b2b_lbs_by_origin(self.fact), "b2b_by_origin")
+
     @cached_property
     def channel_monthly(self) -> DataFrame:
         """Gap-filled monthly pounds per channel, staged."""

@@ -11,9 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 from pyspark.sql.types import StructType
 
+from roastline.operators.windows import running_totals
 from roastline.sources.storage import Workspace
 
 WRITE_OPTIONS = {
@@ -56,9 +56,9 @@ CATALOG_HEADER_NAMES = {
 }
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as one CSV folder with a header line, text kept exactly."""
-    df.write.mode(mode).options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a new CSV folder with header lines, text kept exactly."""
+    df.write.options(**WRITE_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -77,51 +77,53 @@ def normalize_column_names(df: DataFrame, renames: dict | None = None) -> DataFr
 
 
 # Cell texts that spreadsheet exports use for a missing value.
-MISSING_TOKENS = [
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
-    "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
-]
+MISSING_TOKENS = ["", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan"]
 
 
 def null_missing_tokens(df: DataFrame, tokens: list[str] | None = None) -> DataFrame:
     """Turn cells that hold exactly a missing-value token into null; other text is untouched."""
     tokens = MISSING_TOKENS if tokens is None else tokens
-    return df.select(*[F.when(~F.col(c).isin(*tokens), F.col(c)).alias(c) for c in df.columns])
+    return df.select(*[F.when(~F.col(f"`{c}`").isin(*tokens), F.col(f"`{c}`")).alias(c) for c in df.columns])
 
 
-def read_export(spark: SparkSession, path: str, first_columns: int | None = None, missing: list[str] | None = None) -> DataFrame:
+def read_export(
+    spark: SparkSession,
+    path: str,
+    first_columns: int | None = None,
+    missing: list[str] | None = None,
+    number: str = "row_ord",
+    line_breaks: bool = True,
+) -> DataFrame:
     """Read a spreadsheet or database export with a header; every column as text.
 
-    Adds ``row_ord``, the line's position in file order, since the first of
-    several rows with the same key is the one the analytics keeps.  Files are
-    ordered by path and lines by their place in the file.  ``first_columns``
-    keeps only that many leading columns.  Cells holding only a missing-value
-    token (``NA``, ``#N/A``, ``null``, ...) become null; pass ``missing=[]``
-    to keep them as text.
+    The column ``number`` gives the order of the lines, since the first of
+    several rows with the same key is the one the analytics keeps.  An export
+    without it gets the position of each line, files ordered by path.
+    ``first_columns`` keeps only that many leading columns besides.  Cells
+    holding only a missing-value token (``NA``, ``#N/A``, ``null``, ...) become
+    null; pass ``missing=[]`` to keep them as text.
+
+    Fields may hold line breaks, for which one task reads a whole file.  With
+    ``line_breaks=False``, for exports without any, large files are split.
     """
-    raw = spark.read.options(**READ_OPTIONS).option("inferSchema", "false").csv(path)
+    options = READ_OPTIONS | {"multiLine": str(line_breaks).lower()}
+    raw = normalize_column_names(spark.read.options(**options).option("inferSchema", "false").csv(path))
     if first_columns is not None:
-        raw = raw.select(*raw.columns[:first_columns])
-    raw = null_missing_tokens(normalize_column_names(raw), missing)
-    key = F.struct(
+        leading = raw.columns[:first_columns]
+        raw = raw.select(*leading, *[c for c in raw.columns if c == number and c not in leading])
+    raw = null_missing_tokens(raw, missing)
+    if number in raw.columns:
+        return raw.withColumn(number, F.col(number).try_cast("bigint"))
+    place = F.struct(
         F.col("_metadata.file_path").alias("f"),
         F.col("_metadata.file_block_start").alias("b"),
         F.monotonically_increasing_id().alias("i"),
     )
-    keyed = raw.withColumn("__order", key)
-    # Range partitions hold consecutive lines: number lines inside each
-    # partition, then shift each partition by the line count of those before
-    # it.  The partitioned copy is staged so both passes see the same split.
-    staged = Workspace(spark, "csv_import").stage(
-        keyed.repartitionByRange("__order").withColumn("__part", F.spark_partition_id()), "lines"
+    space = Workspace(spark, "csv_import")
+    numbered = running_totals(
+        raw.withColumn("__place", place), [F.col("__place")], {number: F.lit(1)}, lambda rows: space.stage(rows, "lines")
     )
-    local = F.row_number().over(Window.partitionBy("__part").orderBy("__order"))
-    sizes = staged.groupBy("__part").count()
-    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("__part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("__offset"))
-    numbered = staged.withColumn("__local", local).join(F.broadcast(offsets), "__part")
-    names = [c for c in raw.columns]
-    return numbered.select(*names, (F.col("__offset") + F.col("__local")).cast("bigint").alias("row_ord"))
+    return numbered.drop("__place")
 
 
 def read_csv_inputs(
@@ -131,38 +133,30 @@ def read_csv_inputs(
     sku_detail: str,
     transactions: str | None = None,
     customers: str | None = None,
+    line_breaks: bool = True,
 ) -> dict[str, DataFrame]:
     """The analytics inputs from CSV exports, shaped like the Parquet tables.
 
     Catalog spreadsheets keep their headers (``Subclass Name``,
-    ``Origin (if not described)``, ``Roast Level `` ...); the SKU export's
-    first two columns are SKU and item name.  Line order becomes ``row_ord``
-    (``line_id`` and ``log_id`` for sales and customers); numbers that do not
-    read as numbers become null.
+    ``Origin (if not described)``, ``Roast Level `` ...), each in either file;
+    the SKU export's first two columns are SKU and item name.  Line order
+    becomes ``row_ord`` (``line_id`` and ``log_id`` for sales and customers)
+    where an export has no such column; numbers that do not read as numbers
+    become null.  Further columns of the sales stay, as text.  Pass
+    ``line_breaks=False`` when no field of the sales or customers has one.
     """
     out = {
         "observed_skus": read_export(spark, observed_skus, first_columns=2).select("row_ord", "sku", "item_name"),
-        "sku_header": read_export(spark, sku_header).select("row_ord", "category", "class", "subclass", "sub_name"),
-        "sku_detail": read_export(spark, sku_detail).select(
-            "row_ord", "subclass", "origin", "roast_level", "type", "blend", "cost"
-        ),
+        "sku_header": read_export(spark, sku_header),
+        "sku_detail": read_export(spark, sku_detail),
     }
     if transactions is not None:
-        lines = read_export(spark, transactions)
-        out["transaction_lines"] = lines.select(
-            F.col("row_ord").alias("line_id"),
-            "created_at",
-            "sku",
-            *[F.col(c).try_cast("double").alias(c) for c in ("quantity", "price", "line_item_net_sales")],
-            "source",
-            "unit_type",
-            (F.col("customer_id").try_cast("bigint") if "customer_id" in lines.columns else F.lit(None).cast("bigint")).alias(
-                "customer_id"
-            ),
-        )
+        lines = read_export(spark, transactions, number="line_id", line_breaks=line_breaks)
+        if "customer_id" not in lines.columns:
+            lines = lines.withColumn("customer_id", F.lit(None))
+        doubles = {c: F.col(c).try_cast("double") for c in ("quantity", "price", "line_item_net_sales")}
+        out["transaction_lines"] = lines.withColumns(doubles | {"customer_id": F.col("customer_id").try_cast("bigint")})
     if customers is not None:
-        log = read_export(spark, customers)
-        out["customer_log"] = log.select(
-            F.col("row_ord").alias("log_id"), F.col("customer_id").try_cast("bigint").alias("customer_id"), "created_at"
-        )
+        log = read_export(spark, customers, number="log_id", line_breaks=line_breaks)
+        out["customer_log"] = log.withColumn("customer_id", F.col("customer_id").try_cast("bigint"))
     return out

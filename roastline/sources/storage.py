@@ -15,20 +15,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Scratch folder of each local-mode application that names no shared folder.
+_LOCAL_FOLDERS: dict[str, str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster the setting must exist, because a local folder would not be
-    visible to the executors.  A local-mode session without it gets a new
-    scratch folder.
+    Without the setting, the folder given to ``setCheckpointDir`` is used.  On
+    a cluster one of the two must exist, because a local folder would not be
+    visible to the executors.  A local-mode session without either gets one
+    scratch folder, the same for all its jobs.
     """
     sc = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
+    folder = spark.conf.get(CHECKPOINT_CONF, None)
+    if not folder and sc.applicationId in _LOCAL_FOLDERS:
+        folder = _LOCAL_FOLDERS[sc.applicationId]
+    if not folder and sc.getCheckpointDir():
+        # Spark adds a folder of its own for each application.
+        folder = sc.getCheckpointDir().rsplit("/", 1)[0]
     if not folder:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
-        folder = tempfile.mkdtemp(prefix="roastline-")
+        folder = _LOCAL_FOLDERS[sc.applicationId] = tempfile.mkdtemp(prefix="roastline-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(folder, "rdd"))
     return folder.rstrip("/")
@@ -39,9 +48,9 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/roastline/{job}/{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and return the table read back."""
-    df.write.mode(mode).parquet(path)
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path``, which must be new, and return the table read back."""
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -8,8 +8,8 @@ The five inputs are stored as Parquet, one table per name under a folder:
 * ``transaction_lines``: point-of-sale lines;
 * ``customer_log``: customer appearances.
 
-Readers select only the columns the jobs use, so Parquet scans stay pruned,
-and turn NaN measures into null, since one NaN would poison a Spark average.
+Readers of the small tables select the columns the jobs use; sales lines may
+have further columns, which only the sales fact reads.  Readers also turn NaN measures into null, since one NaN would poison a Spark average.
 """
 
 from __future__ import annotations
@@ -59,7 +59,9 @@ def read_observed_skus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_transactions(df: DataFrame) -> DataFrame:
-    return null_nan(df.select(*TRANSACTION_COLUMNS), TRANSACTION_MEASURES)
+    """The known columns first, then any others, with NaN measures as null."""
+    others = [F.col(f"`{c}`") for c in df.columns if c not in TRANSACTION_COLUMNS]
+    return null_nan(df.select(*TRANSACTION_COLUMNS, *others), TRANSACTION_MEASURES)
 
 
 def read_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +82,18 @@ class Catalog:
 
 
 def read_catalog(spark: SparkSession, folder: str) -> Catalog:
+    """The catalog in use."""
     return Catalog(
         read_sku_header(spark, folder),
         read_sku_detail(spark, folder),
         read_observed_skus(spark, folder),
     )
+
+
+def read_next_catalog(spark: SparkSession, folder: str) -> Catalog:
+    """The catalog as its owners want it next, with the same observed SKUs."""
+    return Catalog(
+        spark.read.parquet(table_path(folder, "sku_header_next")).select(*SKU_HEADER_COLUMNS),
+        spark.read.parquet(table_path(folder, "sku_detail_next")).select(*SKU_DETAIL_COLUMNS),
+        read_observed_skus(spark, folder),
+    )

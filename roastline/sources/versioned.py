@@ -2,17 +2,29 @@
 
 Incremental jobs (stream sinks, the dimension refresh) must never expose a
 half-written table and must be able to redo a step after a crash.  Each step
-writes a complete new version folder and only then appends a commit record;
-readers take the highest committed version.  Redoing a step with the same
-version number overwrites an uncommitted (or identical) folder, so a rerun
-leaves no partial or repeated rows.
+writes its rows to a new folder of its own and only then appends a commit
+record that names the folders of its version; readers take the highest
+committed version.  A version may keep folders of the one before it, so a step
+writes only the part that changed.  Nothing is ever overwritten: redoing a
+step leaves the rows that others are reading in place.
 """
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+
+@dataclass(frozen=True)
+class Version:
+    """A committed version: its number and the folders, relative to the table, that hold its rows."""
+
+    number: int
+    folders: list[str]
 
 
 class VersionedTable:
@@ -24,28 +36,36 @@ class VersionedTable:
     def _commits(self) -> str:
         return f"{self.path}/_commits"
 
-    def version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:012d}"
-
-    def latest_version(self, below: int | None = None) -> int | None:
-        """Highest committed version (optionally lower than ``below``), or None."""
+    def latest(self) -> Version | None:
+        """The highest committed version; None for a table without one."""
         try:
-            log = self.spark.read.schema("version long").json(self._commits)
-        except AnalysisException:
-            return None
-        if below is not None:
-            log = log.where(F.col("version") < below)
-        row = log.agg(F.max("version").alias("v")).collect()[0]
-        return row["v"]
-
-    def read(self, version: int | None = None) -> DataFrame | None:
-        v = self.latest_version() if version is None else version
-        if v is None:
+            log = self.spark.read.schema("version long, folders array<string>").json(self._commits)
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        row = log.agg(F.max(F.struct("version", "folders")).alias("last")).first()["last"]
+        return None if row is None else Version(row["version"], list(row["folders"]))
+
+    def read(self, version: Version | None = None) -> DataFrame | None:
+        version = version or self.latest()
+        if version is None:
             return None
-        return self.spark.read.parquet(self.version_path(v))
+        return self.spark.read.parquet(*[f"{self.path}/{folder}" for folder in version.folders])
+
+    def write(self, df: DataFrame, partition: str | None = None) -> str:
+        """Write ``df`` to a new folder, not visible to readers yet, and return the folder's name."""
+        folder = f"part-{uuid.uuid4().hex}"
+        writer = df.write.partitionBy(partition) if partition else df.write
+        writer.parquet(f"{self.path}/{folder}")
+        return folder
+
+    def publish(self, number: int, folders: list[str]) -> DataFrame:
+        """Record ``folders`` as version ``number`` and return its rows."""
+        record = self.spark.createDataFrame([(number, folders)], "version long, folders array<string>")
+        record.coalesce(1).write.mode("append").json(self._commits)
+        return self.read(Version(number, folders))
 
-    def commit(self, df: DataFrame, version: int) -> DataFrame:
-        """Write ``df`` as ``version`` and record the commit; returns the written version."""
-        df.write.mode("overwrite").parquet(self.version_path(version))
-        self.spark.createDataFrame([(version,)], "version long").coalesce(1).write.mode("append").json(self._commits)
-        return self.spark.read.parquet(self.version_path(version))
+    def commit(self, df: DataFrame, number: int) -> DataFrame:
+        """Make ``df`` the whole table as version ``number``."""
+        return self.publish(number, [self.write(df)])

@@ -11,14 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from roastline.config import DEFAULT, Settings
 from roastline.functions import in_channel
 from roastline.operators import rollups, timeseries, transactions
 from roastline.sources import tables
 from roastline.sources.versioned import VersionedTable
-from roastline.streaming import first_rows
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
@@ -46,7 +44,7 @@ def _run(writer, available_now: bool = True):
 def run_sales_fact_stream(
     lines: DataFrame,
     dimension: DataFrame,
-    dimension_rows: int,
+    dimension_bytes: int,
     output: str,
     checkpoint: str,
     settings: Settings = DEFAULT,
@@ -59,7 +57,7 @@ def run_sales_fact_stream(
     committed files.
     """
     stream = tables.normalize_transactions(lines)
-    fact = transactions.sales_fact(transactions.sales_fact_detail(stream, dimension, dimension_rows, settings))
+    fact = transactions.sales_fact(transactions.sales_fact_detail(stream, dimension, dimension_bytes, settings))
     writer = fact.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint).option(
         "path", output
     )
@@ -68,24 +66,20 @@ def run_sales_fact_stream(
 
 # Wholesale rollup --------------------------------------------------------------
 
-def _merge_rollup(table: VersionedTable, keys: list[str]):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        base = table.latest_version(below=batch_id)
-        previous = None if base is None else table.read(base)
-        if previous is None:
-            merged = batch
-        else:
-            kept = previous.join(batch.select(*keys), [previous[k].eqNullSafe(batch[k]) for k in keys], "left_anti")
-            merged = kept.unionByName(batch)
-        table.commit(merged, batch_id)
 
-    return merge
+def _publish_whole(table: VersionedTable, final=lambda batch: batch):
+    """A sink that publishes the whole result after each micro-batch, under the batch's number."""
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.commit(final(batch), batch_id)
+
+    return publish
 
 
 def run_b2b_rollup_stream(
     lines: DataFrame,
     dimension: DataFrame,
-    dimension_rows: int,
+    dimension_bytes: int,
     output: str,
     checkpoint: str,
     settings: Settings = DEFAULT,
@@ -93,22 +87,21 @@ def run_b2b_rollup_stream(
 ):
     """Keep the wholesale monthly rollup current as lines stream in.
 
-    Group sums live in the streaming state store; each micro-batch emits the
-    groups it touched (update mode), which replace their stored rows.  Lines
-    arriving months late still land in their own month, since no month is
-    ever closed.  The mean price is kept as a sum and a count, so it is a
+    Group sums live in the streaming state store, and each micro-batch
+    publishes all of them: there are only as many as months times coffees,
+    however many lines arrive.  Lines arriving months late still land in their
+    own month, since no month is ever closed.  The mean price is kept as a sum and a count, so it is a
     mean over all rows, not of batch means.
     """
     stream = tables.normalize_transactions(lines)
-    fact = transactions.sales_fact(transactions.sales_fact_detail(stream, dimension, dimension_rows, settings))
+    fact = transactions.sales_fact(transactions.sales_fact_detail(stream, dimension, dimension_bytes, settings))
     rows = fact.where(in_channel("b2b", F.col("source"), F.col("unit_type"))).dropna(subset=rollups.ROLLUP_REQUIRED)
-    keys = rollups.ROLLUP_KEYS
-    sums = rows.withColumns({"year": F.year("created_at"), "month": F.month("created_at")}).groupBy(*keys).agg(
+    sums = rows.withColumns({"year": F.year("created_at"), "month": F.month("created_at")}).groupBy(*rollups.ROLLUP_KEYS).agg(
         F.sum("lbs").alias("sales"), F.sum("unit_price").alias("price_sum"), F.count("unit_price").alias("price_rows")
     )
     table = VersionedTable(lines.sparkSession, output)
-    writer = sums.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(
-        _merge_rollup(table, keys)
+    writer = sums.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
+        _publish_whole(table)
     )
     return _run(writer, available_now)
 
@@ -127,39 +120,29 @@ def read_b2b_rollup(spark: SparkSession, output: str) -> DataFrame:
 # New customers ---------------------------------------------------------------
 
 
-
-def _add_month_deltas(table: VersionedTable):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("month_key").agg(F.sum("kept").alias("kept"), F.sum("new").alias("new"))
-        base = table.latest_version(below=batch_id)
-        previous = None if base is None else table.read(base)
-        merged = deltas if previous is None else previous.unionByName(deltas).groupBy("month_key").agg(
-            F.sum("kept").alias("kept"), F.sum("new").alias("new")
-        )
-        table.commit(merged, batch_id)
-
-    return merge
+def _months_of_first_rows(customers: DataFrame) -> DataFrame:
+    """Customers per month of their first row; rows without a customer id count for the calendar only."""
+    return customers.groupBy("first.month_key").agg(F.count("customer_id").alias("new"))
 
 
 def run_new_customers_stream(
     log: DataFrame, output: str, checkpoint: str, settings: Settings = DEFAULT, available_now: bool = True
 ):
-    """Keep per-customer first rows in streaming state and the monthly counts in a versioned table.
+    """Keep each customer's first row in streaming state and publish the monthly counts.
 
-    A row with a lower log id arriving after a higher one replaces that
-    customer's first row and moves the customer to the other month.  Rows
-    without a customer id form one group that shapes the calendar only.
+    The first row is the one with the lowest log id, whenever it arrives; a
+    lower one moves its customer to the other month.  Rows of one customer, or
+    without a customer id, are reduced to one per task before they are
+    shuffled.  Each micro-batch reads through the state, one small row per
+    customer, and writes one row per month.
     """
     rows = timeseries.in_window_customer_rows(log, settings).select(
         "customer_id", "log_id", (F.year("created_ts") * 12 + F.month("created_ts") - 1).cast("int").alias("month_key")
     )
-    changes = rows.groupBy("customer_id").applyInPandasWithState(
-        first_rows.first_row_changes, first_rows.MONTH_DELTAS, first_rows.FIRST_ROW_STATE, "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    firsts = rows.groupBy("customer_id").agg(F.min(F.struct("log_id", "month_key")).alias("first"))
     table = VersionedTable(log.sparkSession, output)
-    writer = changes.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(
-        _add_month_deltas(table)
+    writer = firsts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
+        _publish_whole(table, _months_of_first_rows)
     )
     return _run(writer, available_now)
 
@@ -169,7 +152,7 @@ def read_new_customers(spark: SparkSession, output: str) -> DataFrame:
     stored = VersionedTable(spark, output).read()
     if stored is None:
         return spark.createDataFrame([], "month_end date, new_customers bigint, customers bigint")
-    months = stored.where(F.col("kept") > 0).select(
+    months = stored.select(
         F.last_day(F.make_date((F.col("month_key") / 12).cast("int"), F.col("month_key") % 12 + 1, F.lit(1))).alias(
             "month_end"
         ),

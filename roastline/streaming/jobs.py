@@ -27,7 +27,7 @@ def sales_fact_stream(spark: SparkSession, folder: str) -> DataFrame:
     m = SalesModel(spark, folder, job="sales_fact_stream")
     lines = incremental.read_table_stream(spark, folder, "transaction_lines", tables.TRANSACTION_SCHEMA)
     output, checkpoint = m.workspace.path("fact"), m.workspace.path("checkpoint")
-    incremental.run_sales_fact_stream(lines, m.dimension_detail, m.dimension_rows, output, checkpoint, m.settings)
+    incremental.run_sales_fact_stream(lines, m.dimension_detail, m.dimension_bytes, output, checkpoint, m.settings)
     return spark.read.parquet(output)
 
 
@@ -36,7 +36,7 @@ def b2b_rollup_stream(spark: SparkSession, folder: str) -> DataFrame:
     m = SalesModel(spark, folder, job="b2b_rollup_stream")
     lines = incremental.read_table_stream(spark, folder, "transaction_lines", tables.TRANSACTION_SCHEMA)
     output, checkpoint = m.workspace.path("rollup"), m.workspace.path("checkpoint")
-    incremental.run_b2b_rollup_stream(lines, m.dimension_detail, m.dimension_rows, output, checkpoint, m.settings)
+    incremental.run_b2b_rollup_stream(lines, m.dimension_detail, m.dimension_bytes, output, checkpoint, m.settings)
     return incremental.read_b2b_rollup(spark, output)
 
 
@@ -51,51 +51,50 @@ def new_customers_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_sku_dimension(
     spark: SparkSession, folder: str, store: str, settings: Settings = DEFAULT
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, dict[str, int]]:
     """Merge the SKU dimension of the current inputs into the stored dimension at ``store``.
 
     Rows are matched by observed ``row_ord``: new ones are inserted, changed
     ones (a catalog edit, a new first row of an undocumented family) updated,
-    vanished ones deleted; unchanged rows are carried over from the stored
-    version.  The merged table becomes visible only when its version is
-    committed, so a run stopped midway leaves the previous version in place
-    and a rerun starts again from it.  Returns the stored table and the counts
-    of inserted, updated, deleted and unchanged rows.
+    vanished ones deleted.  The store keeps its rows in blocks of consecutive
+    ``row_ord``; only blocks with a change are written, and a refresh without
+    one writes nothing.  The merged table becomes visible only when its version
+    is committed, so a run stopped midway leaves the previous version in place
+    and a rerun starts again from it.  Returns the stored table and the number
+    of SKU rows per change: insert, update, delete and same.
     """
     m = SalesModel(spark, folder, settings, job="sku_dimension_refresh")
     current = m.dimension.select(*SKU_DIMENSION_COLUMNS)
     table = VersionedTable(spark, store)
-    latest = table.latest_version()
-    stored = None if latest is None else table.read(latest)
-    version = 0 if latest is None else latest + 1
-    if stored is None:
-        merged = current
-        changes = current.select(F.lit("insert").alias("change"))
+    latest = table.latest()
+    block = F.floor(F.col("row_ord") / settings.refresh_block_rows).cast("bigint")
+    sides = current.withColumn("side", F.lit(1))
+    if latest is not None:
+        sides = sides.unionByName(table.read(latest).withColumn("side", F.lit(-1)))
+    # A row that is in both tables sums to zero.
+    rows = sides.groupBy(*SKU_DIMENSION_COLUMNS).agg(F.sum("side").alias("more"))
+    keys = rows.groupBy("row_ord").agg(F.max(F.col("more") > 0).alias("gained"), F.max(F.col("more") < 0).alias("lost"))
+    change = (
+        F.when(F.col("gained") & F.col("lost"), "update").when(F.col("gained"), "insert").when(F.col("lost"), "delete")
+    ).otherwise("same")
+    per_block = keys.groupBy(block.alias("block"), change.alias("change")).count().collect()
+    counts: dict[str, int] = {}
+    for r in per_block:
+        counts[r["change"]] = counts.get(r["change"], 0) + r["count"]
+    changed = {r["block"] for r in per_block if r["change"] != "same"}
+    if latest is not None and not changed:
+        return table.read(latest), counts
+    filled = {r["block"] for r in per_block if r["change"] != "delete"}
+    kept = [f for f in latest.folders if "block=" in f and int(f.rsplit("=", 1)[1]) not in changed] if latest else []
+    blocks = current.withColumn("block", block)
+    if not filled:
+        folders = [table.write(current)]
+    elif changed & filled:
+        written = table.write(blocks.where(F.col("block").isin(*changed)).repartition("block"), partition="block")
+        folders = kept + [f"{written}/block={b}" for b in sorted(changed & filled)]
     else:
-        attrs = [c for c in SKU_DIMENSION_COLUMNS if c != "row_ord"]
-        s, c = stored.alias("s"), current.alias("c")
-        same = F.lit(True)
-        for a in attrs:
-            same = same & F.col(f"s.{a}").eqNullSafe(F.col(f"c.{a}"))
-        paired = s.join(c, F.col("s.row_ord") == F.col("c.row_ord"), "full_outer")
-        change = (
-            F.when(F.col("s.row_ord").isNull(), F.lit("insert"))
-            .when(F.col("c.row_ord").isNull(), F.lit("delete"))
-            .when(same, F.lit("same"))
-            .otherwise(F.lit("update"))
-        )
-        classified = m.workspace.stage(
-            paired.select(
-                change.alias("change"),
-                *[F.when(change == "same", F.col(f"s.{x}")).otherwise(F.col(f"c.{x}")).alias(x) for x in SKU_DIMENSION_COLUMNS],
-            ),
-            "changes",
-        )
-        merged = classified.where(F.col("change") != "delete").select(*SKU_DIMENSION_COLUMNS)
-        changes = classified.select("change")
-    counts = changes.groupBy("change").count()
-    result = table.commit(merged, version)
-    return result, counts
+        folders = kept
+    return table.publish(0 if latest is None else latest.number + 1, folders), counts
 
 
 def sku_dimension_refresh(spark: SparkSession, folder: str) -> DataFrame:

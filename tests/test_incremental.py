@@ -54,7 +54,7 @@ def test_sales_fact_stream_survives_restarts(spark, small, tmp_path):
     for chunk in (parts[:2], parts[2:5], parts[5:]):
         feed(spark, chunk, inbox)
         stream = spark.readStream.schema(tables.TRANSACTION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(inbox)
-        incremental.run_sales_fact_stream(stream, model.dimension_detail, model.dimension_rows, out, ck)
+        incremental.run_sales_fact_stream(stream, model.dimension_detail, model.dimension_bytes, out, ck)
     got = spark.read.parquet(out)
     expect = model.fact
     assert_same_rows(got.columns, rows_of(got), expect.columns, rows_of(expect), "sales_fact_stream")
@@ -74,7 +74,7 @@ def test_rollup_stream_counts_late_lines_in_their_month(spark, small, tmp_path):
         paths = split_into_files(part, str(tmp_path / f"p{i}"), 2, seed=i)
         feed(spark, paths, inbox)
         stream = spark.readStream.schema(tables.TRANSACTION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(inbox)
-        incremental.run_b2b_rollup_stream(stream, model.dimension_detail, model.dimension_rows, out, ck)
+        incremental.run_b2b_rollup_stream(stream, model.dimension_detail, model.dimension_bytes, out, ck)
     got = incremental.read_b2b_rollup(spark, out)
     expect = jobs.b2b_monthly_rollup(spark, small)
     assert_same_rows(got.columns, rows_of(got), expect.columns, rows_of(expect), "b2b_rollup_stream")
@@ -99,21 +99,39 @@ def test_dimension_refresh_merges_edits_and_deletes(spark, tmp_path):
     store = str(tmp_path / "store")
     first = write_tables(spark, str(tmp_path / "in1"))
     stored, counts = refresh_sku_dimension(spark, first, store)
-    assert {r["change"]: r["count"] for r in counts.collect()} == {"insert": len(OBSERVED)}
+    assert counts == {"insert": len(OBSERVED)}
     # A catalog edit, one SKU gone, one new.
     detail = [(1, "KEN", "Kenya", "Dark", "Microlot", None, "$4.50")] + DETAIL[1:]
     observed = [r for r in OBSERVED if r[0] != "CBXXX.12.WB"] + [("CBKEP.70.WB", "Kenya Peaberry 7oz", 9)]
     second = write_tables(spark, str(tmp_path / "in2"), {"sku_detail": detail, "observed_skus": observed})
     stored, counts = refresh_sku_dimension(spark, second, store)
-    changes = {r["change"]: r["count"] for r in counts.collect()}
-    assert changes["insert"] == 1 and changes["delete"] == 1 and changes["update"] >= 1
+    assert counts["insert"] == 1 and counts["delete"] == 1 and counts["update"] >= 1
     expect = jobs.sku_dimension(spark, second)
     assert_same_rows(stored.columns, rows_of(stored), expect.columns, rows_of(expect), "refresh")
+    written = sorted(os.listdir(store))
     again, counts = refresh_sku_dimension(spark, second, store)
-    assert {r["change"] for r in counts.collect()} == {"same"}
+    assert set(counts) == {"same"}
+    assert sorted(os.listdir(store)) == written  # nothing changed, so nothing was written
     assert_same_rows(again.columns, rows_of(again), expect.columns, rows_of(expect), "rerun")
 
 
+def test_dimension_refresh_rewrites_only_changed_blocks(spark, tmp_path):
+    from roastline.config import Settings
+    from roastline.sources.versioned import VersionedTable
+
+    store, blocks = str(tmp_path / "store"), Settings(refresh_block_rows=3)
+    refresh_sku_dimension(spark, write_tables(spark, str(tmp_path / "in1")), store, blocks)
+    before = VersionedTable(spark, store).latest()
+    observed = [r for r in OBSERVED if r[2] < 6] + [("CBKEP.70.WB", "Kenya Peaberry 7oz", 9)]
+    second = write_tables(spark, str(tmp_path / "in2"), {"observed_skus": observed})
+    stored, counts = refresh_sku_dimension(spark, second, store, blocks)
+    assert counts == {"same": 5, "delete": 2, "insert": 1}
+    after = VersionedTable(spark, store).latest()
+    assert set(before.folders) & set(after.folders) == {f for f in before.folders if f.endswith(("=0", "=1"))}
+    expect = jobs.sku_dimension(spark, second)
+    assert_same_rows(stored.columns, rows_of(stored), expect.columns, rows_of(expect), "blocks")
+
+
 def test_csv_round_trip_keeps_text_exactly(spark, tmp_path):
     # Made-up text chosen to stress quoting, white space and encodings.
     rows = [
@@ -149,11 +167,11 @@ def test_sales_fact_stream_with_salted_dimension_join(spark, small, tmp_path):
     from roastline.config import Settings
 
     # A zero broadcast limit forces the salted shuffle join on the stream side.
-    salted = Settings(broadcast_row_limit=0, join_salt_buckets=3)
+    salted = Settings(broadcast_byte_limit=0, join_salt_buckets=3)
     model = SalesModel(spark, small, salted, job="test")
     lines = incremental.read_table_stream(spark, small, "transaction_lines", tables.TRANSACTION_SCHEMA)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    incremental.run_sales_fact_stream(lines, model.dimension_detail, model.dimension_rows, out, ck, salted)
+    incremental.run_sales_fact_stream(lines, model.dimension_detail, model.dimension_bytes, out, ck, salted)
     got = spark.read.parquet(out)
     expect = SalesModel(spark, small, job="test").fact
     assert_same_rows(got.columns, rows_of(got), expect.columns, rows_of(expect), "salted stream")
@@ -170,16 +188,18 @@ def test_export_reader_orders_several_files_by_path_then_line(spark, tmp_path):
     assert rows[1][2] is None  # a missing-value token becomes null
 
 
-def test_versioned_table_ignores_a_version_left_uncommitted(spark, tmp_path):
+def test_versioned_table_keeps_what_readers_see(spark, tmp_path):
     from roastline.sources.versioned import VersionedTable
 
     table = VersionedTable(spark, str(tmp_path / "t"))
-    assert table.latest_version() is None and table.read() is None
-    table.commit(spark.createDataFrame([(1,)], "x int"), 0)
-    # A run that stopped after writing version 1 but before committing it.
-    spark.createDataFrame([(99,)], "x int").write.parquet(table.version_path(1))
-    assert table.latest_version() == 0
+    assert table.latest() is None and table.read() is None
+    first = table.commit(spark.createDataFrame([(1,)], "x int"), 0)
+    # A run that stopped after writing its rows but before committing them.
+    table.write(spark.createDataFrame([(99,)], "x int"))
     assert [r["x"] for r in table.read().collect()] == [1]
+    # The committed batch runs again: earlier readers keep their rows.
+    table.commit(spark.createDataFrame([(1,)], "x int"), 0)
+    assert [r["x"] for r in first.collect()] == [1] and [r["x"] for r in table.read().collect()] == [1]
     table.commit(spark.createDataFrame([(2,)], "x int"), 1)
-    assert table.latest_version() == 1
+    assert table.latest().number == 1
     assert [r["x"] for r in table.read().collect()] == [2]

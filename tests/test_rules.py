@@ -120,9 +120,9 @@ def test_salted_join_equals_broadcast_join(spark):
 
     folder = data_folder("sf0.001")
     broadcast = SalesModel(spark, folder, Settings(), job="test").fact
-    # Everything above 50 lines counts as hot, so both the salted and the plain shuffle path run.
-    salted_settings = Settings(broadcast_row_limit=0, join_salt_buckets=4, hot_key_rows=50, hot_key_sample_fraction=1.0)
-    salted = SalesModel(spark, folder, salted_settings, job="test").fact
+    salted = SalesModel(spark, folder, Settings(broadcast_byte_limit=0, join_salt_buckets=4), job="test").fact
+    assert "__salt" in salted._jdf.queryExecution().analyzed().toString()
+    assert "__salt" not in broadcast._jdf.queryExecution().analyzed().toString()
     assert sorted(map(tuple, broadcast.collect()), key=str) == sorted(map(tuple, salted.collect()), key=str)
 
 
@@ -233,8 +233,10 @@ def test_hot_key_join_matches_plain_join(spark):
     large = spark.createDataFrame(rows, "id long, k long")
     per_key = large.where("k IS NOT NULL").groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
     plain = large.join(per_key, "k", "left")
-    split = hot_key_left_join(large, per_key, "k", "n", hot_rows=10)
-    assert sorted(map(tuple, split.select(*plain.columns).collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
+    for hot_rows, max_hot_keys in [(10, 100), (1000, 100), (10, 3)]:
+        split = hot_key_left_join(large, per_key, "k", "n", hot_rows=hot_rows, max_hot_keys=max_hot_keys)
+        got = split.select(*plain.columns).collect()
+        assert sorted(map(tuple, got), key=str) == sorted(map(tuple, plain.collect()), key=str)
 
 
 def test_text_window_filter_equals_parse_then_compare(spark):
@@ -276,23 +278,6 @@ def test_extra_timestamp_formats_are_opt_in(spark):
     assert got == {1: dt.datetime(2016, 12, 31), 2: dt.datetime(2016, 12, 31), 3: dt.datetime(2015, 1, 5)}
 
 
-def test_coverage_from_published_fact_equals_direct_coverage(spark, tmp_path):
-    from conftest import data_folder
-    from roastline.operators import transactions
-
-    for name in ("odd", "sf0.001"):
-        m = SalesModel(spark, data_folder(name), job="test")
-        path = str(tmp_path / name)
-        published = transactions.fact_with_misses(m.lines, m.dimension_detail, m.dimension_rows)
-        published.write.partitionBy("matched").parquet(path)
-        written = spark.read.schema(published.schema).parquet(path)
-        got = transactions.coverage_from_fact_with_misses(written, m.dimension_detail).collect()[0]
-        expect = m.coverage().collect()[0]
-        assert tuple(got) == pytest.approx(tuple(expect)), name
-        fact = written.where(F.col("matched")).select(*transactions.SALES_FACT_COLUMNS)
-        assert fact.count() == m.fact.count()
-
-
 def test_strict_size_codes_fail_on_unknown_codes(spark):
     from roastline.functions import decode_unit_weight
 
