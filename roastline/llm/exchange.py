@@ -23,6 +23,7 @@ from roastline.sources.storage import Workspace
 SLICE_BYTES = 2 << 20
 #: Text bytes per bucket of keys.
 BUCKET_BYTES = 8 << 20
+NO_ID = -(1 << 63)
 
 
 def store_slices(docs: DataFrame, text: str, doc_id: str, space: Workspace, slice_bytes: int = SLICE_BYTES) -> tuple[DataFrame, int]:
@@ -50,11 +51,17 @@ def store_slices(docs: DataFrame, text: str, doc_id: str, space: Workspace, slic
 
 
 def texts_of(table: pa.Table) -> tuple[np.ndarray, list[bytes]]:
-    """The ids and texts of a slice in the order of the ids."""
-    table = table.sort_by("doc_id")
+    """The ids and texts of a slice in the order of the ids, the same each time; null ids come first, as ``NO_ID``."""
+    table = table.set_column(table.schema.get_field_index("doc_id"), "doc_id", table["doc_id"].fill_null(NO_ID))
+    table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     return table["doc_id"].to_numpy(), table["text"].to_pylist()
 
 
+def known(ids: np.ndarray) -> pa.Array:
+    """``ids`` from ``texts_of`` as they were given, nulls included."""
+    return pa.array(ids, pa.int64(), mask=ids == NO_ID)
+
+
 def split_keys(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, list[int]]:
     """An order that puts keys of one bucket together, and where each bucket ends."""
     bucket = (keys >> np.uint64(8)) % np.uint64(buckets)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.llm.batches import read_table, workspace
-from roastline.llm.exchange import each_bucket, split_keys, store_slices, texts_of, with_answers
+from roastline.llm.exchange import each_bucket, known, split_keys, store_slices, texts_of, with_answers
 from roastline.llm.pieces import numbered
 
 BACKOFF = 0.4
@@ -105,7 +105,7 @@ def score_fluency(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -
         ends = np.cumsum(sizes)
         sums = np.diff(np.concatenate([[0.0], np.cumsum(scores)])[np.concatenate([[0], ends])])
         means = [s / n if n else None for s, n in zip(sums.tolist(), sizes.tolist())]
-        return pa.table({"doc_id": ids, "n_words": sizes, "log_score": np.where(sizes > 0, sums, 0.0), "mean_score": pa.array(means, pa.float64())})
+        return pa.table({"doc_id": known(ids), "n_words": sizes, "log_score": np.where(sizes > 0, sums, 0.0), "mean_score": pa.array(means, pa.float64())})
 
     return with_answers(stored, counted, finish, "doc_id long, n_words long, log_score double, mean_score double")
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.llm.batches import read_table, workspace
-from roastline.llm.exchange import each_bucket, split_keys, store_slices, texts_of, with_answers
+from roastline.llm.exchange import each_bucket, known, split_keys, store_slices, texts_of, with_answers
 
 LENGTH = 100
 _GRAM = 32
@@ -106,14 +106,22 @@ def decide(gram: np.ndarray, whole: np.ndarray, doc: np.ndarray, twice: np.ndarr
     return codes
 
 
-def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+def common_extension(hashes: PrefixHashes, text: np.ndarray, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
     """How many bytes, up to ``length``, the suffixes at ``a`` and ``b`` share.
 
-    The whole length is tried first, and where it differs a binary search over
-    prefix hashes finds the place.
+    The whole length is tried first, and equal hashes are verified byte by byte.
+    Where they differ, a binary search over prefix hashes finds the place.
     """
     shared = np.full(len(a), length, np.int64)
-    live = np.flatnonzero(hashes.of(a, a + length) != hashes.of(b, b + length))
+    same = hashes.of(a, a + length) == hashes.of(b, b + length)
+    equal = np.flatnonzero(same)
+    words = np.ndarray(len(text) - 7, np.uint64, text, strides=(1,))
+    verified = np.ones(len(equal), bool)
+    for i in [*range(0, length - 8, 8), length - 8]:
+        verified &= words[a[equal] + i] == words[b[equal] + i]
+    for i in equal[~verified]:
+        shared[i] = (text[a[i] : a[i] + length] != text[b[i] : b[i] + length]).argmax()
+    live = np.flatnonzero(~same)
     a, b = a[live], b[live]
     low, high = np.zeros(len(a), np.int64), np.full(len(a), length - 1, np.int64)
     while (low < high).any():
@@ -124,42 +132,46 @@ def common_extension(hashes: PrefixHashes, a: np.ndarray, b: np.ndarray, length:
     return shared
 
 
-def sort_suffixes(text: np.ndarray, starts: np.ndarray, group: np.ndarray, length: int) -> np.ndarray:
-    """Places of ``starts`` by group, then by the ``length`` bytes from each start; equal strings keep their order.
+def repeated_suffixes(text: np.ndarray, starts: np.ndarray, group: np.ndarray, length: int) -> np.ndarray:
+    """For each of ``starts``: whether an earlier one of its group begins with the same ``length`` bytes.
 
-    A merge sort of all groups at once.  The rank of a suffix in the run it is
-    merged with is found by binary search.
+    A merge sort of all groups at once.  The place of a suffix in the run that
+    its own is merged with is found by binary search.  A suffix that meets its
+    equal in an earlier run is repeated and leaves the sort, so runs hold
+    distinct strings and many copies of one string cost little.
     """
     hashes = PrefixHashes(text)
-    order = np.argsort(group, kind="stable")
+    found = np.zeros(len(starts), bool)
     sizes = np.bincount(group)
+    order = np.argsort(group, kind="stable")
+    size = sizes[group[order]]
     begin = (np.cumsum(sizes) - sizes)[group[order]]
-    end = begin + sizes[group[order]]
+    run = np.arange(len(order)) - begin
     width = 1
-    while width < sizes.max(initial=0):
-        place = np.arange(len(order))
-        block = (place - begin) // width
-        right = block % 2 == 1
-        other = np.minimum(np.where(right, begin + (block - 1) * width, begin + (block + 1) * width), end)
-        low, high = other.copy(), np.minimum(other + width, end)
+    while len(order := order[size > width]):
+        begin, run, size = (values[size > width] for values in (begin, run, size))
+        key = begin + run
+        own, other = np.searchsorted(key, key), np.searchsorted(key, begin + (run ^ 1))
+        low, high = other.copy(), np.searchsorted(key, begin + (run ^ 1), "right")
+        later = run % 2 == 1
         live = np.flatnonzero(low < high)
         while len(live):
             middle = (low[live] + high[live]) // 2
             mine, theirs = starts[order[live]], starts[order[middle]]
-            shared = common_extension(hashes, mine, theirs, length)
+            shared = common_extension(hashes, text, mine, theirs, length)
+            equal = shared == length
             at = np.minimum(shared, length - 1)
-            difference = text[theirs + at].astype(np.int16) - text[mine + at]
-            before = np.where(shared == length, right[live], difference < 0)
-            low[live[before]] = middle[before] + 1
-            high[live[~before]] = middle[~before]
+            before = np.where(equal, later[live], text[theirs + at] < text[mine + at])
+            found[order[live[equal & later[live]]]] = True
+            low[live] = np.where(before, middle + 1, np.where(equal, middle, low[live]))
+            high[live] = np.where(equal, low[live], np.where(before, high[live], middle))
             live = live[low[live] < high[live]]
-        start = np.where(right, begin + (block - 1) * width, begin + block * width)
-        target = start + (place - begin - block * width) + (low - other)
         merged = np.empty_like(order)
-        merged[target] = order
-        order = merged
+        merged[np.minimum(own, other) + np.arange(len(order)) - own + low - other] = np.arange(len(order))
+        merged = merged[~found[order[merged]]]
+        order, begin, run, size = order[merged], begin[merged], run[merged] // 2, size[merged]
         width *= 2
-    return order
+    return found
 
 
 def repeated_starts(texts: list[bytes], gram: np.ndarray, length: int) -> np.ndarray:
@@ -171,15 +183,10 @@ def repeated_starts(texts: list[bytes], gram: np.ndarray, length: int) -> np.nda
     starts = np.repeat(base - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
     # Windows whose first halves differ can't be equal; telling them apart by hash keeps the groups small.
     head = PrefixHashes(text).of(starts, starts + length // 2)
-    _, group = np.unique((np.repeat(gram.view(np.uint64), windows) * _MIX ^ head) * _MIX, return_inverse=True)
-    order = sort_suffixes(text, starts, group, length)
-    a, b = starts[order[:-1]], starts[order[1:]]
-    near = np.flatnonzero((group[order[:-1]] == group[order[1:]]) & (common_extension(PrefixHashes(text), a, b, length) == length))
-    equal = np.ones(len(near), bool)
-    for i in range(length):
-        equal &= text[a[near] + i] == text[b[near] + i]
+    _, group, sizes = np.unique((np.repeat(gram.view(np.uint64), windows) * _MIX ^ head) * _MIX, return_inverse=True, return_counts=True)
+    shared = np.flatnonzero(sizes[group] > 1)
     found = np.zeros(len(starts), bool)
-    found[order[near[equal] + 1]] = True
+    found[shared] = repeated_suffixes(text, starts[shared], group[shared], length)
     return found
 
 
@@ -212,69 +219,72 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
         })
 
     def answer(table: pa.Table) -> pa.Table:
+        table = table.sort_by("asker")
         flat = {name: table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in ("gram", "whole", "doc", "twice")}
         codes = decide(*flat.values()).tobytes()
         ends = np.cumsum([0, *map(len, table["gram"])]).tolist()
         return pa.table({"asker": table["asker"], "bucket": table["bucket"], "codes": pa.array([codes[a:b] for a, b in zip(ends, ends[1:])], pa.binary())})
 
     asked = stored.groupBy("slice").applyInArrow(ask, "asker long, bucket int, gram array<long>, whole array<long>, doc array<long>, twice array<boolean>")
-    codes = space.stage(each_bucket(asked, answer, "asker long, bucket int, codes binary"), "codes")
+    codes = each_bucket(asked, answer, "asker long, bucket int, codes binary")
 
-    def coded_runs(texts: list[bytes], answers: pa.Table) -> dict[str, np.ndarray]:
+    def tell(table: pa.Table, answers: pa.Table) -> pa.Table:
+        """The repeated runs of a slice as stretches of window starts, and the undecided ones with their strings."""
+        ids, texts = texts_of(table)
         found = runs(texts, length)
         order, _ = split_keys(found["gram"], buckets)
-        told = np.frombuffer(b"".join(answers.sort_by("bucket")["codes"].to_pylist()), np.int8)
-        found["code"] = np.empty(len(order), np.int8)
-        found["code"][order] = told
-        return found
-
-    def show(table: pa.Table, answers: pa.Table) -> pa.Table:
-        ids, texts = texts_of(table)
-        found = coded_runs(texts, answers)
-        open_ = np.flatnonzero(found["code"] == UNDECIDED)
-        own, start, end = (found[name][open_] for name in ("text", "start", "end"))
+        code = np.empty(len(order), np.int8)
+        code[order] = np.frombuffer(b"".join(answers.sort_by("bucket")["codes"].to_pylist()), np.int8)
+        row, start, end = found["text"], found["start"], found["end"]
+        joined = np.zeros(len(code), bool)
+        joined[1:] = (code[1:] == REPEATED) & (code[:-1] == REPEATED) & (row[1:] == row[:-1]) & (start[1:] == end[:-1])
+        first = np.flatnonzero(~joined)
+        end = end[np.append(first[1:], len(code)) - 1] if len(code) else end
+        told = code[first] != NEW
+        first, end = first[told], end[told]
+        strings = [
+            texts[t][a : b + length - 1] if open_ else None
+            for t, a, b, open_ in zip(row[first].tolist(), start[first].tolist(), end.tolist(), (code[first] == UNDECIDED).tolist())
+        ]
         return pa.table({
-            "asker": pa.array(np.full(len(open_), table["slice"][0].as_py() if len(table) else 0), pa.int64()),
-            "gram": found["gram"][open_].view(np.int64),
-            "doc": ids[own],
-            "start": start,
-            "string": pa.array([texts[t][a : b + length - 1] for t, a, b in zip(own.tolist(), start.tolist(), end.tolist())], pa.binary()),
+            "asker": pa.array(np.full(len(first), table["slice"][0].as_py() if len(table) else 0), pa.int64()),
+            "row": row[first],
+            "start": start[first],
+            "end": end,
+            "doc": ids[row[first]],
+            "gram": found["gram"][first].view(np.int64),
+            "string": pa.array(strings, pa.binary()),
         })
 
-    shown = with_answers(stored, codes, show, "asker long, gram long, doc long, start long, string binary")
+    told = space.stage(with_answers(stored, codes, tell, "asker long, row long, start long, end long, doc long, gram long, string binary"), "told")
     parts = F.pmod(F.xxhash64("gram"), F.lit(buckets)).cast("int")
 
     def resolve(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("doc", "ascending"), ("start", "ascending")])
+        table = table.sort_by([(name, "ascending") for name in ("doc", "asker", "row", "start")])
         strings = table["string"].to_pylist()
         windows = np.fromiter(map(len, strings), np.int64, len(strings)) - length + 1
         found = repeated_starts(strings, table["gram"].to_numpy(), length)
-        row = np.repeat(np.arange(len(strings)), windows)
-        place = np.arange(len(row)) - np.repeat(np.cumsum(windows) - windows, windows) + table["start"].to_numpy()[row]
-        change = np.ones(len(row), bool)
-        change[1:] = (row[1:] != row[:-1]) | (found[1:] != found[:-1])
+        string = np.repeat(np.arange(len(strings)), windows)
+        place = np.arange(len(string)) - np.repeat(np.cumsum(windows) - windows, windows) + table["start"].to_numpy()[string]
+        change = np.ones(len(string), bool)
+        change[1:] = (string[1:] != string[:-1]) | (found[1:] != found[:-1])
         first = np.flatnonzero(change)
-        last = np.append(first[1:], len(row)) - 1
-        kept = found[first] if len(row) else first
+        last = np.append(first[1:], len(string)) - 1
+        kept = found[first] if len(string) else first
         first, last = first[kept], last[kept]
-        return pa.table({"asker": table["asker"].to_numpy()[row[first]], "doc": table["doc"].to_numpy()[row[first]], "start": place[first], "end": place[last] + 1})
+        return pa.table({"asker": table["asker"].to_numpy()[string[first]], "row": table["row"].to_numpy()[string[first]], "start": place[first], "end": place[last] + 1})
 
-    resolved = shown.withColumn("bucket", parts).groupBy("bucket").applyInArrow(resolve, "asker long, doc long, start long, end long")
-    answers = codes.unionByName(resolved, allowMissingColumns=True)
+    stretch = "asker long, row long, start long, end long"
+    resolved = told.where("string IS NOT NULL").withColumn("bucket", parts).groupBy("bucket").applyInArrow(resolve, stretch)
+    repeated = told.where("string IS NULL").select("asker", "row", "start", "end").union(resolved)
 
-    def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
+    def finish(table: pa.Table, repeated: pa.Table) -> pa.Table:
         ids, texts = texts_of(table)
-        coded = answers.filter(pa.compute.is_valid(answers["codes"]))
-        sorted_ = answers.filter(pa.compute.is_null(answers["codes"]))
-        found = coded_runs(texts, coded)
-        whole = found["code"] == REPEATED
         base = np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64)
-        place = base[np.concatenate([found["text"][whole], np.searchsorted(ids, sorted_["doc"].to_numpy())])]
-        starts = place + np.concatenate([found["start"][whole], sorted_["start"].to_numpy()])
-        ends = place + np.concatenate([found["end"][whole], sorted_["end"].to_numpy()]) + length - 1
+        place = base[repeated["row"].to_numpy()]
         cover = np.zeros(base[-1] + 1, np.int64)
-        np.add.at(cover, starts, 1)
-        np.add.at(cover, ends, -1)
+        np.add.at(cover, place + repeated["start"].to_numpy(), 1)
+        np.add.at(cover, place + repeated["end"].to_numpy() + length - 1, -1)
         gone = np.cumsum(cover)[:-1] > 0
         removed, kept = [], []
         for text, a, b in zip(texts, base.tolist(), base[1:].tolist()):
@@ -282,9 +292,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             removed.append([{"start": s, "end": e} for s, e in edges.tolist()])
             kept.append(np.frombuffer(text, np.uint8)[~gone[a:b]].tobytes() if len(edges) else text)
         span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-        return pa.table({"doc_id": ids, "n_bytes": np.diff(base), "removed": pa.array(removed, pa.list_(span)), "kept": pa.array(kept, pa.binary())})
+        return pa.table({"doc_id": known(ids), "n_bytes": np.diff(base), "removed": pa.array(removed, pa.list_(span)), "kept": pa.array(kept, pa.binary())})
 
-    return with_answers(stored, answers, finish, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
+    return with_answers(stored, repeated, finish, "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
