@@ -32,8 +32,8 @@ def held_out(doc_id: Column, folds: int, fold: int) -> Column:
 
 
 def words_of(text: str | None) -> list[str]:
-    """The lower-cased runs of letters of a text, each with a leading space."""
-    return [SPACE + w for w in _WORD.findall((text or "").lower())]
+    """The lower-cased runs of letters of a text, each with a leading space; signs such as ² and ½ alone are no word."""
+    return [SPACE + w for w in _WORD.findall((text or "").lower()) if w.isalpha() or any(map(str.isalpha, w))]
 
 
 class LanguageModel:

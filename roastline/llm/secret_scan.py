@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +88,10 @@ def randomness(value: str) -> float:
 def find_random(text: str, taken: list[tuple[int, int]], rate: float = FALSE_DISCOVERIES) -> list[tuple[int, int]]:
     """Strings outside the spans ``taken`` that pass the tests at a false-discovery rate of ``rate``."""
     found = [(m.start(), m.end()) for m in _CANDIDATE.finditer(text)]
-    found = [(a, b) for a, b in found if not any(a < d and c < b for c, d in taken)]
+    if found and taken:
+        starts, ends = zip(*sorted(taken))
+        reach = [0, *accumulate(ends, max)]
+        found = [(a, b) for a, b in found if reach[bisect_left(starts, b)] <= a]
     if not found:
         return []
     total = sum(b - a for a, b in found)

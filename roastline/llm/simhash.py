@@ -131,7 +131,8 @@ def near_duplicates(
     ``distance`` bits from the next, connects; its id is the smallest
     ``doc_id`` in it.  Words are separated by white space, without regard to
     the case of A to Z.  Null and empty texts have the fingerprint 0 and are
-    linked like any other.
+    linked like any other.  A row without an id belongs to the component of
+    the rows with its own fingerprint, and links no others.
     """
     space = workspace(docs, "simhash")
 
@@ -142,7 +143,7 @@ def near_duplicates(
     given = docs.select(column(doc_id).cast("long").alias("doc_id"), column(text).alias("text"))
     prints = space.stage(with_text_columns(given, "text", "bits long", annotate, ["doc_id"]), "fingerprints")
     distinct = space.stage(prints.groupBy("bits").agg(F.min("doc_id").alias("id")), "distinct")
-    linked = connected_components(link_fingerprints(distinct, distance), space)
+    linked = connected_components(link_fingerprints(distinct.where("id IS NOT NULL"), distance), space)
     classes = space.stage(
         distinct.join(linked, distinct["id"] == linked["node"], "left").select("bits", F.coalesce("component", "id").alias("component_id")), "classes"
     )
