@@ -9,6 +9,8 @@ would return.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +39,8 @@ class Encoder:
                 self.rank[i] = int(-self.pieces.scores[i])
                 self.parts[i] = last
                 merges[last] = self.rank[i]
-        self.single = np.zeros(size, bool)
-        self.single[[i for text, i in number.items() if len(text) == 1]] = True
+        self.single = np.zeros(sys.maxunicode + 1, bool)
+        self.single[[ord(text) for text in number if len(text) == 1]] = True
         self.merges = KeyIndex(np.array([a << 32 | b for a, b in merges], np.uint64))
         self.merge_rank = np.array(list(merges.values()), np.int32)
         self.joined = self._pair_bits({p[i : i + 2] for p in number for i in range(len(p) - 1)})
@@ -60,7 +62,7 @@ class Encoder:
         return (first.astype(np.int64) * 2654435761 + second) & ((1 << _PAIR_BITS) - 1)
 
     def _pair_bits(self, pairs: set[str]) -> np.ndarray:
-        """Marks pairs of neighbouring characters that some piece holds; a stray mark only makes a word longer."""
+        """Marks pairs of neighbouring characters that some piece holds; between single pieces, a stray mark only makes a word longer."""
         bits = np.zeros(1 << _PAIR_BITS, bool)
         codes = np.array([[ord(a), ord(b)] for a, b in pairs], np.int64).reshape(-1, 2)
         bits[self._slots(codes[:, 0], codes[:, 1])] = True
@@ -143,7 +145,9 @@ class Encoder:
         codes = np.frombuffer(whole.encode("utf-32-le"), np.uint32)
         cut = np.ones(len(codes) + 1, bool)
         if len(codes):
-            cut[1:-1] = ~self.joined[self._slots(codes[:-1], codes[1:])]
+            # A character that is no piece stands alone, so that it gets byte pieces.
+            single = self.single[codes]
+            cut[1:-1] = ~(self.joined[self._slots(codes[:-1], codes[1:])] & single[:-1] & single[1:])
         bounds = np.cumsum([0, *map(len, marked)])
         cut[bounds] = True
         edges = np.flatnonzero(cut).tolist() if len(codes) else [0]
