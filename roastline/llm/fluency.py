@@ -1,9 +1,10 @@
 """Language-model scores of documents by stupid backoff over the corpus's own n-grams.
 
-The corpus is counted into tables of words and word pairs, partitioned by the
-n-gram's hash.  Each document's n-grams are looked up there, and the log scores
-are summed per document.  A pair that the corpus holds only once tells nothing
-about the text it is in, so it backs off to its second word.
+The corpus is counted into tables of n-grams from single words up to the
+model's order, partitioned by the n-gram's hash.  Each document's n-grams are
+looked up there, and the log scores are summed per document.  An n-gram that
+the corpus holds only once tells nothing about the text it is in, so it backs
+off to the one without its first word.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ from roastline.llm.batches import read_table, workspace
 from roastline.llm.exchange import each_bucket, known, split_keys, store_slices, texts_of, with_answers
 from roastline.llm.pieces import numbered
 
+ORDER = 3
 BACKOFF = 0.4
-_PAIR = np.uint64(0x9E3779B97F4A7C15)
+_NEXT = np.uint64(0x9E3779B97F4A7C15)
 
 
-def n_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words, hashes of the pairs that they end (0 for a text's first word), and the words per text.
+def n_grams(texts: list[bytes], order: int) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """Per length from 1 to ``order``, the places of the words that end an n-gram of one text and the n-grams' hashes; and the words per text.
 
     Words are separated by white space, without regard to the case of A to Z.
     """
@@ -31,11 +33,15 @@ def n_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     distinct, places = numbered([w for row in rows for w in row])
     words = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))[places]
     sizes = np.fromiter(map(len, rows), np.int64, len(rows))
-    pairs = np.zeros_like(words)
-    pairs[1:] = (words[:-1] * _PAIR ^ words[:-1] >> np.uint64(29)) * _PAIR + words[1:]
-    firsts = (np.cumsum(sizes) - sizes)[sizes > 0]
-    pairs[firsts] = 0
-    return words, pairs, sizes
+    before = np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    grams, hashes = [], words
+    for length in range(1, order + 1):
+        at = np.flatnonzero(before >= length - 1)
+        grams.append((at, hashes[at]))
+        longer = np.zeros_like(words)
+        longer[1:] = (hashes[:-1] * _NEXT ^ hashes[:-1] >> np.uint64(29)) * _NEXT + words[1:]
+        hashes = longer
+    return grams, sizes
 
 
 def keys_and_counts(hashes: np.ndarray, buckets: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
@@ -49,20 +55,24 @@ def keys_and_counts(hashes: np.ndarray, buckets: int) -> tuple[list[np.ndarray],
     return [keys[r] for r in rows], [counts[r][counts[r] > 1] for r in rows], rank[places]
 
 
-def score_fluency(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+def score_fluency(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", order: int = ORDER) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_score`` and ``mean_score`` of each whole text.
 
-    ``log_score`` is the sum over words of log(count of the pair / count of its
-    first word), or, where the corpus has the pair only once, of log(0.4 * count
-    of the word / all words).  ``mean_score`` is that per word.  Null and empty
-    texts have no words, a sum of 0 and a null mean.
+    ``log_score`` is the sum over words of log(count of the n-gram / count of it
+    without its last word), for the longest n-gram of up to ``order`` words that
+    ends there and that the corpus has more than once; a single word's count is
+    divided by that of all words.  Each word fewer than ``order`` multiplies the
+    quotient by 0.4.  ``mean_score`` is that per word.  Null and empty texts have
+    no words, a sum of 0 and a null mean.
     """
+    if order < 1:
+        raise ValueError(f"order must be at least 1, not {order}")
     stored, buckets = store_slices(docs, text, doc_id, workspace(docs, "fluency"))
 
     def ask(table: pa.Table) -> pa.Table:
-        words, pairs, _ = n_grams(texts_of(table)[1])
+        grams, _ = n_grams(texts_of(table)[1], order)
         out: dict[str, list] = {"asker": [], "kind": [], "bucket": [], "keys": [], "counts": []}
-        for kind, given in enumerate((words, pairs[pairs != 0])):
+        for kind, (_, given) in enumerate(grams):
             for bucket, (keys, counts) in enumerate(zip(*keys_and_counts(given, buckets)[:2])):
                 if len(keys):
                     for name, value in zip(out, (table["slice"][0].as_py(), kind, bucket, keys.view(np.int64), counts)):
@@ -91,17 +101,19 @@ def score_fluency(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -
 
     def finish(table: pa.Table, answers: pa.Table) -> pa.Table:
         ids, texts = texts_of(table)
-        words, pairs, sizes = n_grams(texts)
+        grams, sizes = n_grams(texts, order)
         answers = answers.sort_by([("kind", "ascending"), ("bucket", "ascending")])
         totals = np.concatenate([np.zeros(0, np.int64), *[np.array(x.as_py()) for x in answers["totals"]]])
-        of_word, of_pair = np.zeros(len(words)), np.zeros(len(words))
-        inner, done = np.flatnonzero(pairs), 0
-        for given, target, at in ((words, of_word, slice(None)), (pairs[inner], of_pair, inner)):
+        counts, done = np.zeros((order, sizes.sum())), 0
+        for count, (at, given) in zip(counts, grams):
             places = keys_and_counts(given, buckets)[2]
-            target[at] = totals[done + places]
+            count[at] = totals[done + places]
             done += places.max(initial=-1) + 1
-        before = np.roll(of_word, 1)
-        scores = np.log(np.where(of_pair > 1, of_pair / np.maximum(before, 1), BACKOFF * of_word / all_words))
+        chances = BACKOFF ** (order - 1) * counts[0] / all_words
+        for length in range(2, order + 1):
+            own, shorter = counts[length - 1], np.roll(counts[length - 2], 1)
+            chances = np.where(own > 1, BACKOFF ** (order - length) * own / np.maximum(shorter, 1), chances)
+        scores = np.log(chances)
         ends = np.cumsum(sizes)
         sums = np.diff(np.concatenate([[0.0], np.cumsum(scores)])[np.concatenate([[0], ends])])
         means = [s / n if n else None for s, n in zip(sums.tolist(), sizes.tolist())]
