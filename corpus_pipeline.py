@@ -25,9 +25,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies, and documents without an id."""
-    copies = near_duplicates(docs).groupBy("doc_id").agg(F.max("component_id").alias("last"))
-    return docs.join(copies.where("last < doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep the document with the smallest id of every group of near copies, and documents without an id.
+
+    Rows that share an id are documents of their own: if several in a group
+    have its smallest id, one of them stays.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    # Stored, because another run of the scan may number the rows differently.
+    rows = workspace(docs, "near-copies").stage(numbered, "rows")
+    known = rows.where("doc.doc_id IS NOT NULL").select("row", "doc.doc_id", "doc.text")
+    copies = near_duplicates(known, doc_id="row").select(F.col("doc_id").alias("row"), "component_id")
+    first = copies.join(known.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    kept = rows.join(first.select("first.row", F.lit(True).alias("stays")), "row", "left")
+    return kept.where("stays OR doc.doc_id IS NULL").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
