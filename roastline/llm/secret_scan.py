@@ -13,9 +13,7 @@ from __future__ import annotations
 
 import math
 import re
-from bisect import bisect_left
 from collections import Counter
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +29,8 @@ _ASSIGN = re.compile(
 _ASSIGN_VALUE_LENGTH = 6
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-#: Strings worth testing: long, with a digit, and with letters.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+#: Strings worth testing: long, and with letters.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
 _ENCODINGS = (
     ("0123456789abcdef", 16),
     ("0123456789ABCDEF", 16),
@@ -66,6 +64,8 @@ def randomness(value: str) -> float:
     """
     body = [c for c in value if c.isalnum()]
     n, letters = len(body), set(value.rstrip("="))
+    if n < 2:
+        return 1.0
     size = next((size for alphabet, size in _ALPHABETS if letters <= alphabet), 64)
     chi_squared = size / n * sum(c * c for c in Counter(body).values()) - n
     codes = [ord(c) for c in body]
@@ -85,13 +85,23 @@ def randomness(value: str) -> float:
     return both * (1 - math.log(both))
 
 
+def blanked(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` with spaces in place of what the spans cover."""
+    out, done = [], 0
+    for start, end in sorted(spans):
+        if end > done:
+            start = max(start, done)
+            out += [text[done:start], " " * (end - start)]
+            done = end
+    return "".join(out) + text[done:]
+
+
 def find_random(text: str, taken: list[tuple[int, int]], rate: float = FALSE_DISCOVERIES) -> list[tuple[int, int]]:
-    """Strings outside the spans ``taken`` that pass the tests at a false-discovery rate of ``rate``."""
-    found = [(m.start(), m.end()) for m in _CANDIDATE.finditer(text)]
-    if found and taken:
-        starts, ends = zip(*sorted(taken))
-        reach = [0, *accumulate(ends, max)]
-        found = [(a, b) for a, b in found if reach[bisect_left(starts, b)] <= a]
+    """Strings outside the spans ``taken`` that pass the tests at a false-discovery rate of ``rate``.
+
+    A string that a span touches is tested as far as it lies outside.
+    """
+    found = [(m.start(), m.end()) for m in _CANDIDATE.finditer(blanked(text, taken))]
     if not found:
         return []
     total = sum(b - a for a, b in found)
@@ -141,7 +151,7 @@ def redact(text: str, spans: list[tuple[int, int]]) -> str:
     """``text`` with each stretch that the spans cover replaced by ``[SECRET]``."""
     out, done = [], 0
     for start, end in sorted(spans):
-        if start >= done:
+        if start > done or not out:
             out += [text[done:start], "[SECRET]"]
         done = max(done, end)
     return "".join(out) + text[done:]
