@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 from roastline.llm.batches import read_table, tokenizer_path, workspace
 from roastline.llm.contamination import remove_contaminated
 from roastline.llm.encoding import Encoder, encode_texts
-from roastline.llm.language import UNDETERMINED, identify_languages, learn_languages
+from roastline.llm.language import UNDETERMINED, identify_languages, learn_languages, with_words
 from roastline.llm.secret_scan import redact_secrets
 from roastline.llm.simhash import near_duplicates
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without a letter of any language; ``lang`` stays as given."""
+    """Drop documents without a letter of any language, also when none could be learned; ``lang`` stays as given."""
     model = learn_languages(docs, tokenizer_path("piece_bpe_32k.model"))
-    kept = identify_languages(docs, model) if model.languages else docs.withColumn("lang_pred", F.lit("any"))
-    return kept.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    kept = identify_languages(docs, model).where(F.col("lang_pred") != UNDETERMINED) if model.languages else with_words(docs)
+    return kept.select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -149,6 +149,15 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     return with_text_columns(docs, text, "lang_pred string, score double", annotate, keep)
 
 
+def with_words(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a letter."""
+
+    def annotate(texts: pa.StringArray) -> list[pa.Array]:
+        return [pa.array([bool(words_of(t)) for t in texts.to_pylist()], pa.bool_())]
+
+    return with_text_columns(docs, text, "has_words boolean", annotate).where("has_words").drop("has_words")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from three quarters of the labelled ones."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out(F.col("doc_id"), 4, 2))

@@ -2,7 +2,17 @@
 
 from __future__ import annotations
 
-from corpus_pipeline import keep_one_of_near_copies
+import pytest
+
+from corpus_pipeline import keep_known_languages, keep_one_of_near_copies
+
+
+@pytest.mark.parametrize("lang", [None, "en"])
+def test_texts_without_a_letter_are_dropped_with_and_without_known_languages(spark, lang):
+    rows = [(1, "the cup of water", lang), (2, None, None), (3, "12 - 3² ½", None), (4, "", None), (5, "été", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 5]
 
 
 def test_one_of_near_copies_stays_when_ids_are_repeated(spark):
