@@ -167,7 +167,7 @@ def nearest_neighbours(
             for query, vector in zip(queries["vec_id"].to_pylist(), queries["vector"].to_pylist()):
                 own = np.array(vector, np.float64)
                 size = np.linalg.norm(own)
-                near = np.array(graph.search((own / size).astype(np.float32)))
+                near = np.array(graph.search((own / size).astype(np.float32), max(SEARCH_WIDTH, k + 1)))
                 scores = values[near] @ own / (norms[near] * size)
                 best = sorted((-s, i) for s, node in zip(scores.tolist(), near.tolist()) for i in row["ids"][node] if i != query)[:k]
                 out["query_id"] += [query] * len(best)

@@ -59,3 +59,10 @@ def test_neighbours(spark):
         assert len(got) == 5
         hits += len({i for _, i in best} & {i for _, i in got})
     assert hits >= 0.9 * 35 and len(found) == 35
+
+
+def test_more_neighbours_than_the_usual_search_width(spark):
+    values = np.random.default_rng(2).normal(size=(260, 8)).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id long, embedding array<float>")
+    found = nearest_neighbours(table, table.where("vec_id < 3"), 200).collect()
+    assert sorted((r["query_id"], r["rank"]) for r in found) == [(q, rank) for q in range(3) for rank in range(1, 201)]
