@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from folders import data_folder
 from roastline.functions import in_channel, month_end
 from roastline.operators.transactions import with_channel
 from roastline.plans import jobs

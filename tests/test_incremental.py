@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import data_folder
+from folders import data_folder
 from golden import DETAIL, OBSERVED, write_tables
 from roastline.plans import jobs
 from roastline.plans.model import SalesModel

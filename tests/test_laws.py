@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_folder
+from folders import data_folder
 from roastline.plans import jobs
 from roastline.sources import tables
 

@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from conftest import data_folder
+from folders import data_folder
 from roastline.plans import jobs
 
 BATCH_JOBS = sorted(

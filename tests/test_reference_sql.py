@@ -8,7 +8,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from conftest import data_folder
+from folders import data_folder
 from roastline.plans import jobs, reference_sql
 from roastline.streaming import jobs as streaming_jobs
 

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import data_folder
+from folders import data_folder
 from golden import GB, OBSERVED, TRANSACTIONS, write_tables
 from roastline.operators import rollups
 from roastline.plans import jobs

@@ -116,7 +116,7 @@ def test_empty_sales_give_null_rate(spark, tmp_path):
 
 
 def test_salted_join_equals_broadcast_join(spark):
-    from conftest import data_folder
+    from folders import data_folder
 
     folder = data_folder("sf0.001")
     broadcast = SalesModel(spark, folder, Settings(), job="test").fact
@@ -127,7 +127,7 @@ def test_salted_join_equals_broadcast_join(spark):
 
 
 def test_results_do_not_depend_on_partitioning(spark):
-    from conftest import data_folder
+    from folders import data_folder
     from roastline.operators import rollups
     from roastline.sources import tables
 
@@ -218,7 +218,7 @@ def test_previous_in_order_matches_a_plain_lag(spark):
 
 
 def test_no_python_in_batch_plans(spark):
-    from conftest import data_folder
+    from folders import data_folder
 
     folder = data_folder("sf0.001")
     for name in ["sales_fact", "b2b_monthly_rollup", "transaction_quality_report", "b2b_forecast"]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import shutil
 
-from conftest import data_folder
+from folders import data_folder
 from pyspark.sql import functions as F
 
 from roastline.functions.timestamps import parse_timestamp
