@@ -79,8 +79,6 @@ class Settings:
     refresh_block_rows: int = 100_000
     # A join key with more rows than this is joined by broadcast instead of by shuffle.
     hot_key_rows: int = 1_000_000
-    # Rows per bucket of the bucketed log-order lag.
-    lag_bucket_rows: int = 1 << 20
     # Relative standard error of the approximate distinct counts.
     approx_distinct_rsd: float = 0.01
     # Accuracy of approximate percentiles (rank error about 1 / accuracy of the group size).

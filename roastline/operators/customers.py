@@ -1,4 +1,4 @@
-"""What customers buy and whether they come back: retention, accounts, baskets and return scores.
+"""What customers buy and whether they come back: retention, accounts, order rhythm, baskets and return scores.
 
 All reports start from one aggregation of the sales fact per customer (and
 month or coffee family), so a customer with very many purchases is reduced in
@@ -13,8 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roastline.config import DEFAULT, Settings
-from roastline.functions import in_channel
+from roastline.config import CHANNELS, DEFAULT, Settings
+from roastline.functions import in_channel, parse_timestamp
 from roastline.operators.transactions import with_channel
 from roastline.operators.windows import running_totals
 
@@ -154,3 +154,64 @@ def customer_return_scores(
     rows, returns = F.coalesce("rows", F.lit(0)), F.coalesce("returns", F.lit(0))
     score = (returns + prior_rows * overall) / (rows + prior_rows)
     return scored.select("customer_id", "purchases", "last_purchase", score.alias("score"), "returned")
+
+
+def customer_dimension(fact: DataFrame, log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+    """One row per customer of the log or the sales: when seen, what and where they buy.
+
+    ``first_logged`` is the earliest readable time in the log, ``main_channel``
+    the channel of most purchases (of equals the first by name), and
+    ``logged_late`` tells that the log has the customer only after the day of
+    their first purchase.  Both tables are reduced to one row per customer
+    before they meet.
+    """
+    logged = log.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.lit(True).alias("in_log"), F.min(parse_timestamp(F.col("created_at"), settings.timestamp_formats)).alias("first_logged")
+    )
+    bought = F.col("quantity") > 0
+    by_channel = {c: F.count_if(bought & (F.col("channel") == c)) for c in sorted(CHANNELS)}
+    sales = with_channel(fact).where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.count_if(bought).alias("purchases"),
+        F.min(F.when(bought, F.col("created_at"))).alias("first_purchase"),
+        F.max(F.when(bought, F.col("created_at"))).alias("last_purchase"),
+        F.coalesce(F.sum("lbs"), F.lit(0.0)).alias("lbs"),
+        *[n.alias(f"in_{c}") for c, n in by_channel.items()],
+    )
+    most = F.greatest(*[F.col(f"in_{c}") for c in by_channel])
+    main = F.coalesce(*[F.when((F.col(f"in_{c}") == most) & (most > 0), c) for c in by_channel])
+    return logged.join(sales, "customer_id", "full").select(
+        "customer_id",
+        F.coalesce("in_log", F.lit(False)).alias("in_log"),
+        "first_logged",
+        F.coalesce("purchases", F.lit(0)).cast("bigint").alias("purchases"),
+        "first_purchase", "last_purchase",
+        main.alias("main_channel"),
+        F.coalesce("lbs", F.lit(0.0)).alias("lbs"),
+        (F.to_date("first_logged") > F.to_date("first_purchase")).alias("logged_late"),
+    )
+
+
+def wholesale_order_rhythm(fact: DataFrame, date: dt.date) -> DataFrame:
+    """How long every wholesale account has been silent on ``date``, against its usual time between orders.
+
+    Lines of one day are one order.  An account's order days are gathered in
+    its row: there are at most as many as days in the analysis window.
+    """
+    b2b = purchases(fact).where(in_channel("b2b", F.col("source"), F.col("unit_type")) & (F.col("created_at") < F.lit(date).cast("timestamp_ntz")))
+    days = b2b.groupBy("customer_id", F.to_date("created_at").alias("day")).agg(F.sum("lbs").alias("lbs"))
+    accounts = days.groupBy("customer_id").agg(F.sort_array(F.collect_list("day")).alias("days"), F.sum("lbs").alias("lbs"))
+    later = F.slice("days", 2, F.greatest(F.size("days") - 1, F.lit(0)))
+    gaps = F.sort_array(F.transform(later, lambda day, i: F.date_diff(day, F.get("days", i))))
+    last, n = F.element_at("days", -1), F.size("gaps")
+    middle = (F.get("gaps", F.floor((n - 1) / 2).cast("int")) + F.get("gaps", F.floor(n / 2).cast("int"))) / 2
+    rows = accounts.withColumn("gaps", gaps).withColumns({"usual_gap": middle, "days_silent": F.date_diff(F.lit(date), last)})
+    return rows.select(
+        "customer_id",
+        F.size("days").cast("bigint").alias("order_days"),
+        last.alias("last_order"),
+        "usual_gap",
+        F.try_element_at("gaps", F.lit(-1)).alias("longest_gap"),
+        "days_silent",
+        (F.col("days_silent") / F.col("usual_gap")).alias("lateness"),
+        (F.col("lbs") / F.size("days")).alias("lbs_per_order_day"),
+    )

@@ -34,7 +34,7 @@ def checked_broadcast_join(
     how: str = "inner",
     *,
     small_bytes: int,
-    spread: list[Column] | None = None,
+    spread: list[Column],
     settings: Settings = DEFAULT,
 ) -> DataFrame:
     """Join ``large`` to ``small`` on ``keys``, broadcasting ``small`` only when it is small.
@@ -42,15 +42,15 @@ def checked_broadcast_join(
     ``small_bytes`` is the size of ``small`` from :func:`table_bytes`.  When it
     exceeds the broadcast limit, each row of ``large`` gets a salt drawn from
     ``spread`` (columns that vary between rows with the same key), and the
-    rows of ``small`` are repeated once per salt value.
+    rows of ``small`` are repeated once per salt value.  ``spread`` must be
+    columns of the data, so that a repeated task deals its rows out alike.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"unsupported join type {how!r}")
     if small_bytes <= settings.broadcast_byte_limit:
         return large.join(F.broadcast(small), keys, how)
     buckets = settings.join_salt_buckets
-    salt_source = spread if spread else [F.monotonically_increasing_id()]
-    salted_large = large.withColumn(SALT, F.pmod(F.xxhash64(*salt_source), F.lit(buckets)))
+    salted_large = large.withColumn(SALT, F.pmod(F.xxhash64(*spread), F.lit(buckets)))
     salted_small = small.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)).cast("array<bigint>")))
     return salted_large.join(salted_small, [*keys, SALT], how).drop(SALT)
 

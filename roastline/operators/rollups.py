@@ -7,12 +7,15 @@ more shuffle than a cold one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roastline.config import CHANNELS, DEFAULT, Settings
 from roastline.functions import in_channel, relabel_source
+from roastline.operators.joins import checked_broadcast_join, table_bytes
 from roastline.operators.transactions import with_channel
+from roastline.operators.windows import running_totals
+from roastline.sources.storage import Workspace
 
 ROLLUP_REQUIRED = ["created_at", "source", "origin", "blend", "roast_level", "type", "unit_price", "lbs"]
 ROLLUP_KEYS = ["year", "month", "origin", "blend", "roast_level", "type"]
@@ -117,6 +120,27 @@ def green_cost_of_sales(fact: DataFrame) -> DataFrame:
     )
 
 
+def coffee_margins(fact_detail: DataFrame, catalog: DataFrame) -> DataFrame:
+    """What each coffee family earns per channel and year, after discounts and green coffee.
+
+    Of list value (price times quantity) and net value, one stands in for the
+    other where it is missing; the catalog's mean cost of an origin stands in
+    for a missing cost.  The margin covers only rows with both a net value and
+    a green cost, whose sales are ``costed_sales``.
+    """
+    # The catalog has few origins, however much is sold.
+    means = catalog.where(F.col("origin").isNotNull()).groupBy("origin").agg(F.avg("cost").alias("mean_cost"))
+    rows = with_channel(fact_detail).where(F.col("channel").isNotNull()).join(F.broadcast(means), "origin", "left")
+    listed, net = F.col("price") * F.col("quantity"), F.col("line_item_net_sales")
+    rows = rows.withColumns({"list": F.coalesce(listed, net), "net": F.coalesce(net, listed), "green": F.col("lbs") * F.coalesce("cost", "mean_cost")})
+    costed = F.col("net").isNotNull() & F.col("green").isNotNull()
+    sums = rows.groupBy("channel", F.year("created_at").alias("year"), "sku_index").agg(
+        F.sum("lbs").alias("lbs"), F.sum("list").alias("list_sales"), F.sum("net").alias("net_sales"),
+        F.sum(F.when(costed, F.col("net"))).alias("costed_sales"), F.sum(F.when(costed, F.col("green"))).alias("green_cost"),
+    )
+    return sums.withColumn("margin", F.col("costed_sales") - F.col("green_cost"))
+
+
 def sku_sales_monthly(fact: DataFrame) -> DataFrame:
     """Lines, quantity and pounds per SKU, channel and month."""
     return (
@@ -198,22 +222,40 @@ def unit_price_percentiles_approx(fact: DataFrame, settings: Settings = DEFAULT)
     )
 
 
-def unit_weight_outliers(fact_detail: DataFrame, factor: float = 4.0, settings: Settings = DEFAULT) -> DataFrame:
+def unit_weight_outliers(fact_detail: DataFrame, space: Workspace, factor: float = 4.0, settings: Settings = DEFAULT) -> DataFrame:
     """SKUs whose price per pound is far from their siblings', a sign of a misread weight.
 
     A unit weight decoded wrongly (2.5 oz read as 2.5 lb, a missed four-pack)
     moves a SKU's price per pound by the same factor.  The median price of
-    every SKU is compared with the median over the SKUs of its family, each
-    counted once however much it sells; SKUs at least ``factor`` off either
-    way are returned.  Medians are approximate (bounded memory per group).
+    every SKU is compared with the median over the other SKUs of its family,
+    each counted once however much it sells; SKUs at least ``factor`` off
+    either way are returned.  Of two SKUs that disagree both are, since either
+    may be misread; a SKU without siblings never is.  A SKU's own median is
+    approximate (bounded memory per SKU), that of the siblings is exact.
     """
-    accuracy = settings.percentile_accuracy
     per_sku = fact_detail.where(F.col("unit_price").isNotNull()).groupBy("sku", "sku_index", "documented", "unit_lbs").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.percentile_approx("unit_price", 0.5, accuracy).alias("sku_price"),
+        F.percentile_approx("unit_price", 0.5, settings.percentile_accuracy).alias("sku_price"),
+    )
+    order = [F.col(c).asc() for c in ("sku_index", "sku_price", "sku", "unit_lbs")]
+    ranked = running_totals(per_sku, order, {"place": F.lit(1)}, lambda rows: space.stage(rows, "sku_prices"))
+    families = ranked.groupBy("sku_index").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("skus")).where("skus > 1")
+    # Without one SKU, a family's median lies among the three prices around its middle.
+    half = F.floor(F.col("skus") / 2)
+    near = ranked.join(families, "sku_index").withColumn("nth", F.col("place") - F.col("first") - half).where("nth BETWEEN -1 AND 1")
+    middle = space.stage(
+        near.groupBy("sku_index").agg(
+            (F.first("skus") % 2 == 0).alias("even"), F.first("first").alias("first"), F.first(half).alias("half"),
+            *[F.max(F.when(F.col("nth") == n, F.col("sku_price"))).alias(name) for n, name in ((-1, "below"), (0, "at"), (1, "above"))],
+        ),
+        "family_prices",
+    )
+    rows = checked_broadcast_join(ranked, middle, ["sku_index"], small_bytes=table_bytes(middle), spread=[F.col("sku")], settings=settings)
+    nth = F.col("place") - F.col("first") - F.col("half")
+    family = F.when(F.col("even"), F.when(nth < 0, F.col("at")).otherwise(F.col("below"))).otherwise(
+        F.when(nth < 0, F.col("at") + F.col("above")).when(nth == 0, F.col("below") + F.col("above")).otherwise(F.col("below") + F.col("at")) / 2
     )
-    family = F.percentile_approx("sku_price", 0.5, accuracy).over(Window.partitionBy("sku_index"))
     ratio = F.try_divide(F.col("sku_price"), F.col("family_price"))
-    return per_sku.withColumn("family_price", family).withColumn("ratio", ratio).where(
+    return rows.withColumn("family_price", family).withColumn("ratio", ratio).where(
         (F.col("ratio") >= factor) | (F.col("ratio") <= 1.0 / factor)
     ).select("sku", "sku_index", "documented", "unit_lbs", "lines", "sku_price", "family_price", "ratio")

@@ -51,7 +51,8 @@ def resolve_sku_prefix(observed: DataFrame, catalog: DataFrame, catalog_bytes: i
         .agg(F.sort_array(F.collect_list(F.struct(-F.col("header_row"), F.col("sku_index")))).alias("__candidates"))
     )
     with_head = observed.withColumn("__head", F.substring("sku", 1, n))
-    matched = checked_broadcast_join(with_head, long_keys, ["__head"], "left", small_bytes=catalog_bytes, settings=settings)
+    spread = [F.col("row_ord")]
+    matched = checked_broadcast_join(with_head, long_keys, ["__head"], "left", small_bytes=catalog_bytes, spread=spread, settings=settings)
     fitting = F.filter("__candidates", lambda c: F.startswith(F.col("sku"), c["sku_index"]))
     winner = F.try_element_at(fitting, F.lit(1))["sku_index"]
     resolved = matched.withColumn("sku_index", F.coalesce(winner, F.col("__head"))).drop("__head", "__candidates")
@@ -60,7 +61,7 @@ def resolve_sku_prefix(observed: DataFrame, catalog: DataFrame, catalog_bytes: i
         F.col("sku_index_length").alias("__catalog_length"),
         F.col("origin").isNotNull().alias("documented"),
     )
-    out = checked_broadcast_join(resolved, keys, ["sku_index"], "left", small_bytes=catalog_bytes, settings=settings)
+    out = checked_broadcast_join(resolved, keys, ["sku_index"], "left", small_bytes=catalog_bytes, spread=spread, settings=settings)
     return out.withColumn("sku_index_length", F.coalesce("__catalog_length", F.lit(n))).withColumn(
         "documented", F.coalesce("documented", F.lit(False))
     ).drop("__catalog_length")
@@ -119,11 +120,9 @@ def sku_dimension_detail(
         F.col("origin").alias("__family_origin"),
         F.col("blend").alias("__family_blend"),
     )
-    rows = checked_broadcast_join(resolved, attrs, ["sku_index"], "left", small_bytes=catalog_bytes, settings=settings)
-    rows = checked_broadcast_join(
-        rows, fam, ["sku_index"], "left", small_bytes=family_bytes,
-        spread=[F.col("row_ord")], settings=settings,
-    )
+    spread = [F.col("row_ord")]
+    rows = checked_broadcast_join(resolved, attrs, ["sku_index"], "left", small_bytes=catalog_bytes, spread=spread, settings=settings)
+    rows = checked_broadcast_join(rows, fam, ["sku_index"], "left", small_bytes=family_bytes, spread=spread, settings=settings)
     documented = F.col("documented")
     picked = {c: F.col(f"__cat_{c}") for c in ATTRIBUTES}
     picked["origin"] = F.when(documented, F.col("__cat_origin")).otherwise(F.col("__family_origin"))

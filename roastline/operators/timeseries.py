@@ -9,6 +9,8 @@ key run only over these monthly rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,11 +128,14 @@ def seasonal_profile(series: DataFrame, value: str, keys: list[str] | None = Non
 CUSTOMER_CHECKS = ["total", "bad_date", "outside_window", "null_customer", "repeat_customer", "earlier_repeat", "late_row"]
 
 
-def customer_log_quality_report(log: DataFrame, settings: Settings = DEFAULT) -> DataFrame:
+def customer_log_quality_report(
+    log: DataFrame, stage: Callable[[DataFrame], DataFrame], settings: Settings = DEFAULT
+) -> DataFrame:
     """Customer-log rows by each defect that shapes the customer series; one row per check.
 
     Rows meet their customer's first row through a join that broadcasts the
     few customers with very many rows, so a hot customer is not one task.
+    ``stage`` writes the log in order (see :func:`previous_in_order`).
 
     * ``repeat_customer``: a customer already seen at a lower log id;
     * ``earlier_repeat``: a repeat dated before the customer's first row;
@@ -153,7 +158,7 @@ def customer_log_quality_report(log: DataFrame, settings: Settings = DEFAULT) ->
         F.count_if(repeat).alias("repeat_customer"),
         F.count_if(earlier).alias("earlier_repeat"),
     )
-    lagged = previous_in_order(rows.select("log_id", "created_ts"), "log_id", ["created_ts"], settings.lag_bucket_rows)
+    lagged = previous_in_order(rows.select("log_id", "created_ts"), "log_id", ["created_ts"], stage)
     late = lagged.agg(F.count_if(F.col("created_ts") < F.col("prev_created_ts")).alias("late_row"))
     wide = per_row.unionByName(late, allowMissingColumns=True)
     totals = wide.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in CUSTOMER_CHECKS])

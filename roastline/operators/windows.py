@@ -1,11 +1,9 @@
 """Order-dependent operators that must not funnel a whole table through one task.
 
-A plain ``lag`` over a window without a partition key sorts the entire table
-in one task.  :func:`previous_in_order` instead cuts the ordering column into
-fixed-width ranges, takes the lag inside each range in parallel, and hands
-each range's first row the last row of the preceding non-empty range from a
-small per-range table.  :func:`running_totals` does the same for running sums
-and line numbers, over ranges that Spark draws from the data.
+A plain ``lag`` or running sum over a window without a partition key sorts the
+entire table in one task.  These operators instead work on range partitions,
+which Spark draws from the data, and carry what is needed from one to the next
+in a small table with one row per partition.
 """
 
 from __future__ import annotations
@@ -16,32 +14,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def previous_in_order(df: DataFrame, order: str, columns: list[str], bucket_width: int) -> DataFrame:
+def in_ranges(df: DataFrame, order: list[Column], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``df`` in partitions of consecutive rows, each with its number in ``__part``.
+
+    ``stage`` writes them, so that every later pass sees the same partitions.
+    """
+    return stage(df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()))
+
+
+def previous_in_order(df: DataFrame, order: str, columns: list[str], stage: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Adds ``prev_<c>`` for each of ``columns``: the value on the row just before in ``order``.
 
-    ``order`` must be a unique integer column (a log position).  The first row
-    overall gets nulls.  A range of ``bucket_width`` consecutive positions is
-    sorted by one task, so the work per task is bounded by the width.
+    ``order`` must be a unique column, whatever gaps its values have.  The
+    first row overall gets nulls.
     """
-    bucketed = df.withColumn("__bucket", F.floor(F.col(order) / F.lit(bucket_width)).cast("long"))
-    inside = Window.partitionBy("__bucket").orderBy(order)
-    with_lag = bucketed.withColumns(
-        {"__has_prev": F.lag(F.col(order)).over(inside).isNotNull()}
-        | {f"__lag_{c}": F.lag(F.col(c)).over(inside) for c in columns}
-    )
-    lasts = bucketed.groupBy("__bucket").agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(order)).alias("__last")
-    )
-    # One row per non-empty range; ranges are few, so this window is small.
-    carried = lasts.select(
-        "__bucket", F.lag("__last").over(Window.orderBy("__bucket")).alias("__carried")
+    parts = in_ranges(df, [F.col(order)], stage)
+    inside = Window.partitionBy("__part").orderBy(order)
+    with_lag = parts.withColumns(
+        {"__first": F.row_number().over(inside) == 1} | {f"__lag_{c}": F.lag(F.col(c)).over(inside) for c in columns}
     )
-    joined = with_lag.join(carried, "__bucket", "left")
-    prev = {
-        f"prev_{c}": F.when(F.col("__has_prev"), F.col(f"__lag_{c}")).otherwise(F.col("__carried")[c])
-        for c in columns
-    }
-    return joined.withColumns(prev).drop("__bucket", "__has_prev", "__carried", *[f"__lag_{c}" for c in columns])
+    lasts = parts.groupBy("__part").agg(F.max_by(F.struct(*[F.col(c) for c in columns]), F.col(order)).alias("__last"))
+    carried = lasts.select("__part", F.lag("__last").over(Window.orderBy("__part")).alias("__carried"))
+    joined = with_lag.join(F.broadcast(carried), "__part")
+    prev = {f"prev_{c}": F.when(F.col("__first"), F.col("__carried")[c]).otherwise(F.col(f"__lag_{c}")) for c in columns}
+    return joined.withColumns(prev).drop("__part", "__first", "__carried", *[f"__lag_{c}" for c in columns])
 
 
 def running_totals(
@@ -53,9 +49,9 @@ def running_totals(
     rows.  ``order`` must tell all rows apart.  Range partitions hold
     consecutive rows: sums run inside each partition, and the partitions
     before it are added from a table with one row per partition.  ``stage``
-    writes the partitioned rows, so that both passes see the same partitions.
+    writes the partitioned rows (see :func:`in_ranges`).
     """
-    parts = stage(df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()))
+    parts = in_ranges(df, order, stage)
     inside = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     sums = parts.groupBy("__part").agg(*[F.sum(value).alias(f"__{name}") for name, value in totals.items()])

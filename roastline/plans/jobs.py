@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from roastline.config import DEFAULT, Settings
 from roastline.operators import catalog as cat
-from roastline.operators import customers, forecast, regression, rollups, skus, timeseries, transactions
+from roastline.operators import customers, demand, forecast, regression, rollups, skus, timeseries, transactions
+from roastline.plans.history import SalesHistory
 from roastline.plans.model import SalesModel
 from roastline.plans.publish import publish_dashboards, publish_fact
 from roastline.sources import csv, tables
@@ -26,6 +27,12 @@ def _model(spark: SparkSession, folder: str, job: str, settings: Settings = DEFA
     return SalesModel(spark, folder, settings, job=job)
 
 
+def _model_with_next_catalog(spark: SparkSession, folder: str, job: str) -> SalesModel:
+    following = tables.read_next_catalog(spark, folder)
+    frames = {"sku_header": following.header, "sku_detail": following.detail, "observed_skus": following.observed}
+    return SalesModel(spark, folder, job=job, frames=frames)
+
+
 def _output(m: SalesModel, output: str | None) -> str:
     return output.rstrip("/") if output else m.workspace.path("results")
 
@@ -152,6 +159,29 @@ def sku_sales_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.sku_sales_monthly(_model(spark, folder, "sku_sales_monthly").fact)
 
 
+def sku_demand_forecast(spark: SparkSession, folder: str, month: dt.date = dt.date(2017, 8, 1)) -> DataFrame:
+    """Pounds of every SKU expected in ``month``, to plan roasting and packing, next to what was sold."""
+    m = _model(spark, folder, "sku_demand_forecast")
+    return demand.sku_demand_forecast(m.workspace.stage(m.fact.select("sku", "created_at", "lbs"), "sales"), month)
+
+
+def coffee_margins(spark: SparkSession, folder: str) -> DataFrame:
+    """What each coffee family earns per channel and year, to set prices and drop loss makers."""
+    m = _model(spark, folder, "coffee_margins")
+    return rollups.coffee_margins(m.fact_detail, m.catalog)
+
+
+def sales_history_restatement(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Store the fact by month at ``store``, restate it under the next catalog, and return each month's changes.
+
+    Reports read the stored months through :class:`roastline.plans.history.SalesHistory`.
+    """
+    m = _model(spark, folder, "sales_history_restatement")
+    history = SalesHistory(spark, store or m.workspace.path("history"))
+    history.restate(m.fact)
+    return history.restate(_model_with_next_catalog(spark, folder, "sales_history_restatement").fact)
+
+
 def undocumented_family_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Undocumented SKU families with what they sell, to decide which to document first."""
     m = _model(spark, folder, "undocumented_family_sales")
@@ -160,7 +190,8 @@ def undocumented_family_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def unit_weight_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """SKUs whose price per pound is far from their family's: likely misread unit weights."""
-    return rollups.unit_weight_outliers(_model(spark, folder, "unit_weight_outliers").fact_detail)
+    m = _model(spark, folder, "unit_weight_outliers")
+    return rollups.unit_weight_outliers(m.fact_detail, m.workspace)
 
 
 # Dashboards -------------------------------------------------------------------
@@ -199,9 +230,7 @@ def channel_dashboard_diff(spark: SparkSession, folder: str) -> DataFrame:
 
     Nothing is published: both dashboards are only compared.
     """
-    following = tables.read_next_catalog(spark, folder)
-    frames = {"sku_header": following.header, "sku_detail": following.detail, "observed_skus": following.observed}
-    after = SalesModel(spark, folder, job="channel_dashboard_diff", frames=frames)
+    after = _model_with_next_catalog(spark, folder, "channel_dashboard_diff")
     return rollups.dashboard_changes(_model(spark, folder, "channel_dashboard_diff").dashboards(), after.dashboards())
 
 
@@ -241,7 +270,8 @@ def monthly_new_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_log_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Customer-log rows by each defect that shapes the customer series."""
-    return timeseries.customer_log_quality_report(tables.read_customer_log(spark, folder))
+    m = _model(spark, folder, "customer_log_quality_report")
+    return timeseries.customer_log_quality_report(m.customer_log, lambda rows: m.workspace.stage(rows, "log"))
 
 
 def sales_vs_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,6 +290,17 @@ def wholesale_account_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return customers.wholesale_account_ranking(m.fact, lambda rows: m.workspace.stage(rows, "accounts"))
 
 
+def customer_dimension(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One record per customer from the log and the sales, written as a table."""
+    m = _model(spark, folder, "customer_dimension")
+    return write_table(customers.customer_dimension(m.fact, m.customer_log), f"{_output(m, output)}/customer_dimension")
+
+
+def wholesale_order_rhythm(spark: SparkSession, folder: str, date: dt.date = dt.date(2017, 9, 1)) -> DataFrame:
+    """Wholesale accounts' silence on ``date`` against their usual time between orders, to call them before they are lost."""
+    return customers.wholesale_order_rhythm(_model(spark, folder, "wholesale_order_rhythm").fact, date)
+
+
 def coffee_affinity(spark: SparkSession, folder: str) -> DataFrame:
     """Coffee families that the same consumers buy, to recommend a further coffee."""
     m = _model(spark, folder, "coffee_affinity")

@@ -36,7 +36,7 @@ class SalesModel:
         transaction_lines: DataFrame | None = None,
         frames: dict[str, DataFrame] | None = None,
     ):
-        """``frames`` may supply any input table by name instead of reading it from ``folder``."""
+        """``frames`` may supply any input table, or ``sales_fact``, by name instead of reading or building it."""
         self.spark = spark
         self.folder = folder
         self.settings = settings
@@ -118,6 +118,9 @@ class SalesModel:
 
     @property
     def fact(self) -> DataFrame:
+        """The sales fact: as given in ``frames``, for example from a stored history, or built from the lines."""
+        if "sales_fact" in self._frames:
+            return self._frames["sales_fact"]
         return transactions.sales_fact(self.fact_detail)
 
     # Series ------------------------------------------------------------------

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastline.operators import rollups
+from roastline.config import DEFAULT
+from roastline.operators import forecast, rollups
 from roastline.plans.model import SalesModel
 from roastline.sources import csv
 from roastline.sources.storage import write_table
@@ -29,8 +30,9 @@ def publish_dashboards(rolled: DataFrame, output: str) -> DataFrame:
     rolled = write_table(rolled, f"{output}/dashboards")
     for channel in ("b2c", "b2b", "retail"):
         keys = rollups.B2C_KEYS if channel == "b2c" else rollups.ROLLUP_KEYS
-        rows = rolled.where(F.col("channel") == channel).select(*keys, "sales", "unit_price").orderBy(*keys)
-        csv.write_csv(rows.coalesce(1), f"{output}/web/{channel}")
+        rows = rolled.where(F.col("channel") == channel).select(*keys, "sales", "unit_price")
+        # Few rows whatever the sales, so one file can hold them; sorted where they are written.
+        csv.write_csv(rows.repartition(1).sortWithinPartitions(*keys), f"{output}/web/{channel}")
     return rolled
 
 
@@ -57,3 +59,33 @@ def sales_run_from_exports(
     fact = publish_fact(m, output)
     publish_dashboards(rollups.channel_dashboards(fact, m.settings), output)
     return fact
+
+
+def forecast_run_from_exports(
+    spark: SparkSession,
+    output: str,
+    *,
+    transactions: str,
+    observed_skus: str,
+    sku_header: str,
+    sku_detail: str,
+    customers: str,
+    year: int = DEFAULT.forecast_year,
+    line_breaks: bool = True,
+) -> DataFrame:
+    """The whole wholesale forecast from CSV exports: the twelve months of ``year``.
+
+    Writes the tables ``join_coverage``, ``monthly_series``, ``model_fits`` and
+    ``forecast`` to ``output``, a folder without earlier results, and returns
+    the last.  Where the customer export numbers no lines, their order decides
+    which one of a customer is the first.
+    """
+    frames = csv.read_csv_inputs(
+        spark, observed_skus, sku_header, sku_detail, transactions=transactions, customers=customers, line_breaks=line_breaks
+    )
+    m = SalesModel(spark, None, job="forecast_run", frames=frames)
+    output = output.rstrip("/")
+    write_table(m.coverage(), f"{output}/join_coverage")
+    series = write_table(m.series, f"{output}/monthly_series")
+    write_table(forecast.b2b_model_fits(series), f"{output}/model_fits")
+    return write_table(forecast.b2b_forecast(series, year), f"{output}/forecast")

@@ -53,9 +53,15 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(*[f"{self.path}/{folder}" for folder in version.folders])
 
+    def read_partitions(self, version: Version) -> DataFrame:
+        """The rows of ``version`` with the partition column that their folders are named by, so that filters on it skip folders."""
+        rows = self.spark.read.option("basePath", self.path).parquet(*[f"{self.path}/{folder}" for folder in version.folders])
+        return rows.drop("write")
+
     def write(self, df: DataFrame, partition: str | None = None) -> str:
         """Write ``df`` to a new folder, not visible to readers yet, and return the folder's name."""
-        folder = f"part-{uuid.uuid4().hex}"
+        # Named like a partition, so that folders within it can be read as partitions of the whole table.
+        folder = f"write=w{uuid.uuid4().hex}"
         writer = df.write.partitionBy(partition) if partition else df.write
         writer.parquet(f"{self.path}/{folder}")
         return folder

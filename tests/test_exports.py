@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from golden import DETAIL, HEADER, OBSERVED, write_tables
+from golden import CUSTOMERS, DETAIL, HEADER, OBSERVED, TRANSACTIONS, write_tables
 from roastline.plans import jobs
-from roastline.plans.publish import sales_run_from_exports
+from roastline.plans.publish import forecast_run_from_exports, publish_dashboards, sales_run_from_exports
 from roastline.sources import csv
 
 
@@ -63,3 +63,26 @@ def test_large_exports_without_line_breaks_are_split(spark, tmp_path):
         assert lines.rdd.getNumPartitions() > 1 and lines.distinct().count() == 20_000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_forecast_from_files_alone(spark, tmp_path):
+    names = "line_id,created_at,sku,quantity,price,line_item_net_sales,source,unit_type,customer_id"
+    sales = "\n".join([names, *(",".join("" if v is None else str(v) for v in r) for r in TRANSACTIONS)]) + "\n"
+    # The log's numbers are left out: the order of the lines stands for them.
+    (tmp_path / "customers").write_text("customer_id,created_at\n" + "".join(f"{r[1]},{r[2]}\n" for r in CUSTOMERS), encoding="utf-8")
+    output = str(tmp_path / "out")
+    got = forecast_run_from_exports(spark, output, **exports(tmp_path, sales), customers=str(tmp_path / "customers"), year=2019)
+    expect = jobs.b2b_forecast(spark, write_tables(spark, str(tmp_path / "tables")), 2019)
+    assert got.count() == 12 and sorted(map(tuple, got.collect())) == sorted(map(tuple, expect.collect()))
+    assert spark.read.parquet(f"{output}/model_fits").count() == 2
+    assert spark.read.parquet(f"{output}/join_coverage").first()["matched_rows"] == 5
+    assert [r["customers"] for r in spark.read.parquet(f"{output}/monthly_series").orderBy("month_end").collect()] == [1, 1, 3]
+
+
+def test_dashboard_files_are_in_order(spark, tmp_path):
+    rows = [("b2b", 2015 + i % 3, 1 + i * 7 % 12, f"O{i * 5 % 11}", None, "Single", "light", "Seasonal", 1.0, 2.0) for i in range(300)]
+    schema = "channel string, year int, month int, origin string, source string, blend string, roast_level string, type string, sales double, unit_price double"
+    publish_dashboards(spark.createDataFrame(rows, schema).repartition(5), str(tmp_path / "out"))
+    (file,) = (tmp_path / "out" / "web" / "b2b").glob("*.csv")
+    keys = [(int(y), int(m), o) for y, m, o in (line.split(",")[:3] for line in file.read_text().splitlines()[1:])]
+    assert len(keys) == 300 and keys == sorted(keys)

@@ -159,19 +159,19 @@ def test_golden_from_spreadsheet_csv_exports(spark, tmp_path):
     assert series == [1, 1, 3]
 
 
-def test_unit_weight_outliers_flags_a_misread_size(spark, tmp_path):
-    from golden import TRANSACTIONS
+@pytest.mark.parametrize("siblings", [[], ["CBCRI.05.WB"], ["CBCRI.05.WB", "CBCRI.12.WB"], ["CBCRI.05.WB", "CBCRI.12.WB", "CBCRI.08.WB"]])
+def test_unit_weight_outliers_name_a_misread_size(spark, tmp_path, siblings):
+    from golden import OBSERVED, TRANSACTIONS
 
     # The 2.5 oz grind of the Costa Rica family is weighed as 2.5 lb (its family's first name says lb),
     # so priced like an ounce bag it shows a price per pound far below the family's.
-    extra = [
-        (20, "2015-02-01", "CBCRI.25.WB", 1.0, 30.0, 30.0, "Wholesale", "Cafe", 10),
-        (21, "2015-02-02", "CBCRI.25.WB", 1.0, 30.0, 30.0, "Wholesale", "Cafe", 10),
-        (22, "2015-02-03", "CBCRI.25.GR", 1.0, 2.0, 2.0, "DTC", None, None),
-    ]
-    folder = write_tables(spark, str(tmp_path), {"transaction_lines": TRANSACTIONS + extra})
+    pounds = {"CBCRI.25.WB": 2.5, "CBCRI.05.WB": 5.0, "CBCRI.12.WB": 0.75, "CBCRI.08.WB": 0.5}
+    family = ["CBCRI.25.WB", *siblings]
+    extra = [(20 + i, "2015-02-01", sku, 1.0, 12 * pounds[sku], 30.0, "Wholesale", "Cafe", 10) for i, sku in enumerate(family)]
+    extra.append((30, "2015-02-03", "CBCRI.25.GR", 1.0, 2.0, 2.0, "DTC", None, None))
+    observed = OBSERVED + [(sku, "Costa Rica", 20 + i) for i, sku in enumerate(siblings)]
+    folder = write_tables(spark, str(tmp_path), {"transaction_lines": TRANSACTIONS + extra, "observed_skus": observed})
     rows = {r["sku"]: r for r in jobs.unit_weight_outliers(spark, folder).collect()}
-    assert rows["CBCRI.25.GR"]["suspect"] is True
     assert rows["CBCRI.25.GR"]["ratio"] == pytest.approx(0.8 / 12)
-    assert rows["CBCRI.25.WB"]["suspect"] is False
-    assert rows["CBKEN.12.WB"]["suspect"] is False
+    # Of two SKUs, either may be misread.  With one more, the right ones lie near the mean of the other two.
+    assert set(rows) == {"CBCRI.25.GR"} | ({"CBCRI.25.WB"} if not siblings else set())

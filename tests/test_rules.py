@@ -16,6 +16,7 @@ from roastline.functions import channel_of, extract_size_code, parse_currency, p
 from roastline.operators import regression, windows
 from roastline.plans import jobs
 from roastline.plans.model import SalesModel
+from roastline.sources.storage import write_table
 
 
 def one_column(spark, values, kind="string"):
@@ -206,12 +207,13 @@ def test_histogram_and_kde_against_brute_force(spark):
     assert regression.residual_kde(one_column(spark, [1.0], "double"), "v").count() == 0
 
 
-def test_previous_in_order_matches_a_plain_lag(spark):
+@pytest.mark.parametrize("widest", [200, 1 << 60])
+def test_previous_in_order_matches_a_plain_lag(spark, tmp_path, widest):
     rng = random.Random(11)
-    ids = rng.sample(range(1, 200), 60)
+    ids = rng.sample(range(1, widest), 60)
     rows = [(i, rng.choice([None, rng.randint(0, 50)])) for i in ids]
     df = spark.createDataFrame(rows, "log_id long, v long")
-    got = {r["log_id"]: r["prev_v"] for r in windows.previous_in_order(df, "log_id", ["v"], 7).collect()}
+    got = {r["log_id"]: r["prev_v"] for r in windows.previous_in_order(df, "log_id", ["v"], lambda rows: write_table(rows, str(tmp_path / "rows"))).collect()}
     ordered = sorted(rows)
     expect = {ordered[0][0]: None} | {b[0]: a[1] for a, b in zip(ordered, ordered[1:])}
     assert got == expect
