@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -48,6 +48,7 @@ def with_text_columns(
     fields: str,
     annotate: Callable[[pa.StringArray], Sequence[pa.Array]],
     keep: Sequence[str] | None = None,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``rows`` with the columns ``fields`` (a DDL string) that ``annotate`` computes from the texts.
 
@@ -62,13 +63,27 @@ def with_text_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, 1):
+            for part in slices(batch, 1, slice_bytes):
                 yield pa.RecordBatch.from_arrays([part.column(0), *annotate(part.column(1))], names=["kept", *added.names])
 
     schema = StructType([StructField("kept", given.schema["kept"].dataType), *added])
     return given.mapInArrow(run, schema).select("kept.*", *map(column, added.names))
 
 
+def smallest_hashes(hashed: DataFrame, label: str, most: int) -> DataFrame:
+    """The ``most`` smallest distinct hashes of each label, from rows (label, hash).
+
+    Hashes are spread evenly, so an estimate of their number tells below which
+    value the smallest lie.  All others are dropped where they are read, and
+    the rest is small however many rows a label has.
+    """
+    sizes = hashed.groupBy(label).agg(F.approx_count_distinct("hash").alias("size"))
+    share = F.col("hash").cast("double") / 2.0**64 + 0.5
+    near = hashed.join(F.broadcast(sizes), label).where(share * F.col("size") <= 1.5 * most + 20).select(label, "hash").distinct()
+    order = Window.partitionBy(label).orderBy("hash")
+    return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most).drop("rank")
+
+
 def workspace(rows: DataFrame, job: str) -> Workspace:
     """A new folder for the intermediate tables of one run, in the shared checkpoint folder."""
     return Workspace(rows.sparkSession, f"llm/{job}")

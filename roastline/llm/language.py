@@ -12,10 +12,10 @@ import re
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastline.llm.batches import read_table, tokenizer_path, with_text_columns
+from roastline.llm.batches import read_table, smallest_hashes, tokenizer_path, with_text_columns
 from roastline.llm.pieces import SPACE, Pieces, by_length, numbered
 
 UNDETERMINED = "und"
@@ -108,15 +108,15 @@ class LanguageModel:
 def learn_languages(
     docs: DataFrame, model_file: str, text: str = "text", lang: str = "lang", sample_texts: int = SAMPLE_TEXTS
 ) -> LanguageModel:
-    """Learn a model from at most ``sample_texts`` whole texts per language of ``docs``.
+    """Learn a model from at most ``sample_texts`` distinct whole texts per language of ``docs``.
 
     The sample is the texts with the smallest hashes, so it doesn't depend on
     the order of the rows.  Rows without a text or a language are not used.
     """
     labelled = docs.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text is not null and lang is not null")
-    hashed = labelled.select("lang", F.xxhash64("text").alias("hash")).distinct()
-    first = hashed.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("hash"))).where(F.col("rank") <= sample_texts)
-    chosen = labelled.withColumn("hash", F.xxhash64("text")).join(F.broadcast(first.drop("rank")), ["lang", "hash"])
+    labelled = labelled.withColumn("hash", F.xxhash64("text"))
+    chosen = smallest_hashes(labelled.select("lang", "hash"), "lang", sample_texts)
+    chosen = labelled.join(F.broadcast(chosen), ["lang", "hash"]).dropDuplicates(["lang", "hash"])
 
     def count(batches):
         for batch in batches:

@@ -15,10 +15,10 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roastline.llm.batches import read_table, with_text_columns, workspace
+from roastline.llm.batches import column, read_table, smallest_hashes, with_text_columns, workspace
 from roastline.llm.language import held_out
 from roastline.llm.pieces import numbered
 
@@ -49,26 +49,28 @@ def stems(word: bytes) -> list[bytes]:
 def segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """All maximal scoring segments of a sequence, as (start, end, sum), in linear time.
 
-    Each new positive run is merged with earlier ones as long as that raises the sum.
+    Each new positive run is merged with earlier ones as long as that raises
+    the sum.  Every segment remembers the nearest earlier one that starts from
+    a lower total, so those in between are never looked at again.
     """
-    found: list[tuple[int, int, float, float]] = []
+    found: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for i, score in enumerate(scores.tolist()):
         before, total = total, total + score
         if score <= 0:
             continue
         start, low = i, before
-        while found:
-            # Segments that start above the new one's low point can't be joined with it.
+        while True:
+            # Segments that start from the new one's low point or above can't be joined with it.
             k = len(found) - 1
             while k >= 0 and found[k][2] >= low:
-                k -= 1
+                k = found[k][4]
             if k < 0 or found[k][3] >= total:
                 break
             start, low = found[k][0], found[k][2]
             del found[k:]
-        found.append((start, i + 1, low, total))
-    return [(a, b, high - low) for a, b, low, high in found]
+        found.append((start, i + 1, low, total, k))
+    return [(a, b, high - low) for a, b, low, high, _ in found]
 
 
 @dataclass(frozen=True)
@@ -86,7 +88,7 @@ class ToxicityModel:
         law of its ordered sums, and using the best number of them costs a factor.
         """
         best, total = 1.0, 0.0
-        for r, value in enumerate(sorted(sums, reverse=True)[:20], 1):
+        for r, value in enumerate(sorted(sums, reverse=True), 1):
             total += value / self.mean_sum - math.log(max(n_words * self.per_word, 1))
             if total <= r:
                 break
@@ -115,16 +117,20 @@ class ToxicityModel:
         return scores, passages
 
 
-def learn_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic", labelled_texts: int = LABELLED_TEXTS) -> ToxicityModel:
-    """Learn from at most ``labelled_texts`` whole texts per label, those with the smallest hashes.
+def learn_toxicity(
+    docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id", toxic: str = "toxic", labelled_texts: int = LABELLED_TEXTS
+) -> ToxicityModel:
+    """Learn from at most ``labelled_texts`` distinct whole texts per label, those with the smallest hashes.
 
-    Rows without a text or a label are not used.
+    ``labels`` has the column ``toxic``, 0 or 1, per ``doc_id``.  Rows without
+    a text or a label are not used.  Only ids and hashes meet the labels; texts
+    are fetched for the sample alone.
     """
-    given = labelled.select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
-    hashed = given.select("toxic", F.xxhash64("text").alias("hash")).distinct()
-    first = hashed.withColumn("rank", F.row_number().over(Window.partitionBy("toxic").orderBy("hash"))).where(F.col("rank") <= labelled_texts)
-    chosen = given.withColumn("hash", F.xxhash64("text")).join(F.broadcast(first.drop("rank")), ["toxic", "hash"])
-    chosen = workspace(labelled, "toxicity").stage(chosen.select("text", "toxic"), "labelled")
+    given = docs.select(column(doc_id).alias("doc_id"), column(text).alias("text")).where("text IS NOT NULL").withColumn("hash", F.xxhash64("text"))
+    known = labels.select(column(doc_id).alias("doc_id"), column(toxic).cast("int").alias("toxic")).where("toxic IN (0, 1)")
+    chosen = smallest_hashes(given.select("doc_id", "hash").join(known, "doc_id").select("toxic", "hash"), "toxic", labelled_texts)
+    chosen = given.select("text", "hash").join(F.broadcast(chosen), "hash").dropDuplicates(["toxic", "hash"])
+    chosen = workspace(docs, "toxicity").stage(chosen.select("text", "toxic"), "labelled")
 
     def count(batches):
         for batch in batches:
@@ -180,6 +186,6 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out(F.col("doc_id"), 5, 0))
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = learn_toxicity(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    model = learn_toxicity(docs.where(~F.col("held_out")), labels)
     scored = score_toxicity(docs, model, keep=["doc_id", "held_out"])
     return scored.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "passages")
