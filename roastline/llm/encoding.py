@@ -10,9 +10,12 @@ would return.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,10 @@ from roastline.llm.batches import column, read_table, tokenizer_path, with_text_
 from roastline.llm.pieces import SPACE, KeyIndex, Pieces, by_length, numbered
 
 _NEVER = np.iinfo(np.int32).max
+#: Text and ids that are worked on at once; a slice takes about a hundred times its size in memory.
+SLICE_BYTES, SLICE_IDS = 1 << 20, 1 << 18
+#: Words longer than this are merged pair by pair, because a table over their prefixes would take a step per character.
+LONG_WORD = 2000
 _MEMO_BITS = 20
 _PAIR_BITS = 22
 
@@ -138,6 +145,41 @@ class Encoder:
             row = row[end[row] > 0]
         return ids[ids >= 0], (ids >= 0).sum(axis=1)
 
+    @cached_property
+    def _joins(self) -> tuple[KeyIndex, np.ndarray, np.ndarray]:
+        """All pairs of pieces that together are a piece: their keys, that piece, and its place in the merge order."""
+        number = {text: i for i, text in self.pieces.text.items()}
+        whole = {number[t[:k]] << 32 | number[t[k:]]: i for t, i in number.items() for k in range(1, len(t)) if t[:k] in number and t[k:] in number}
+        made = np.fromiter(whole.values(), np.int64, len(whole))
+        return KeyIndex(np.fromiter(whole, np.uint64, len(whole))), made, -self.pieces.scores[made]
+
+    def _merge_long(self, word: np.ndarray) -> np.ndarray:
+        """Piece ids of one long word: every occurrence of the pair that comes first in the merge order is joined at once."""
+        index, made, rank = self._joins
+        ids = self.pieces.spans(word[None])[0][0].astype(np.int64)
+
+        def rank_of(at: np.ndarray) -> None:
+            """Look up the pairs that start at ``at``."""
+            found = index.find(ids[at].astype(np.uint64) << np.uint64(32) | ids[at + 1].astype(np.uint64))
+            pair[at], order[at] = found, np.where(found >= 0, rank[found], np.inf)
+
+        pair, order = np.zeros(len(ids), np.int64), np.full(len(ids), np.inf)
+        rank_of(np.arange(len(ids) - 1))
+        while (first := order.min()) < np.inf:
+            at = np.flatnonzero(order == first)
+            # In a row of overlapping pairs, every second one is joined, from the left.
+            start = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+            at = at[(np.arange(len(at)) - np.repeat(start, np.diff(start, append=len(at)))) % 2 == 0]
+            ids[at] = made[pair[at]]
+            kept = np.ones(len(ids), bool)
+            kept[at + 1] = False
+            ids, pair, order, new = ids[kept], pair[kept], order[kept], (np.cumsum(kept) - 1)[at]
+            order[-1] = np.inf
+            changed = np.union1d(new, new - 1)
+            order[new] = np.inf
+            rank_of(changed[(changed >= 0) & (changed < len(ids) - 1)])
+        return ids.astype(np.int32)
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and the offsets of the texts in them."""
         marked = [(SPACE + t if t else "").replace("▁", SPACE) for t in texts]
@@ -159,6 +201,9 @@ class Encoder:
                 found = self.pieces.spans(matrix)[0][:, 0]
                 each = [np.array([p]) if p >= 0 else self.byte_pieces(chr(c)) for p, c in zip(found.tolist(), matrix[:, 0].tolist())]
                 got, count = np.concatenate(each).astype(np.int32), np.array([len(x) for x in each])
+            elif matrix.shape[1] > LONG_WORD:
+                each = [self._merge_long(word) for word in matrix]
+                got, count = np.concatenate(each), np.array([len(x) for x in each])
             else:
                 got, count = self._encode_words(matrix)
             ids.append(got)
@@ -194,7 +239,14 @@ def encode_texts(docs: DataFrame, encoder: Encoder, text: str = "text", keep: li
         ids, offsets = shared.value.encode(texts.to_pylist())
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))]
 
-    return with_text_columns(docs, text, "piece_ids array<int>", annotate, keep)
+    return with_text_columns(docs, text, "piece_ids array<int>", annotate, keep, SLICE_BYTES)
+
+
+def decoded(ids: pa.ListArray, table: list[bytes]) -> pa.StringArray:
+    """The text of each row of ids, without the space that encoding put before it."""
+    pieces = list(map(table.__getitem__, ids.flatten().to_numpy().tolist()))
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy()).tolist()
+    return pa.array([b"".join(pieces[a:b])[1:].decode(errors="replace") for a, b in zip([0, *ends], ends)], pa.string())
 
 
 def decode_texts(encoded: DataFrame, encoder: Encoder, ids: str = "piece_ids") -> DataFrame:
@@ -203,10 +255,13 @@ def decode_texts(encoded: DataFrame, encoder: Encoder, ids: str = "piece_ids") -
     kept = [c for c in encoded.columns if c.lower() != "decoded"]
     given = encoded.select(F.struct(*map(column, kept)).alias("kept"), column(ids).alias("ids"))
 
-    def run(batches):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [b"".join([table.value[i] for i in row or ()])[1:].decode(errors="replace") for row in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["kept", "decoded"])
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy())
+            cuts = np.flatnonzero(np.diff(ends // SLICE_IDS, append=-1) != 0) + 1
+            for start, end in zip([0, *cuts.tolist()], cuts.tolist()):
+                part = batch.slice(start, end - start)
+                yield pa.RecordBatch.from_arrays([part.column(0), decoded(part.column(1), table.value)], ["kept", "decoded"])
 
     schema = given.select("kept", F.lit("").alias("decoded")).schema
     return given.mapInArrow(run, schema).select("kept.*", "decoded")
