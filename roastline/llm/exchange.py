@@ -40,14 +40,23 @@ def store_slices(docs: DataFrame, text: str, doc_id: str, space: Workspace, slic
                 filled += size
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(part), place)), *part.columns], ["slice", "doc_id", "text"])
 
-    session = docs.sparkSession
+    stored = store_bucketed(given.mapInArrow(number, "slice long, doc_id long, text binary"), space)
+    size = stored.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    return stored, size // BUCKET_BYTES + 1
+
+
+def store_bucketed(rows: DataFrame, space: Workspace) -> DataFrame:
+    """``rows`` stored in buckets by ``slice``, so that grouping by it needs no shuffle.
+
+    Only a table can have buckets.  Its name leaves the catalog at once; the files stay in ``space``.
+    """
+    session = rows.sparkSession
     name = f"slices_{uuid.uuid4().hex}"
     parts = int(session.conf.get("spark.sql.shuffle.partitions"))
-    numbered = given.mapInArrow(number, "slice long, doc_id long, text binary")
-    numbered.write.bucketBy(parts, "slice").option("compression", "zstd").option("path", space.path("slices")).saveAsTable(name)
+    rows.write.bucketBy(parts, "slice").option("compression", "zstd").option("path", space.path("slices")).saveAsTable(name)
     stored = session.table(name)
-    size = stored.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    return stored, size // BUCKET_BYTES + 1
+    session.sql(f"DROP TABLE {name}")
+    return stored
 
 
 def texts_of(table: pa.Table) -> tuple[np.ndarray, list[bytes]]:
@@ -62,11 +71,12 @@ def known(ids: np.ndarray) -> pa.Array:
     return pa.array(ids, pa.int64(), mask=ids == NO_ID)
 
 
-def split_keys(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, list[int]]:
-    """An order that puts keys of one bucket together, and where each bucket ends."""
+def split_keys(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """An order that puts keys of one bucket together, the buckets that have keys, and the places of each one's keys."""
     bucket = (keys >> np.uint64(8)) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
-    return order, np.searchsorted(bucket[order], np.arange(buckets, dtype=np.uint64), "right").tolist()
+    used, first = np.unique(bucket[order], return_index=True)
+    return order, used.astype(np.int64), np.split(order, first[1:]) if len(used) else []
 
 
 def each_bucket(asked: DataFrame, answer: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:

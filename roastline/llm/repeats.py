@@ -2,8 +2,8 @@
 
 A window is a string of ``length`` bytes.  Windows that share their least
 32-byte hash form runs, and only runs whose hash occurs more than once in the
-corpus can hold repeated windows.  A run that occurs earlier as a whole is
-removed at once.  For the others, the suffixes that start in the runs of one
+corpus can hold repeated windows.  A run that occurs earlier as a whole, by a
+cryptographic digest, is removed at once.  For the others, the suffixes that start in the runs of one
 hash are sorted: prefix polynomial hashes and a binary search give the common
 extension of two suffixes, so a comparison in the merge sort takes a logarithm
 of steps.  Equal neighbours are then verified byte by byte, and of each string
@@ -12,6 +12,8 @@ only the earliest stays.
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
@@ -56,14 +58,14 @@ def runs(texts: list[bytes], length: int = LENGTH) -> dict[str, np.ndarray]:
     """The runs of windows of ``texts``.
 
     For each: text number, first start, start after the last, hash of the gram,
-    hash of the whole string, and whether the string holds the gram twice.
+    and whether the string holds the gram twice.
     """
     text = np.frombuffer(b"".join(texts), np.uint8)
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     ends = np.cumsum(sizes)
-    names = ("text", "start", "end", "gram", "whole", "twice")
+    names = ("text", "start", "end", "gram", "twice")
     if len(text) < length:
-        kinds = (np.int64, np.int64, np.int64, np.uint64, np.uint64, bool)
+        kinds = (np.int64, np.int64, np.int64, np.uint64, bool)
         return {name: np.zeros(0, kind) for name, kind in zip(names, kinds)}
     hashes = PrefixHashes(text)
     n = len(text) - _GRAM + 1
@@ -84,21 +86,27 @@ def runs(texts: list[bytes], length: int = LENGTH) -> dict[str, np.ndarray]:
     first, after = first[kept], after[kept]
     own = number[first]
     begin = (ends - sizes)[own]
-    whole = hashes.of(first, after + length - 1)
     views = np.lib.stride_tricks.sliding_window_view(grams, width)
     leftmost = first + (views[first] == least[first, None]).argmax(axis=1)
     rightmost = after + width - 2 - (views[after - 1, ::-1] == least[first, None]).argmax(axis=1)
-    return dict(zip(names, (own, first - begin, after - begin, least[first], whole, leftmost < rightmost)))
+    return dict(zip(names, (own, first - begin, after - begin, least[first], leftmost < rightmost)))
+
+
+def digests(texts: list[bytes], found: dict[str, np.ndarray], length: int) -> np.ndarray:
+    """Two 64-bit halves of a digest of each run's string: unlike the hashes, patterned texts can't make unequal ones agree."""
+    strings = zip(found["text"].tolist(), found["start"].tolist(), found["end"].tolist())
+    halves = b"".join([hashlib.blake2b(texts[t][a : b + length - 1], digest_size=16).digest() for t, a, b in strings])
+    return np.frombuffer(halves, np.int64).reshape(-1, 2)
 
 
-def decide(gram: np.ndarray, whole: np.ndarray, doc: np.ndarray, twice: np.ndarray) -> np.ndarray:
+def decide(gram: np.ndarray, whole: np.ndarray, rest: np.ndarray, doc: np.ndarray, twice: np.ndarray) -> np.ndarray:
     """For runs in the order of documents and places: whether each is new, repeated or undecided."""
-    order = np.lexsort((np.arange(len(gram)), doc, whole, gram))
-    gram, whole, twice = gram[order], whole[order], twice[order]
+    order = np.lexsort((np.arange(len(gram)), doc, rest, whole, gram))
+    gram, whole, rest, twice = gram[order], whole[order], rest[order], twice[order]
     new_gram = np.ones(len(gram), bool)
     new_gram[1:] = gram[1:] != gram[:-1]
     earliest = new_gram.copy()
-    earliest[1:] |= whole[1:] != whole[:-1]
+    earliest[1:] |= (whole[1:] != whole[:-1]) | (rest[1:] != rest[:-1])
     group = np.cumsum(new_gram) - 1
     several = np.bincount(group, earliest)[group] > 1 if len(gram) else new_gram
     codes = np.empty(len(gram), np.int8)
@@ -128,6 +136,16 @@ def common_extension(hashes: PrefixHashes, text: np.ndarray, a: np.ndarray, b: n
         middle = (low + high + 1) // 2
         same = hashes.of(a, a + middle) == hashes.of(b, b + middle)
         low, high = np.where(same, middle, low), np.where(same, high, middle - 1)
+    # A common prefix found by hashes is verified too: its bytes agree, and the next one differs.
+    verified = text[a + low] != text[b + low]
+    for i in range(0, length - 8, 8):
+        verified &= (i + 8 > low) | (words[a + i] == words[b + i])
+    long = np.flatnonzero(low >= 8)
+    verified[long] &= words[(a + low)[long] - 8] == words[(b + low)[long] - 8]
+    for i in range(7):
+        verified &= (low <= i) | (low >= 8) | (text[a + i] == text[b + i])
+    for i in np.flatnonzero(~verified):
+        low[i] = (text[a[i] : a[i] + length] != text[b[i] : b[i] + length]).argmax()
     shared[live] = low
     return shared
 
@@ -205,34 +223,34 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     def ask(table: pa.Table) -> pa.Table:
         ids, texts = texts_of(table)
         found = runs(texts, length)
-        order, ends = split_keys(found["gram"], buckets)
-        rows = [order[a:b] for a, b in zip([0, *ends], ends)]
-        used = [b for b, row in enumerate(rows) if len(row)]
-        of = lambda values, kind: pa.array([values[rows[b]] for b in used], pa.list_(kind))
+        _, used, rows = split_keys(found["gram"], buckets)
+        whole = digests(texts, found, length)
+        of = lambda values, kind: pa.array([values[row] for row in rows], pa.list_(kind))
         return pa.table({
             "asker": pa.array([table["slice"][0].as_py()] * len(used), pa.int64()),
             "bucket": pa.array(used, pa.int32()),
             "gram": of(found["gram"].view(np.int64), pa.int64()),
-            "whole": of(found["whole"].view(np.int64), pa.int64()),
+            "whole": of(whole[:, 0], pa.int64()),
+            "rest": of(whole[:, 1], pa.int64()),
             "doc": of(ids[found["text"]], pa.int64()),
             "twice": of(found["twice"], pa.bool_()),
         })
 
     def answer(table: pa.Table) -> pa.Table:
         table = table.sort_by("asker")
-        flat = {name: table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in ("gram", "whole", "doc", "twice")}
+        flat = {name: table[name].combine_chunks().flatten().to_numpy(zero_copy_only=False) for name in ("gram", "whole", "rest", "doc", "twice")}
         codes = decide(*flat.values()).tobytes()
         ends = np.cumsum([0, *map(len, table["gram"])]).tolist()
         return pa.table({"asker": table["asker"], "bucket": table["bucket"], "codes": pa.array([codes[a:b] for a, b in zip(ends, ends[1:])], pa.binary())})
 
-    asked = stored.groupBy("slice").applyInArrow(ask, "asker long, bucket int, gram array<long>, whole array<long>, doc array<long>, twice array<boolean>")
+    asked = stored.groupBy("slice").applyInArrow(ask, "asker long, bucket int, gram array<long>, whole array<long>, rest array<long>, doc array<long>, twice array<boolean>")
     codes = each_bucket(asked, answer, "asker long, bucket int, codes binary")
 
     def tell(table: pa.Table, answers: pa.Table) -> pa.Table:
         """The repeated runs of a slice as stretches of window starts, and the undecided ones with their strings."""
         ids, texts = texts_of(table)
         found = runs(texts, length)
-        order, _ = split_keys(found["gram"], buckets)
+        order, _, _ = split_keys(found["gram"], buckets)
         code = np.empty(len(order), np.int8)
         code[order] = np.frombuffer(b"".join(answers.sort_by("bucket")["codes"].to_pylist()), np.int8)
         row, start, end = found["text"], found["start"], found["end"]
