@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.llm.batches import column, read_table, slices, workspace
-from roastline.llm.exchange import BUCKET_BYTES, split_keys, store_bucketed, with_answers
+from roastline.llm.exchange import BUCKET_BYTES, store_bucketed, with_answers
 from roastline.llm.pieces import numbered
 
 ORDER = 3
@@ -78,10 +78,8 @@ class Slice:
             for length in np.unique(lengths).tolist():
                 totals = np.concatenate([x.values.to_numpy() for x in answers["totals"].filter(pa.array(lengths == length))])
                 at, hashes = self.asked(length)
-                order_, _, _ = split_keys(keys := np.unique(hashes), buckets)
-                known_ = np.empty(len(keys), np.int64)
-                known_[order_] = totals
-                self.counts[length - 1, at] = known_[np.searchsorted(keys, hashes)]
+                # Buckets hold consecutive keys, so their answers are in the order of the keys.
+                self.counts[length - 1, at] = totals[np.unique(hashes, return_inverse=True)[1]]
 
     def asked(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The n-grams whose number must be looked up: from three words on, only those of which both shorter ones occur again."""
@@ -96,10 +94,12 @@ class Slice:
         out: dict[str, list] = {"asker": [], "length": [], "bucket": [], "keys": [], "counts": []}
         for length in lengths:
             keys, counts = np.unique(self.asked(length)[1], return_counts=True)
-            _, used, rows = split_keys(keys, self.buckets)
-            for bucket, row in zip(used.tolist(), rows):
-                packed = np.ascontiguousarray(keys[row]).view(np.uint8).reshape(-1, 8)[:, -KEY_BYTES:].tobytes()
-                for name, value in zip(out, (number, length, bucket, packed, counts[row])):
+            # The leading bits choose the bucket, and the others are sent.
+            bucket = (keys >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
+            edges = np.flatnonzero(np.diff(bucket, prepend=~bucket[:1], append=~bucket[-1:])).tolist()
+            packed = keys.view(np.uint8).reshape(-1, 8)[:, :KEY_BYTES]
+            for start, end in zip(edges, edges[1:]):
+                for name, value in zip(out, (number, length, int(bucket[start]), packed[start:end].tobytes(), counts[start:end])):
                     out[name].append(value)
         types = (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.int32()))
         return pa.table({name: pa.array(values, kind) for (name, values), kind in zip(out.items(), types)})
