@@ -9,8 +9,14 @@ point resumes from its checkpoint without losing or repeating rows.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from roastline.config import DEFAULT, Settings
 from roastline.functions import in_channel
@@ -67,11 +73,11 @@ def run_sales_fact_stream(
 # Wholesale rollup --------------------------------------------------------------
 
 
-def _publish_whole(table: VersionedTable, final=lambda batch: batch):
+def _publish_whole(table: VersionedTable):
     """A sink that publishes the whole result after each micro-batch, under the batch's number."""
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table.commit(final(batch), batch_id)
+        table.commit(batch, batch_id)
 
     return publish
 
@@ -120,30 +126,57 @@ def read_b2b_rollup(spark: SparkSession, output: str) -> DataFrame:
 # New customers ---------------------------------------------------------------
 
 
-def _months_of_first_rows(customers: DataFrame) -> DataFrame:
-    """Customers per month of their first row; rows without a customer id count for the calendar only."""
-    return customers.groupBy("first.month_key").agg(F.count("customer_id").alias("new"))
+FIRST_ROW = "log_id long, month_key int"
+
+
+def _lowest_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per customer of each batch, that with the lowest log id, so that frequent customers send few rows."""
+    for batch in batches:
+        ordered = batch.sort_by([("customer_id", "ascending"), ("log_id", "ascending"), ("month_key", "ascending")])
+        customers = ordered.column("customer_id").fill_null(0).to_numpy()
+        known = ordered.column("known").to_numpy(zero_copy_only=False)
+        first = np.ones(len(ordered), bool)
+        first[1:] = (customers[1:] != customers[:-1]) | (known[1:] != known[:-1])
+        yield ordered.filter(pa.array(first))
+
+
+def _month_changes(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """What a customer's new rows change in the month counts: nothing, an added month, or a move to another one."""
+    before = state.get if state.exists else None
+    after = min([*([before] if before else []), *(pair for part in rows for pair in zip(part["log_id"].tolist(), part["month_key"].tolist()))])
+    if after != before:
+        state.update(after)
+        moves = [(after[1], 1), *([(before[1], -1)] if before else [])]
+        yield pd.DataFrame([(month, n, n * int(key[0])) for month, n in moves], columns=["month_key", "firsts", "new"])
 
 
 def run_new_customers_stream(
     log: DataFrame, output: str, checkpoint: str, settings: Settings = DEFAULT, available_now: bool = True
 ):
-    """Keep each customer's first row in streaming state and publish the monthly counts.
+    """Keep each customer's first row in streaming state, and the stored month counts current.
 
     The first row is the one with the lowest log id, whenever it arrives; a
-    lower one moves its customer to the other month.  Rows of one customer, or
-    without a customer id, are reduced to one per task before they are
-    shuffled.  Each micro-batch reads through the state, one small row per
-    customer, and writes one row per month.
+    lower one moves its customer to the other month.  A micro-batch looks up
+    only the customers in it and adds what they change to the month counts.
+    Rows without a customer id are treated as one customer that counts for the
+    calendar only.
     """
-    rows = timeseries.in_window_customer_rows(log, settings).select(
-        "customer_id", "log_id", (F.year("created_ts") * 12 + F.month("created_ts") - 1).cast("int").alias("month_key")
+    month = (F.year("created_ts") * 12 + F.month("created_ts") - 1).cast("int").alias("month_key")
+    rows = timeseries.in_window_customer_rows(log, settings).select(F.col("customer_id").isNotNull().alias("known"), "customer_id", "log_id", month)
+    changes = rows.mapInArrow(_lowest_rows, rows.schema).groupBy("known", "customer_id").applyInPandasWithState(
+        _month_changes, "month_key int, firsts long, new long", FIRST_ROW, "update", GroupStateTimeout.NoTimeout
     )
-    firsts = rows.groupBy("customer_id").agg(F.min(F.struct("log_id", "month_key")).alias("first"))
     table = VersionedTable(log.sparkSession, output)
-    writer = firsts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(
-        _publish_whole(table, _months_of_first_rows)
-    )
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        latest = table.latest()
+        if latest is not None and latest.number >= batch_id:
+            return  # A restart repeats a micro-batch whose counts are stored already.
+        counts = batch if latest is None else batch.unionByName(table.read(latest))
+        months = counts.groupBy("month_key").agg(F.sum("firsts").alias("firsts"), F.sum("new").alias("new"))
+        table.commit(months.where("firsts > 0"), batch_id)
+
+    writer = changes.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(add)
     return _run(writer, available_now)
 
 
