@@ -33,15 +33,41 @@ class BenchmarkWords:
         lengths = np.array([len(t) for t in texts], np.int64)
         self.text = np.array([n for t in texts for n in [*map(self.words.__getitem__, t), 0]] + [0], np.int64)
         starts = np.cumsum(lengths + 1) - lengths - 1
-        #: Words in a window of each item, and the item and place of each suffix that begins with a window.
+        #: Words in a window of each item.
         self.window = np.minimum(lengths, window)
         windows = np.where(lengths > 0, lengths - self.window + 1, 0)
-        self.item = np.repeat(np.arange(len(texts)), windows)
-        self.suffix = np.repeat(starts - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
-        self.shortest = int(self.window[lengths > 0].min(initial=window))
+        item = np.repeat(np.arange(len(texts)), windows)
+        suffix = np.repeat(starts - (np.cumsum(windows) - windows), windows) + np.arange(windows.sum())
         size = len(self.words) + 1
+        need = self.window[item]
+        same = need
+        for depth in range(int(need.max(initial=0))):
+            word = np.where(depth < need, self.text[np.minimum(suffix + depth, len(self.text) - 1)], 0)
+            same = np.unique(same * size + word, return_inverse=True)[1]
+        #: Distinct windows: their number of words, and the first suffix that begins with each.
+        first = np.unique(same, return_index=True)[1]
+        self.need, self.suffix = need[first], suffix[first]
+        #: The distinct items of window w are ``self.item[self.owners[w] : self.owners[w + 1]]``.
+        owned = np.unique(same * max(len(texts), 1) + item)
+        self.item = owned % max(len(texts), 1)
+        self.owners = np.searchsorted(owned // max(len(texts), 1), np.arange(len(first) + 1))
+        self.longest_item, self.full = int(lengths.max(initial=0)), window
+        #: Suffixes with a full window, in the order of all their words.
+        full = suffix[need == window]
+        self.sorted = full[np.argsort(self._ranks()[full], kind="stable")]
+        self.shortest = int(self.window[lengths > 0].min(initial=window))
         self.pairs = np.unique(self.text[:-1] * size + self.text[1:])
 
+    def _ranks(self) -> np.ndarray:
+        """The place of every suffix of the items in their order, found by doubling the number of words compared."""
+        rank, step = np.unique(self.text, return_inverse=True)[1], 1
+        while step <= self.longest_item:
+            after = np.zeros_like(rank)
+            after[:-step] = rank[step:] + 1
+            rank = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)[1]
+            step *= 2
+        return rank
+
     def _runs(self, text: np.ndarray) -> np.ndarray:
         """Places from which on the text has at least the shortest window's number of words in pairs that items have."""
         size, n = len(self.words) + 1, len(text)
@@ -61,27 +87,34 @@ class BenchmarkWords:
         keys = [text[np.minimum(places + d, len(text) - 1)] for d in range(depth)]
         return order[np.lexsort(keys[::-1])]
 
-    def search(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All occurrences of windows in ``text``: their place, their suffix number, and the words that match from there."""
+    def search(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All occurrences of distinct windows in ``text``: their place and the number of the window."""
         places = self._suffix_array(text, self._runs(text))
         low, high = np.zeros(len(self.suffix), np.int64), np.full(len(self.suffix), len(places), np.int64)
-        need = self.window[self.item]
-        for depth in range(int(need.max(initial=0))):
-            live = np.flatnonzero((need > depth) & (low < high))
+        for depth in range(int(self.need.max(initial=0))):
+            live = np.flatnonzero((self.need > depth) & (low < high))
             word = self.text[self.suffix[live] + depth]
             first = self._bound(text, places, low[live], high[live], depth, word)
             high[live] = self._bound(text, places, first, high[live], depth, word + 1)
             low[live] = first
         count = high - low
-        suffix = np.repeat(np.arange(len(count)), count)
-        at = places[np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())]
-        length = need[suffix]
-        live = np.arange(len(at))
+        window = np.repeat(np.arange(len(count)), count)
+        return places[np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())], window
+
+    def match_lengths(self, text: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """How many words from each of ``places`` on are the same in some item, for places where a full window occurs."""
+        length = np.zeros(len(places), np.int64)
+        low, high = np.zeros(len(places), np.int64), np.full(len(places), len(self.sorted), np.int64)
+        live, depth = np.arange(len(places)), 0
         while len(live):
-            theirs = self.text[self.suffix[suffix[live]] + length[live]]
-            live = live[(theirs > 0) & (theirs == text[np.minimum(at[live] + length[live], len(text) - 1)])]
-            length[live] += 1
-        return at, suffix, length
+            word = text[np.minimum(places[live] + depth, len(text) - 1)]
+            first = self._bound(self.text, self.sorted, low[live], high[live], depth, word)
+            high[live] = self._bound(self.text, self.sorted, first, high[live], depth, word + 1)
+            low[live] = first
+            live = live[(word > 0) & (low[live] < high[live])]
+            depth += 1
+            length[live] = depth
+        return length
 
     @staticmethod
     def _bound(text, places, low, high, depth, word) -> np.ndarray:
@@ -101,21 +134,25 @@ class BenchmarkWords:
         get = self.words.get
         text = np.array([n for r in rows for n in [*[get(w, 0) for w in r], 0]] or [0], np.int64)
         out = [(len(r), [], [], 0) for r in rows]
+        items: list[set[int]] = [set() for _ in rows]
         if not len(self.suffix):
             return out
-        at, suffix, length = self.search(text)
+        at, window = self.search(text)
         doc = np.searchsorted(bounds, at, "right") - 1
         cover = np.zeros(len(text) + 1, np.int64)
         np.add.at(cover, at, 1)
-        np.add.at(cover, at + self.window[self.item[suffix]], -1)
+        np.add.at(cover, at + self.need[window], -1)
         edges = np.flatnonzero(np.diff(np.cumsum(cover) > 0, prepend=False, append=False)).reshape(-1, 2)
         for (a, b), d in zip(edges.tolist(), (np.searchsorted(bounds, edges[:, 0], "right") - 1).tolist()):
             out[d][1].append({"start": a - int(bounds[d]), "end": b - int(bounds[d])})
-        for key in np.unique(doc * len(self.ids) + self.item[suffix]).tolist():
-            out[key // len(self.ids)][2].append(self.ids[key % len(self.ids)])
+        found = np.unique(doc * len(self.need) + window)
+        for d, w in zip((found // len(self.need)).tolist(), (found % len(self.need)).tolist()):
+            items[d].update(self.item[self.owners[w] : self.owners[w + 1]].tolist())
         longest = np.zeros(len(rows), np.int64)
-        np.maximum.at(longest, doc, length)
-        return [(n, spans, items, int(best)) for (n, spans, items, _), best in zip(out, longest)]
+        np.maximum.at(longest, doc, self.need[window])
+        full = self.need[window] == self.full
+        np.maximum.at(longest, doc[full], self.match_lengths(text, at[full]))
+        return [(n, spans, [self.ids[i] for i in sorted(held)], int(best)) for (n, spans, _, _), held, best in zip(out, items, longest)]
 
 
 def _search(docs: DataFrame, items: DataFrame, text: str, keep: list[str], window: int) -> DataFrame:
