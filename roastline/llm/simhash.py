@@ -15,17 +15,20 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roastline.llm.batches import column, read_table, with_text_columns, workspace
 from roastline.llm.components import connected_components
+from roastline.operators.joins import hot_key_left_join
 
 SHINGLE_WORDS = 3
 DISTANCE = 3
 HASH_SEED = 42
 #: Most fingerprints that are compared with each other at once; larger groups are dealt out in pairs of blocks.
 BLOCK = 2048
+#: Groups with more fingerprints than this get their size by broadcast.
+HOT_GROUP = 100_000
 _CHUNK = 1 << 16
 
 
@@ -82,12 +85,15 @@ def link_fingerprints(distinct: DataFrame, distance: int = DISTANCE, block: int
     """
     masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in covering_masks(distance)])
     tables = distinct.select("id", "bits", F.posexplode(masks).alias("table", "mask"))
-    key = tables.select("id", "bits", "table", F.col("bits").bitwiseAND(F.col("mask")).alias("kept"))
-    sized = key.withColumn("n", F.count("*").over(Window.partitionBy("table", "kept"))).where("n > 1")
-    blocks = F.ceil(F.col("n") / block).cast("int")
+    kept = F.struct("table", F.col("bits").bitwiseAND(F.col("mask")).alias("kept"))
+    key = tables.select("id", "bits", kept.alias("key"))
+    # Only groups of more than a block need their size; few are, and rows of the largest never meet for it.
+    large = key.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > block)
+    sized = hot_key_left_join(key, workspace(distinct, "simhash").stage(large, "large-groups"), "key", "n", hot_rows=HOT_GROUP)
+    blocks = F.coalesce(F.ceil(F.col("n") / block), F.lit(1)).cast("int")
     own = F.pmod(F.xxhash64("bits"), blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
-    dealt = sized.select("id", "bits", "table", "kept", own.alias("own"), other.alias("other")).select(
+    dealt = sized.select("id", "bits", "key.*", own.alias("own"), other.alias("other")).select(
         "id", "bits", "table", "kept", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")
     )
     names = ["table", "kept", "low", "high"]
@@ -113,10 +119,10 @@ def groups(batches: Iterator[pa.RecordBatch], names: list[str]) -> Iterator[pa.T
         for name in names:
             values = table.column(name).to_numpy()
             same &= values[1:] == values[:-1]
-        edges = [0, *(np.flatnonzero(~same) + 1).tolist()]
-        for start, end in zip(edges, edges[1:]):
-            if end - start > 1:
-                yield table.slice(start, end - start)
+        edges = np.concatenate([[0], np.flatnonzero(~same) + 1])
+        sizes = np.diff(edges)
+        for i in np.flatnonzero(sizes > 1):
+            yield table.slice(edges[i], sizes[i])
         rest = table.slice(edges[-1])
     if rest is not None and len(rest) > 1:
         yield rest
