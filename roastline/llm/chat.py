@@ -64,19 +64,31 @@ _LAYOUTS: list[tuple[list[str], Callable[[], Column]]] = [
     (["conv_id", "conversations[].from", "conversations[].value"], lambda: _messages("conversations", "from", "value")),
 ]
 MAPPINGS = {fingerprint(paths): turns for paths, turns in _LAYOUTS}
-_TURN_ROWS = fingerprint(["conv_id", "turn", "role", "text"])
+_TURN_FIELDS = ["conv_id", "turn", "role", "text"]
+_TURN_ROWS = fingerprint(_TURN_FIELDS)
 #: Other names of the canonical roles.
 _ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant"}
 
 
+def known_layout(paths: list[str]) -> str | None:
+    """The fingerprint of the largest layout whose fields are all among ``paths``; none if two are equally large."""
+    held = [fields for fields in (_TURN_FIELDS, *(fields for fields, _ in _LAYOUTS)) if set(fields) <= set(paths)]
+    largest = [fields for fields in held if len(fields) == max(map(len, held))]
+    return fingerprint(largest[0]) if len(largest) == 1 else None
+
+
 def canonical_turns(rows: DataFrame) -> DataFrame:
     """One row per turn of ``rows`` in any known layout: conv_id, turn, role, text.
 
     Null roles and texts become empty, and a conversation without messages has
-    no turns.  An unknown layout is an error that names its fields.
+    no turns.  Columns beyond those of a layout are ignored, whatever their
+    names.  Fields that follow no layout, or two alike, are an error that names
+    them.
     """
     paths = field_paths(rows.schema)
     layout = fingerprint(paths)
+    if layout != _TURN_ROWS and layout not in MAPPINGS:
+        layout = known_layout(paths)
     if layout == _TURN_ROWS:
         turns = rows.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", "text")
     elif layout in MAPPINGS:

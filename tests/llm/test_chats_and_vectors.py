@@ -37,9 +37,17 @@ def test_layouts(spark, schema, row):
     assert [tuple(t) for t in turns] == [(1, 0, "user", "q"), (1, 1, "assistant", "a")]
 
 
-def test_unknown_layout_is_named(spark):
+def test_further_columns_named_like_fields_of_other_layouts(spark):
+    rows = spark.createDataFrame([(1, 0, "user", "q", "x", 2, None)], "conv_id long, turn int, role string, text string, input string, value int, content string")
+    assert [tuple(t) for t in canonical_turns(rows).collect()] == [(1, 0, "user", "q")]
+    rows = spark.createDataFrame([(1, "q", "more", "a", "x")], "conv_id long, instruction string, input string, output string, text string")
+    assert [t["text"] for t in canonical_turns(rows).orderBy("turn").collect()] == ["q\nmore", "a"]
+
+
+@pytest.mark.parametrize("schema", ["prompt string", "conv_id string, prompt string, response string, completion string"])
+def test_unknown_and_ambiguous_layouts_are_named(spark, schema):
     with pytest.raises(ValueError, match="prompt"):
-        canonical_turns(spark.createDataFrame([("q",)], "prompt string"))
+        canonical_turns(spark.createDataFrame([], schema))
 
 
 def test_neighbours(spark):
