@@ -2,7 +2,7 @@
 
 A text is the set of its shingles.  One hash function orders all shingles, and
 the smallest hashes of a set are its sketch.  Inverted lists hold the sets that
-retain the same two neighbouring hashes; inside a list, the sketch of the union
+retain the same neighbouring hashes; inside a list, the sketch of the union
 of two sets estimates their similarity, and sets that may be similar form
 groups.  Inside a group the whole sets are compared, so every link is exact.
 """
@@ -24,7 +24,7 @@ from roastline.llm.simhash import groups
 
 SHINGLE_WORDS = 5
 SIMILARITY = 80
-#: Hashes that a sketch retains, and how many of them, the smallest first, open lists.
+#: Hashes that a sketch retains, and how many rare ones, the smallest first, open lists.
 SKETCH, LISTED = 64, 32
 #: How far an estimate may fall below the similarity asked for, as a share of the sketch.  At 0.8, one pair in a million falls further.
 _DOUBT = 0.3
@@ -61,18 +61,30 @@ def sketch(values: np.ndarray) -> np.ndarray:
     return np.unique((values[:SKETCH] >> np.uint64(32)).astype(np.uint32))
 
 
+def runs(hashes: np.ndarray, length: int) -> np.ndarray:
+    """One key for every ``length`` neighbouring hashes."""
+    count = max(len(hashes) - length + 1, 0)
+    keys = np.full(count, length, np.uint64)
+    for i in range(length):
+        keys = (keys ^ keys >> np.uint64(29) ^ hashes[i : i + count]) * _MIX
+    return keys
+
+
 def list_keys(sketched: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """The lists that a set belongs to: one for each two neighbouring hashes among the smallest of its sketch.
+    """The lists that a set belongs to, each for a run of neighbouring hashes in its sketch.
 
-    Similar sets differ in so few hashes that two neighbours of one are
-    neighbours of the other too.  Common hashes would make long lists of
-    unlike sets, so a set that retains enough others goes without them.
+    Similar sets differ in so few hashes that neighbours of one are neighbours
+    of the other too.  Two rare hashes make a short list.  Common ones would
+    make long lists of unlike sets, so a set that retains enough others goes
+    without them, and one that doesn't is listed by longer runs.
     """
     rare = sketched[~np.isin(sketched, common, assume_unique=True)]
-    chosen = [sketched] if len(rare) < _ENOUGH else []
-    if len(rare) >= _FEW:
-        chosen.append(rare)
-    return np.unique(np.concatenate([c[:-1].astype(np.uint64) << np.uint64(32) | c[1:] for c in (c[:LISTED] for c in chosen)]))
+    chosen = [runs(rare[:LISTED], 2)] if len(rare) >= _FEW else []
+    if len(rare) < _ENOUGH:
+        # If u hashes of a union have at most a fifth not shared, those leave a run of this length in one piece.
+        unions = (len(sketched), len(sketched) * 5 // 4)
+        chosen += [runs(sketched, length) for length in sorted({4 if u > 15 else 3 if u > 5 else 2 for u in unions})]
+    return np.unique(np.concatenate(chosen))
 
 
 def maybe_similar(found: np.ndarray, starts: np.ndarray, sizes: np.ndarray, own: int, similarity: int) -> np.ndarray:

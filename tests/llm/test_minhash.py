@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
+import numpy as np
 import pytest
 
-from roastline.llm.minhash import document_jaccard_duplicates, jaccard_duplicates
+from roastline.llm.minhash import document_jaccard_duplicates, jaccard_duplicates, list_keys
 
 
 def expected(rows, shingle_words):
@@ -57,6 +59,26 @@ def test_common_hashes_do_not_hide_links(spark, edited, monkeypatch):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == expected(edited, 2)
 
 
+def test_unlike_sets_of_common_hashes_share_no_long_list():
+    rnd = random.Random(5)
+    common = np.arange(100, dtype=np.uint32)
+    sets = [np.array(sorted(rnd.sample(range(100), 20)), np.uint32) for _ in range(3000)]
+    lists = Counter(key for s in sets for key in list_keys(s, common).tolist())
+    assert max(lists.values()) < 40
+
+
+@pytest.mark.parametrize("size", [5, 6, 12, 13, 15, 16, 20, 25, 40, 63])
+def test_similar_sets_of_common_hashes_share_a_list(size):
+    rnd = random.Random(size)
+    common = np.arange(1000, dtype=np.uint32)
+    for _ in range(300):
+        union = sorted(rnd.sample(range(1000), size))
+        changed = rnd.sample(union, size // 5)
+        cut = rnd.randint(0, len(changed))
+        one, other = (np.array([h for h in union if h not in gone], np.uint32) for gone in (changed[:cut], changed[cut:]))
+        assert np.intersect1d(list_keys(one, common), list_keys(other, common)).size
+
+
 def test_missing_and_repeated_ids_and_empty_tables(spark):
     text = "a text of a few words"
     rows = [(None, text), (5, text), (5, text), (7, text), (None, "alone here"), (None, None), (8, None)]
