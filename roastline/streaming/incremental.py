@@ -126,14 +126,15 @@ def read_b2b_rollup(spark: SparkSession, output: str) -> DataFrame:
 # New customers ---------------------------------------------------------------
 
 
-FIRST_ROW = "log_id long, month_key int"
+#: Customers are kept in so many groups, each looked up and changed as a whole.
+CUSTOMER_GROUPS = 1 << 14
 
 
 def _lowest_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per customer of each batch, that with the lowest log id, so that frequent customers send few rows."""
     for batch in batches:
         ordered = batch.sort_by([("customer_id", "ascending"), ("log_id", "ascending"), ("month_key", "ascending")])
-        customers = ordered.column("customer_id").fill_null(0).to_numpy()
+        customers = ordered.column("customer_id").to_numpy()
         known = ordered.column("known").to_numpy(zero_copy_only=False)
         first = np.ones(len(ordered), bool)
         first[1:] = (customers[1:] != customers[:-1]) | (known[1:] != known[:-1])
@@ -141,13 +142,17 @@ def _lowest_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _month_changes(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a customer's new rows change in the month counts: nothing, an added month, or a move to another one."""
-    before = state.get if state.exists else None
-    after = min([*([before] if before else []), *(pair for part in rows for pair in zip(part["log_id"].tolist(), part["month_key"].tolist()))])
-    if after != before:
-        state.update(after)
-        moves = [(after[1], 1), *([(before[1], -1)] if before else [])]
-        yield pd.DataFrame([(month, n, n * int(key[0])) for month, n in moves], columns=["month_key", "firsts", "new"])
+    """What new rows of a group of customers change in the month counts; the state has each one's id, lowest log id and month."""
+    before = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 3)
+    both = np.concatenate([before, *(part[["customer_id", "log_id", "month_key"]].to_numpy(np.int64) for part in rows)])
+    both = both[np.lexsort(both.T[::-1])]
+    after = both[np.append(True, both[1:, 0] != both[:-1, 0])]
+    if not np.array_equal(after, before):
+        state.update((after.tobytes(),))
+        months, place = np.unique(np.concatenate([after[:, 2], before[:, 2]]), return_inverse=True)
+        firsts = np.bincount(place[: len(after)], minlength=len(months)) - np.bincount(place[len(after) :], minlength=len(months))
+        changed = firsts != 0
+        yield pd.DataFrame({"month_key": months[changed], "firsts": firsts[changed], "new": firsts[changed] * int(key[0])})
 
 
 def run_new_customers_stream(
@@ -156,15 +161,18 @@ def run_new_customers_stream(
     """Keep each customer's first row in streaming state, and the stored month counts current.
 
     The first row is the one with the lowest log id, whenever it arrives; a
-    lower one moves its customer to the other month.  A micro-batch looks up
-    only the customers in it and adds what they change to the month counts.
+    lower one moves its customer to the other month.  Customers are kept in
+    many small groups.  A micro-batch looks up only the groups of its customers
+    and adds what they change to the month counts.
     Rows without a customer id are treated as one customer that counts for the
     calendar only.
     """
     month = (F.year("created_ts") * 12 + F.month("created_ts") - 1).cast("int").alias("month_key")
-    rows = timeseries.in_window_customer_rows(log, settings).select(F.col("customer_id").isNotNull().alias("known"), "customer_id", "log_id", month)
-    changes = rows.mapInArrow(_lowest_rows, rows.schema).groupBy("known", "customer_id").applyInPandasWithState(
-        _month_changes, "month_key int, firsts long, new long", FIRST_ROW, "update", GroupStateTimeout.NoTimeout
+    customer = F.coalesce("customer_id", F.lit(0)).cast("long").alias("customer_id")
+    rows = timeseries.in_window_customer_rows(log, settings).select(F.col("customer_id").isNotNull().alias("known"), customer, "log_id", month)
+    group = F.pmod(F.xxhash64("customer_id"), F.lit(CUSTOMER_GROUPS)).alias("group")
+    changes = rows.mapInArrow(_lowest_rows, rows.schema).select("*", group).groupBy("known", "group").applyInPandasWithState(
+        _month_changes, "month_key int, firsts long, new long", "customers binary", "update", GroupStateTimeout.NoTimeout
     )
     table = VersionedTable(log.sparkSession, output)
 

@@ -95,6 +95,18 @@ def test_new_customer_stream_takes_lower_log_ids_arriving_late(spark, tmp_path):
     assert_same_rows(got.columns, rows_of(got), expect.columns, rows_of(expect), "new_customers_stream")
 
 
+def test_customer_state_has_no_row_per_customer(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "CUSTOMER_GROUPS", 4)
+    rows = [(i, i % 300 or None, f"2016-0{1 + i % 7}-03") for i in range(900)]
+    folder = str(tmp_path / "customer_log.parquet")
+    spark.createDataFrame(rows, tables.CUSTOMER_LOG_SCHEMA).write.parquet(folder)
+    stream = spark.readStream.schema(tables.CUSTOMER_LOG_SCHEMA).parquet(folder)
+    query = incremental.run_new_customers_stream(stream, str(tmp_path / "out"), str(tmp_path / "ck"))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 5
+    got, expect = incremental.read_new_customers(spark, str(tmp_path / "out")), jobs.monthly_new_customers(spark, str(tmp_path))
+    assert_same_rows(got.columns, rows_of(got), expect.columns, rows_of(expect), "new_customers_stream")
+
+
 def test_dimension_refresh_merges_edits_and_deletes(spark, tmp_path):
     store = str(tmp_path / "store")
     first = write_tables(spark, str(tmp_path / "in1"))
