@@ -28,6 +28,9 @@ WRITE_OPTIONS = {
     "lineSep": "\n",
 }
 
+#: Lines per written file.  A file whose fields may hold line breaks is read by one task, so no file may grow with the table.
+FILE_LINES = 500_000
+
 # On read, an unquoted empty field is handed over as ``nullValue`` and a quoted
 # empty one as ``emptyValue``; a marker that never occurs in text keeps the two
 # apart, so only the unquoted empty field becomes null.
@@ -57,8 +60,8 @@ CATALOG_HEADER_NAMES = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a new CSV folder with header lines, text kept exactly."""
-    df.write.options(**WRITE_OPTIONS).csv(path)
+    """Write ``df`` as a new CSV folder with header lines, text kept exactly, in files of at most ``FILE_LINES`` rows."""
+    df.write.options(**WRITE_OPTIONS).option("maxRecordsPerFile", FILE_LINES).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

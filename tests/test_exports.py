@@ -86,3 +86,14 @@ def test_dashboard_files_are_in_order(spark, tmp_path):
     (file,) = (tmp_path / "out" / "web" / "b2b").glob("*.csv")
     keys = [(int(y), int(m), o) for y, m, o in (line.split(",")[:3] for line in file.read_text().splitlines()[1:])]
     assert len(keys) == 300 and keys == sorted(keys)
+
+
+def test_written_files_are_bounded_and_keep_the_order_of_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv, "FILE_LINES", 10)
+    # Made-up notes with line breaks.
+    rows = spark.range(0, 95, 1, 2).selectExpr("id", "concat('note\n', id) AS note")
+    path = str(tmp_path / "notes")
+    csv.write_csv(rows, path)
+    assert len(list((tmp_path / "notes").glob("*.csv"))) == 10
+    got = sorted((r["row_ord"], r["id"], r["note"]) for r in csv.read_export(spark, path).collect())
+    assert [r[1:] for r in got] == [(str(i), f"note\n{i}") for i in range(95)]
